@@ -20,7 +20,7 @@ from starlight.plans.cleaning import (
 )
 from starlight.plans.star import name_and_climate
 from starlight.session import read_table
-from starlight.sources.label_catalog import labels_for, parse_label_lines
+from starlight.sources.label_catalog import labels_for, load_labels
 
 AGE_BAND_WIDTH = 10
 TOP_PORTS = 3
@@ -36,7 +36,7 @@ def _clean(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _labels(spark: SparkSession, source_dir: str) -> DataFrame:
-    return parse_label_lines(read_table(spark, source_dir, "label_lines"))
+    return load_labels(read_table(spark, source_dir, "label_lines"))
 
 
 # -- origin and climate ----------------------------------------------------------
@@ -368,7 +368,7 @@ def state_demographics(clean: DataFrame, clean_demo: DataFrame) -> DataFrame:
     states = state_summary(clean_demo).select(
         F.col("state_code").alias("_sc"), "population", "foreign_born"
     )
-    j = per_state.join(bounded_broadcast(states), per_state["i94addr"] == F.col("_sc"), "left")
+    j = per_state.join(states, per_state["i94addr"] == F.col("_sc"), "left")
     return j.select(
         F.col("i94addr").alias("state_code"),
         "arrivals",

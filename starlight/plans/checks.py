@@ -17,7 +17,7 @@ from starlight.operators.quality import (
 from starlight.plans.cleaning import clean_arrivals_df, clean_demographics_df
 from starlight.plans.star import build_dim_demographics, build_dim_visa, build_fact_arrivals
 from starlight.session import read_table
-from starlight.sources.label_catalog import labels_for, parse_label_lines
+from starlight.sources.label_catalog import labels_for, load_labels
 
 INPUT_TABLES = ("arrivals", "temperatures", "demographics", "airports", "country_codes", "label_lines")
 
@@ -64,7 +64,7 @@ def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Arrival codes absent from their code lists."""
     a = read_table(spark, source_dir, "arrivals")
     cc = read_table(spark, source_dir, "country_codes")
-    labels = parse_label_lines(read_table(spark, source_dir, "label_lines"))
+    labels = load_labels(read_table(spark, source_dir, "label_lines"))
     ports = labels_for(labels, "i94prtl")
     states = labels_for(labels, "i94addrl")
     parts = [

@@ -74,7 +74,8 @@ def name_and_climate(
         country_codes.select(F.col("Code").alias("_code"), F.rtrim("Name").alias("country_name"))
     )
     named = codes_df.join(names, F.col(code_col) == names["_code"], "left").drop("_code")
-    means = bounded_broadcast(country_means(clean_temps))
+    # Both sides are one row per country; the planner sizes this join at run time.
+    means = country_means(clean_temps)
     key = F.upper(F.trim(F.col("country_name")))
     return named.join(means, key == means["_country_key"], "left").drop("_country_key")
 
