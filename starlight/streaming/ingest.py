@@ -59,17 +59,27 @@ def new_rows(spark: SparkSession, batch: DataFrame, staged_uri: str, batch_id: i
     return rows.join(earlier, cond, "left_anti")
 
 
+def write_batch(
+    batch: DataFrame, batch_id: int, staged_uri: str, rollup_uri: str | None = None
+) -> None:
+    """Stage one micro-batch; replaying the same ``batch_id`` replaces its own output."""
+    spark = batch.sparkSession
+    fresh = new_rows(spark, batch, staged_uri, batch_id)
+    write_table(fresh, staged_uri, partition_by=LAYOUT, dynamic=True)
+    if rollup_uri is not None:
+        staged = read_table_or_none(spark, staged_uri)
+        if staged is None:
+            return
+        written = staged.where(F.col("batch") == F.lit(batch_id))
+        sums = written.groupBy(
+            F.col("i94port").alias("port"), sas_date("arrdate").alias("arrdate")
+        ).agg(F.sum("count").alias("arrivals")).withColumn("batch", F.lit(batch_id).cast("long"))
+        write_table(sums, rollup_uri, partition_by=["batch"], dynamic=True)
+
+
 def _batch_writer(staged_uri: str, rollup_uri: str | None):
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        fresh = new_rows(spark, batch, staged_uri, batch_id)
-        write_table(fresh, staged_uri, partition_by=LAYOUT, dynamic=True)
-        if rollup_uri is not None:
-            written = spark.read.parquet(staged_uri).where(F.col("batch") == F.lit(batch_id))
-            sums = written.groupBy(
-                F.col("i94port").alias("port"), sas_date("arrdate").alias("arrdate")
-            ).agg(F.sum("count").alias("arrivals")).withColumn("batch", F.lit(batch_id).cast("long"))
-            write_table(sums, rollup_uri, partition_by=["batch"], dynamic=True)
+        write_batch(batch, batch_id, staged_uri, rollup_uri)
 
     return write
 
