@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from starlight.operators.keys import keys_after
 from starlight.plans.cleaning import arrival_columns_to_drop, clean_arrivals_df
-from starlight.plans.star import build_fact_arrivals
-from starlight.plans.warehouse import FACT_LAYOUT, read_fact, with_file_layout
+from starlight.plans.cleaning import clean_temperatures_df
+from starlight.plans.star import arrival_dates, build_dim_country, build_fact_arrivals
+from starlight.plans.warehouse import DATE_LAYOUT, FACT_LAYOUT, read_fact, with_file_layout
 from starlight.session import fresh_folder, read_table
 from starlight.sources.files import read_table_or_none, write_table
 
@@ -40,28 +41,85 @@ def pinned_columns(spark: SparkSession, batch: DataFrame, warehouse_uri: str) ->
     return [r["column_name"] for r in stored.orderBy("position").collect()]
 
 
+def _max_key(existing: DataFrame | None, key: str) -> int:
+    if existing is None:
+        return 0
+    return existing.agg(F.coalesce(F.max(key), F.lit(0))).first()[0]
+
+
+def _unseen(candidates: DataFrame, existing: DataFrame | None, column: str) -> DataFrame:
+    if existing is None:
+        return candidates
+    return candidates.join(
+        existing.select(F.col(column).alias("_seen")),
+        candidates[column].eqNullSafe(F.col("_seen")),
+        "left_anti",
+    )
+
+
 def append_new_visa_types(
     spark: SparkSession, clean: DataFrame, warehouse_uri: str, month: int
 ) -> None:
     uri = f"{warehouse_uri}/visa"
     existing = read_table_or_none(spark, uri)
-    seen = clean.select("visatype").distinct()
-    if existing is None:
-        start = 0
-        new = seen
-    else:
-        start = existing.agg(F.coalesce(F.max("visa_type_key"), F.lit(0))).first()[0]
-        new = seen.join(existing, seen["visatype"].eqNullSafe(existing["visatype"]), "left_anti")
-    keyed = keys_after(new, ["visatype"], start, "visa_type_key")
+    new = _unseen(clean.select("visatype").distinct(), existing, "visatype")
+    if new.isEmpty():
+        return
+    keyed = keys_after(new, ["visatype"], _max_key(existing, "visa_type_key"), "visa_type_key")
     write_table(keyed.withColumn("first_month", F.lit(month)), uri, mode="append")
 
 
-def load_month(spark: SparkSession, batch: DataFrame, warehouse_uri: str, month: int) -> None:
-    """Load one monthly batch into the warehouse (idempotent)."""
+def append_new_dates(spark: SparkSession, clean: DataFrame, warehouse_uri: str) -> None:
+    uri = f"{warehouse_uri}/immigration_arrdate"
+    existing = read_table_or_none(spark, uri)
+    dates = arrival_dates(clean)
+    new = _unseen(dates, existing, "arrdate")
+    if new.isEmpty():
+        return
+    keyed = keys_after(new, ["arrdate"], _max_key(existing, "id"), "id")
+    write_table(keyed, uri, partition_by=DATE_LAYOUT, mode="append")
+
+
+def append_new_countries(
+    spark: SparkSession,
+    clean: DataFrame,
+    warehouse_uri: str,
+    clean_temps: DataFrame,
+    country_codes: DataFrame,
+) -> None:
+    uri = f"{warehouse_uri}/country"
+    existing = read_table_or_none(spark, uri)
+    codes = clean.select(F.col("i94res").cast("int").alias("country_code")).distinct()
+    new_codes = _unseen(codes, existing, "country_code")
+    if new_codes.isEmpty():
+        return
+    new = clean.join(new_codes, clean["i94res"].cast("int").eqNullSafe(new_codes["country_code"]), "left_semi")
+    rows = build_dim_country(new, clean_temps, country_codes)
+    write_table(rows, uri, mode="append")
+
+
+def load_month(
+    spark: SparkSession,
+    batch: DataFrame,
+    warehouse_uri: str,
+    month: int,
+    clean_temps: DataFrame | None = None,
+    country_codes: DataFrame | None = None,
+) -> None:
+    """Load one monthly batch into the warehouse (idempotent).
+
+    With cleaned temperatures and ``country_codes`` the country dimension is
+    kept current too.
+    """
     cols = pinned_columns(spark, batch, warehouse_uri)
     clean = clean_arrivals_df(batch, keep_columns=cols).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         append_new_visa_types(spark, clean, warehouse_uri, month)
+        # A dimension whose source column was dropped as sparse has nothing to add.
+        if "arrdate" in clean.columns:
+            append_new_dates(spark, clean, warehouse_uri)
+        if clean_temps is not None and country_codes is not None and "i94res" in clean.columns:
+            append_new_countries(spark, clean, warehouse_uri, clean_temps, country_codes)
         visa = spark.read.parquet(f"{warehouse_uri}/visa").select("visatype", "visa_type_key")
         fact = with_file_layout(build_fact_arrivals(clean, visa))
         write_table(fact, f"{warehouse_uri}/immigration_fact", partition_by=FACT_LAYOUT, dynamic=True)
@@ -84,11 +142,25 @@ def visa_usage(spark: SparkSession, warehouse_uri: str) -> DataFrame:
 
 
 def refresh_by_month(
-    spark: SparkSession, arrivals: DataFrame, warehouse_uri: str, months: list[int]
+    spark: SparkSession,
+    arrivals: DataFrame,
+    warehouse_uri: str,
+    months: list[int],
+    temperatures: DataFrame | None = None,
+    country_codes: DataFrame | None = None,
 ) -> DataFrame:
     """Load each listed file month of ``arrivals`` in turn; return visa usage."""
-    for m in months:
-        load_month(spark, arrivals.where(F.col("i94mon") == F.lit(float(m))), warehouse_uri, m)
+    clean_temps = None
+    if temperatures is not None:
+        # Cleaned once for the whole run; every load looks up new countries in it.
+        clean_temps = clean_temperatures_df(temperatures).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for m in months:
+            batch = arrivals.where(F.col("i94mon") == F.lit(float(m)))
+            load_month(spark, batch, warehouse_uri, m, clean_temps, country_codes)
+    finally:
+        if clean_temps is not None:
+            clean_temps.unpersist()
     return visa_usage(spark, warehouse_uri)
 
 
@@ -96,5 +168,10 @@ def arrivals_month_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load months 1-12 into an empty warehouse, then month 12 again."""
     months = list(range(1, 13)) + [12]
     return refresh_by_month(
-        spark, read_table(spark, source_dir, "arrivals"), fresh_folder(spark, "refresh"), months
+        spark,
+        read_table(spark, source_dir, "arrivals"),
+        fresh_folder(spark, "refresh"),
+        months,
+        read_table(spark, source_dir, "temperatures"),
+        read_table(spark, source_dir, "country_codes"),
     )

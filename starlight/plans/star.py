@@ -39,12 +39,12 @@ def build_dim_visa(clean: DataFrame) -> DataFrame:
     return dense_ids(clean.select("visatype").distinct(), ["visatype"], "visa_type_key")
 
 
-def build_dim_arrival_date(clean: DataFrame) -> DataFrame:
-    """One row per distinct decoded arrival date (NULL included) with calendar
-    parts; ``arrival_year`` is the calendar year, ``arrival_week`` the ISO week."""
+def arrival_dates(clean: DataFrame) -> DataFrame:
+    """Distinct decoded arrival dates (NULL included) with their calendar parts;
+    ``arrival_year`` is the calendar year, ``arrival_week`` the ISO week."""
     dates = clean.select(sas_date("arrdate").alias("arrdate")).distinct()
     parts = calendar_parts("arrdate")
-    dates = dates.select(
+    return dates.select(
         "arrdate",
         parts["day"].alias("arrival_day"),
         parts["iso_week"].alias("arrival_week"),
@@ -52,7 +52,11 @@ def build_dim_arrival_date(clean: DataFrame) -> DataFrame:
         parts["year"].alias("arrival_year"),
         parts["weekday"].alias("arrival_weekday"),
     )
-    return dense_ids(dates, ["arrdate"], "id")
+
+
+def build_dim_arrival_date(clean: DataFrame) -> DataFrame:
+    """The arrival dates with a dense ``id`` in date order, NULL last."""
+    return dense_ids(arrival_dates(clean), ["arrdate"], "id")
 
 
 def country_means(clean_temps: DataFrame) -> DataFrame:

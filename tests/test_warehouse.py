@@ -164,3 +164,21 @@ def test_age_quartiles_rank_error(spark):
             target = q * len(a)
             slack = 0.01 * len(a) + 1
             assert lo - slack <= target <= hi + slack, (r.visatype, q)
+
+
+def test_refresh_keeps_date_and_country_dimensions(spark):
+    folder = data_dir("sf0.001")
+    uri = fresh_folder(spark, "test-refresh")
+    raw = read_table(spark, folder, "arrivals")
+    temps, codes = read_table(spark, folder, "temperatures"), read_table(spark, folder, "country_codes")
+    refresh_by_month(spark, raw, uri, [1, 2], temps, codes)
+    dates_before = {r.arrdate: r.id for r in spark.read.parquet(f"{uri}/immigration_arrdate").collect()}
+    refresh_by_month(spark, raw, uri, [3, 2], temps, codes)
+    dates = spark.read.parquet(f"{uri}/immigration_arrdate")
+    after = {r.arrdate: r.id for r in dates.collect()}
+    assert all(after[d] == i for d, i in dates_before.items())
+    assert sorted(after.values()) == list(range(1, len(after) + 1))
+    country = spark.read.parquet(f"{uri}/country")
+    assert country.count() == country.select("country_code").distinct().count()
+    three = clean_arrivals_df(raw.where(F.col("i94mon").isin(1.0, 2.0, 3.0)))
+    assert country.count() == three.select("i94res").distinct().count()
