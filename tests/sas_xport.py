@@ -1,0 +1,74 @@
+"""Write small SAS transport (XPORT v5) files, so the SAS reader can be tested
+without a SAS installation.  Numbers are IBM System/370 doubles; a missing
+number is ``.`` followed by zero bytes."""
+
+from __future__ import annotations
+
+import math
+import struct
+
+
+def _ibm_double(v: float | None) -> bytes:
+    if v is None or (isinstance(v, float) and math.isnan(v)):
+        return b"\x2e" + b"\x00" * 7
+    if v == 0:
+        return b"\x00" * 8
+    sign = 0x80 if v < 0 else 0
+    v = abs(v)
+    exp = 0
+    while v >= 1:
+        v /= 16
+        exp += 1
+    while v < 1 / 16:
+        v *= 16
+        exp -= 1
+    frac = int(round(v * (1 << 56)))
+    if frac >= 1 << 56:
+        frac >>= 4
+        exp += 1
+    return bytes([sign | (exp + 64)]) + frac.to_bytes(7, "big")
+
+
+def _card(text: str) -> bytes:
+    b = text.encode("ascii")
+    assert len(b) <= 80, text
+    return b + b" " * (80 - len(b))
+
+
+def _pad80(b: bytes, fill: bytes = b" ") -> bytes:
+    return b + fill * ((-len(b)) % 80)
+
+
+def write_xport(path: str, name: str, columns: list[tuple[str, str, int]], rows: list[tuple]) -> None:
+    """``columns``: (name, 'num' or 'char', byte length); ``rows``: tuples of values."""
+    stamp = "01JAN16:00:00:00"
+    out = [
+        _card("HEADER RECORD*******LIBRARY HEADER RECORD!!!!!!!000000000000000000000000000000"),
+        _card("SAS     SAS     SASLIB  " + "6.06".ljust(8) + "bsd4.2".ljust(8) + " " * 24 + stamp),
+        _card(stamp),
+        _card("HEADER RECORD*******MEMBER  HEADER RECORD!!!!!!!000000000000000001600000000140"),
+        _card("HEADER RECORD*******DSCRPTR HEADER RECORD!!!!!!!000000000000000000000000000000"),
+        _card("SAS     " + name.ljust(8) + "SASDATA " + "6.06".ljust(8) + "bsd4.2".ljust(8) + " " * 24 + stamp),
+        _card(stamp),
+        _card(f"HEADER RECORD*******NAMESTR HEADER RECORD!!!!!!!000000{len(columns):04d}00000000000000000000"),
+    ]
+    names, pos = b"", 0
+    for i, (col, kind, length) in enumerate(columns):
+        names += struct.pack(
+            ">hhhh8s40s8shhhh8shhi52s",
+            1 if kind == "num" else 2, 0, length, i + 1,
+            col.encode().ljust(8), b" " * 40, b" " * 8, 0, 0, 0, 0, b" " * 8, 0, 0, pos, b"\x00" * 52,
+        )
+        pos += length
+    out.append(_pad80(names))
+    out.append(_card("HEADER RECORD*******OBS     HEADER RECORD!!!!!!!000000000000000000000000000000"))
+    data = b""
+    for row in rows:
+        for (col, kind, length), v in zip(columns, row):
+            if kind == "num":
+                data += _ibm_double(v)
+            else:
+                data += ("" if v is None else v).encode("latin-1").ljust(length)[:length]
+    out.append(_pad80(data))
+    with open(path, "wb") as f:
+        f.write(b"".join(out))
