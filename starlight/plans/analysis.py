@@ -141,6 +141,26 @@ def arrivals_by_iso_week(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- ports, modes, states ------------------------------------------------------------
 
+def by_port_weekday(clean: DataFrame) -> DataFrame:
+    """``port, weekday, arrivals, share_of_port``: the weekly rhythm of each port.
+
+    Weekday runs 1 (Sunday) to 7 (Saturday) of the decoded arrival date; rows
+    without a date form no group.  The share window runs over at most seven
+    rows per port.
+    """
+    d = clean.select("i94port", sas_date("arrdate").alias("d"), "count").where(F.col("d").isNotNull())
+    g = d.groupBy(F.col("i94port").alias("port"), F.dayofweek("d").alias("weekday")).agg(arrivals_sum())
+    port = Window.partitionBy("port")
+    return g.withColumn(
+        "share_of_port", F.try_divide(F.col("arrivals").cast("double"), F.sum("arrivals").over(port))
+    )
+
+
+def arrivals_by_port_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Arrivals per port of entry and weekday, with the weekday's share of the port."""
+    return by_port_weekday(_clean(spark, source_dir))
+
+
 def by_port_mode(clean: DataFrame, labels: DataFrame) -> DataFrame:
     g = clean.groupBy("i94port", "i94mode").agg(arrivals_sum())
     g = attach(g, labels_for(labels, "i94prtl"), F.col("i94port"), "code", "label", "port_label")
@@ -306,6 +326,39 @@ def by_residence_month(clean: DataFrame, country_codes: DataFrame) -> DataFrame:
     )
 
 
+# Visa categories of the i94visa code.
+VISA_CATEGORY_LABELS = [(1.0, "Business"), (2.0, "Pleasure"), (3.0, "Student")]
+
+
+def visa_mix(clean: DataFrame, country_codes: DataFrame) -> DataFrame:
+    """``country_code, country_name, visa_category, arrivals, share_of_country``.
+
+    One row per residence code and visa category (NULLs form groups); the
+    category is labelled from the fixed code list, NULL when unlisted.
+    """
+    spark = clean.sparkSession
+    g = clean.groupBy("i94res", "i94visa").agg(arrivals_sum())
+    names = country_codes.select("Code", F.rtrim("Name").alias("country_name"))
+    g = attach(g, names, F.col("i94res"), "Code", "country_name", "country_name")
+    cats = spark.createDataFrame(VISA_CATEGORY_LABELS, "code double, label string")
+    g = attach(g, cats, F.col("i94visa"), "code", "label", "visa_category")
+    country = Window.partitionBy("i94res")
+    return g.select(
+        F.col("i94res").cast("int").alias("country_code"),
+        "country_name",
+        "visa_category",
+        "arrivals",
+        F.try_divide(F.col("arrivals").cast("double"), F.sum("arrivals").over(country)).alias(
+            "share_of_country"
+        ),
+    )
+
+
+def visa_mix_by_residence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Business, pleasure and student shares of each residence country's arrivals."""
+    return visa_mix(_clean(spark, source_dir), read_table(spark, source_dir, "country_codes"))
+
+
 def arrivals_by_residence_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly arrivals per residence country with the country's name."""
     return by_residence_month(_clean(spark, source_dir), read_table(spark, source_dir, "country_codes"))

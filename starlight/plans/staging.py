@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starlight.operators.cleaning import latest_per_key
+from starlight.operators.lookups import bounded_broadcast
 from starlight.session import fresh_folder, read_table, work_root
 from starlight.sources import schemas
 from starlight.sources.files import read_delimited, read_table_or_none, write_table
@@ -55,7 +56,7 @@ def stage_raw_arrivals(
 
     loaded = staged.select("i94yr", "i94mon").distinct()
     staged_back = spark.read.parquet(staging_uri).join(
-        F.broadcast(loaded), ["i94yr", "i94mon"], "left_semi"
+        bounded_broadcast(loaded), ["i94yr", "i94mon"], "left_semi"
     )
     quarantined = spark.read.parquet(quarantine_uri).where(F.col("load_id") == load_id)
     return union_counts(

@@ -31,6 +31,8 @@ from starlight.sources import schemas
 from starlight.sources.files import read_table_or_none, write_table
 
 LAYOUT = ["file_year", "file_month", "batch"]
+# A batch touching more file months than this is checked against all earlier batches.
+MONTH_SCOPE_LIMIT = 1_000
 ROLLUP_KEY = ["port", "arrdate"]
 
 
@@ -50,11 +52,13 @@ def new_rows(spark: SparkSession, batch: DataFrame, staged_uri: str, batch_id: i
     staged = read_table_or_none(spark, staged_uri)
     if staged is None:
         return rows
-    months = [tuple(r) for r in rows.select("file_year", "file_month").distinct().collect()]
-    scope = F.lit(False)
-    for y, m in months:
-        scope = scope | (F.col("file_year").eqNullSafe(F.lit(y)) & F.col("file_month").eqNullSafe(F.lit(m)))
-    earlier = staged.where((F.col("batch") < F.lit(batch_id)) & scope)
+    months = rows.select("file_year", "file_month").distinct().limit(MONTH_SCOPE_LIMIT + 1).collect()
+    earlier = staged.where(F.col("batch") < F.lit(batch_id))
+    if len(months) <= MONTH_SCOPE_LIMIT:
+        scope = F.lit(False)
+        for y, m in months:
+            scope = scope | (F.col("file_year").eqNullSafe(F.lit(y)) & F.col("file_month").eqNullSafe(F.lit(m)))
+        earlier = earlier.where(scope)
     cond = [rows[c].eqNullSafe(earlier[c]) for c in batch.columns]
     return rows.join(earlier, cond, "left_anti")
 
