@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starlight.functions.dates import calendar_parts, sas_date, text_date
+from starlight.operators.cleaning import dedup_rows, drop_empty_rows
 from starlight.operators.lookups import attach, bounded_broadcast, numeric_code
 from starlight.plans.cleaning import (
     clean_arrivals_df,
@@ -364,6 +365,30 @@ def arrivals_by_residence_month(spark: SparkSession, source_dir: str) -> DataFra
     return by_residence_month(_clean(spark, source_dir), read_table(spark, source_dir, "country_codes"))
 
 
+# -- late filing ---------------------------------------------------------------------
+
+def late_filing(arrivals: DataFrame) -> DataFrame:
+    """``i94yr, i94mon, records, late_records, late_share`` per monthly file.
+
+    A record is late when its decoded arrival date falls before the first day
+    of its file's month -- the rows a monthly refresh must still accept.
+    """
+    rows = dedup_rows(drop_empty_rows(arrivals))
+    yr, mon = F.col("i94yr").try_cast("int"), F.col("i94mon").try_cast("int")
+    valid = yr.between(1, 9999) & mon.between(1, 12)
+    month_start = F.when(valid, F.make_date(yr, mon, F.lit(1)))
+    late = sas_date("arrdate") < month_start
+    return rows.groupBy(yr.alias("i94yr"), mon.alias("i94mon")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("records"),
+        F.count_if(late).cast("bigint").alias("late_records"),
+    ).withColumn("late_share", F.try_divide(F.col("late_records").cast("double"), F.col("records")))
+
+
+def late_filed_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per monthly file, the records that arrived before the file's month."""
+    return late_filing(read_table(spark, source_dir, "arrivals"))
+
+
 # -- stays and departures ------------------------------------------------------------
 
 def stay_lengths(clean: DataFrame) -> DataFrame:
