@@ -3,12 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
-import math
 import random
 
-import pytest
-from pyspark.sql import Row
-from pyspark.sql import functions as F
 
 from starlight.functions.dates import calendar_parts, sas_date, text_date
 from starlight.operators.cleaning import (

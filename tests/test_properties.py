@@ -7,7 +7,6 @@ import math
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from starlight.functions.dates import sas_date, text_date
 from starlight.operators.cleaning import dedup_by_key, dedup_rows

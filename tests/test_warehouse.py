@@ -3,17 +3,14 @@ against exact computations."""
 
 from __future__ import annotations
 
-import math
 import os
-import uuid
 
-import pytest
 from pyspark.sql import functions as F
 
 from starlight.plans import analysis
 from starlight.plans.analysis import climate_correlation, distinct_admissions, state_demographics
 from starlight.plans.cleaning import clean_arrivals_df
-from starlight.plans.refresh import refresh_by_month, visa_usage
+from starlight.plans.refresh import refresh_by_month
 from starlight.plans.staging import stage_raw_arrivals, upsert_latest_records
 from starlight.plans.star import build_dim_country, build_dim_visa, build_fact_arrivals
 from starlight.session import fresh_folder, read_table
