@@ -39,7 +39,7 @@ from starlight.plans.star import (
     build_fact_arrivals,
 )
 from starlight.session import fresh_folder, read_table
-from starlight.sources.files import write_table
+from starlight.sources.files import read_table_or_none, write_table
 
 DATE_LAYOUT = ["arrival_year", "arrival_month", "arrival_week"]
 # The fact is laid out by the year and month of the file a record came from.
@@ -47,6 +47,23 @@ FACT_LAYOUT = ["file_year", "file_month"]
 STAR_TABLES = ["visa", "immigration_arrdate", "country", "immigration_fact"]
 
 
+WAREHOUSE_TABLES = ["immigration_fact", "immigration_arrdate", "country", "visa", "demographics"]
+
+
+def register_views(spark: SparkSession, warehouse_uri: str) -> list[str]:
+    """Name the written tables as session views, so the star can be queried in
+    SQL (``spark.sql("SELECT ... FROM immigration_fact JOIN visa USING ...")``).
+    Returns the names registered; tables not written yet are skipped."""
+    names = []
+    for t in WAREHOUSE_TABLES:
+        uri = f"{warehouse_uri}/{t}"
+        df = read_fact(spark, warehouse_uri) if t == "immigration_fact" else read_table_or_none(spark, uri)
+        if df is not None:
+            df.createOrReplaceTempView(t)
+            names.append(t)
+    return names
+
+
 def with_file_layout(fact: DataFrame) -> DataFrame:
     """Add integer file year and month columns used to lay out the fact."""
     return fact.withColumns(
@@ -54,9 +71,10 @@ def with_file_layout(fact: DataFrame) -> DataFrame:
     )
 
 
-def read_fact(spark: SparkSession, warehouse_uri: str) -> DataFrame:
-    """The fact as written, without its layout columns."""
-    return spark.read.parquet(f"{warehouse_uri}/immigration_fact").drop(*FACT_LAYOUT)
+def read_fact(spark: SparkSession, warehouse_uri: str) -> DataFrame | None:
+    """The fact as written, without its layout columns (None before the first load)."""
+    fact = read_table_or_none(spark, f"{warehouse_uri}/immigration_fact")
+    return None if fact is None else fact.drop(*FACT_LAYOUT)
 
 
 def _written_rows(spark: SparkSession, uri: str, name: str) -> DataFrame:

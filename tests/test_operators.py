@@ -171,3 +171,16 @@ def test_check_types(spark):
     )
     got = {r.column_name: r.misfits for r in check_types(df, ["n"], {"d": "yyyyMMdd"}).collect()}
     assert got == {"n": 3, "d": 3}
+
+
+def test_rename_rejects_unknown_columns(spark):
+    from starlight.operators.columns import rename_columns
+
+    df = spark.createDataFrame([(1, 2)], "cicid int, i94res int")
+    assert rename_columns(df, {"cicid": "record_id"}).columns == ["record_id", "i94res"]
+    try:
+        rename_columns(df, {"ccid": "record_id"})
+    except ValueError as e:
+        assert "ccid" in str(e)
+    else:
+        raise AssertionError("renaming a missing column must fail")

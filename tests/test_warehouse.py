@@ -179,3 +179,18 @@ def test_refresh_keeps_date_and_country_dimensions(spark):
     assert country.count() == country.select("country_code").distinct().count()
     three = clean_arrivals_df(raw.where(F.col("i94mon").isin(1.0, 2.0, 3.0)))
     assert country.count() == three.select("i94res").distinct().count()
+
+
+def test_star_queried_in_sql_over_views(spark):
+    from starlight.plans.warehouse import build_warehouse, register_views
+
+    uri = fresh_folder(spark, "test-views")
+    build_warehouse(spark, data_dir("sf0.001"), uri)
+    assert register_views(spark, uri) == ["immigration_fact", "immigration_arrdate", "country", "visa", "demographics"]
+    by_sql = spark.sql(
+        "SELECT v.visatype, count(*) AS n FROM immigration_fact f JOIN visa v USING (visa_type_key) "
+        "GROUP BY v.visatype"
+    )
+    clean = clean_arrivals_df(read_table(spark, data_dir("sf0.001"), "arrivals"))
+    direct = clean.where(F.col("visatype").isNotNull()).groupBy("visatype").count()
+    assert sorted(map(tuple, by_sql.collect())) == sorted(map(tuple, direct.collect()))
