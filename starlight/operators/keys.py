@@ -29,12 +29,16 @@ def dense_ids(
     id_col: str = "id",
     partitions: int | None = None,
 ) -> DataFrame:
-    """Append ``id_col``: dense ranks of ``keys`` (which must be unique in ``df``)."""
+    """Append ``id_col``: dense ranks of ``keys`` (which must be unique in ``df``).
+
+    Without ``partitions`` adaptive execution sizes the ranges from the data,
+    so a handful of keys is one small task and billions are many.
+    """
     spark = df.sparkSession
     work_root(spark)  # checkpoints need the shared folder registered
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(k).asc_nulls_last() for k in keys]
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    ranged = ranged.sortWithinPartitions(*order).checkpoint(eager=True)
     pos = F.monotonically_increasing_id()
     located = ranged.withColumn("_pos", pos).select(
         *ranged.columns,
