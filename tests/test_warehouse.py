@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from starlight.plans import analysis
@@ -127,8 +128,9 @@ def test_raw_stage_rerun_replaces_partitions(spark):
     assert total == read_table(spark, data_dir("sf0.001"), "arrivals").count()
 
 
-def test_distinct_admissions_within_allowed_error(spark):
-    raw = read_table(spark, data_dir("sf0.01"), "arrivals")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_distinct_admissions_within_allowed_error(spark, scale):
+    raw = read_table(spark, data_dir(scale), "arrivals")
     est = {r.port: r.admissions for r in distinct_admissions(raw).collect()}
     exact = {
         r.i94port: r.n
@@ -142,8 +144,9 @@ def test_distinct_admissions_within_allowed_error(spark):
             assert abs(est[port] - n) <= 0.05 * n, port
 
 
-def test_age_quartiles_rank_error(spark):
-    folder = data_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_age_quartiles_rank_error(spark, scale):
+    folder = data_dir(scale)
     clean = clean_arrivals_df(read_table(spark, folder, "arrivals"))
     got = {r.visatype: r for r in analysis.age_quartiles(clean).collect()}
     ages = (
