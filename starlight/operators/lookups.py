@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest lookup side shipped to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
+BROADCAST_ROW_LIMIT = 100_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -40,15 +40,22 @@ def attach(
 ) -> DataFrame:
     """Left-join ``lookup[value]`` as ``alias`` where ``left_key == lookup[right_key]``.
 
-    ``lookup`` must be unique on ``right_key`` (codes never multiply rows); a
-    NULL or unknown code gives NULL.
+    A NULL or unknown code gives NULL.  A code listed more than once takes its
+    smallest value, so a lookup never multiplies rows.
     """
-    side = bounded_broadcast(
-        lookup.select(F.col(right_key).alias("_lk"), F.col(value).alias(alias))
-    )
+    side = bounded_broadcast(one_per_key(lookup, right_key, value, alias))
     return df.join(side, left_key == side["_lk"], "left").drop("_lk")
 
 
+def one_per_key(lookup: DataFrame, key: str, value: str, alias: str) -> DataFrame:
+    """``_lk, <alias>``: one row per non-NULL key with its smallest value."""
+    return (
+        lookup.where(F.col(key).isNotNull())
+        .groupBy(F.col(key).alias("_lk"))
+        .agg(F.min(value).alias(alias))
+    )
+
+
 def fail_on_unknown(code: Column, matched: Column, message: str) -> Column:
     """Raise at run time when a non-NULL ``code`` found no match."""
     return F.when(code.isNotNull() & ~matched, F.raise_error(F.lit(message)))

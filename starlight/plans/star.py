@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from starlight.functions.dates import calendar_parts, sas_date
 from starlight.operators.keys import dense_ids
-from starlight.operators.lookups import bounded_broadcast
+from starlight.operators.lookups import attach, bounded_broadcast
 from starlight.plans.cleaning import (
     DEMOGRAPHICS_KEY,
     clean_arrivals_df,
@@ -74,10 +74,8 @@ def name_and_climate(
 ) -> DataFrame:
     """Attach ``country_name`` (trailing spaces trimmed) and the country's mean
     temperature (names matched trimmed and upper-cased) to a table of codes."""
-    names = bounded_broadcast(
-        country_codes.select(F.col("Code").alias("_code"), F.rtrim("Name").alias("country_name"))
-    )
-    named = codes_df.join(names, F.col(code_col) == names["_code"], "left").drop("_code")
+    names = country_codes.select("Code", F.rtrim("Name").alias("Name"))
+    named = attach(codes_df, names, F.col(code_col), "Code", "Name", "country_name")
     # Both sides are one row per country; the planner sizes this join at run time.
     means = country_means(clean_temps)
     key = F.upper(F.trim(F.col("country_name")))

@@ -184,3 +184,12 @@ def test_rename_rejects_unknown_columns(spark):
         assert "ccid" in str(e)
     else:
         raise AssertionError("renaming a missing column must fail")
+
+
+def test_lookup_key_listed_twice_does_not_multiply_rows(spark):
+    from starlight.operators.lookups import attach
+
+    df = spark.createDataFrame([(1,), (2,), (None,)], "code int")
+    codes = spark.createDataFrame([(1, "B"), (1, "A"), (3, "C")], "k int, label string")
+    got = sorted(attach(df, codes, df["code"], "k", "label", "name").collect(), key=str)
+    assert [tuple(r) for r in got] == [(1, "A"), (2, None), (None, None)]
