@@ -193,3 +193,13 @@ def test_lookup_key_listed_twice_does_not_multiply_rows(spark):
     codes = spark.createDataFrame([(1, "B"), (1, "A"), (3, "C")], "k int, label string")
     got = sorted(attach(df, codes, df["code"], "k", "label", "name").collect(), key=str)
     assert [tuple(r) for r in got] == [(1, "A"), (2, None), (None, None)]
+
+
+def test_scale_settings_size_partitions():
+    from starlight.tuning import scale_settings
+
+    small = scale_settings(10 * 1024**2)
+    big = scale_settings(100 * 1024**4)
+    assert small["spark.sql.shuffle.partitions"] == "8"
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
