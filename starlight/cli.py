@@ -1,9 +1,10 @@
-"""Command line for scheduled runs, e.g. with ``spark-submit``.
+"""Command line for scheduled runs (``python -m starlight.cli`` locally; on a
+cluster ``spark-submit`` this file with the package shipped via ``--py-files``).
 
-    spark-submit -m starlight.cli build   --source s3a://raw --warehouse s3a://dw
-    spark-submit -m starlight.cli refresh --source s3a://raw --warehouse s3a://dw --month 4
-    spark-submit -m starlight.cli ingest  --landing s3a://land --staged s3a://stage --checkpoint s3a://ckpt
-    spark-submit -m starlight.cli job arrivals_by_month --source s3a://raw --output s3a://out/by_month
+    spark-submit --py-files starlight.zip starlight/cli.py build   --source s3a://raw --warehouse s3a://dw
+    spark-submit --py-files starlight.zip starlight/cli.py refresh --source s3a://raw --warehouse s3a://dw --month 4
+    spark-submit --py-files starlight.zip starlight/cli.py ingest  --landing s3a://land --staged s3a://stage --checkpoint s3a://ckpt
+    spark-submit --py-files starlight.zip starlight/cli.py job arrivals_by_month --source s3a://raw --output s3a://out/by_month
 
 ``--input-bytes`` sizes shuffle and scan partitions to the data (see
 ``starlight.tuning``).  The session's ``spark.checkpoint.dir`` must name a
