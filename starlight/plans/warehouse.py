@@ -16,6 +16,9 @@ Tables written under ``warehouse_uri``:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,6 +67,14 @@ def register_views(spark: SparkSession, warehouse_uri: str) -> list[str]:
     return names
 
 
+def run_concurrently(*steps: Callable[[], object]) -> list[object]:
+    """Run independent steps as concurrent Spark jobs and wait for all of them;
+    the first failure is raised."""
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
 def with_file_layout(fact: DataFrame) -> DataFrame:
     """Add integer file year and month columns used to lay out the fact."""
     return fact.withColumns(
@@ -97,18 +108,22 @@ def load_arrivals_star(
     """
     clean = clean_arrivals_df(arrivals).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_table(build_dim_visa(clean), f"{warehouse_uri}/visa")
-        write_table(
-            build_dim_arrival_date(clean), f"{warehouse_uri}/immigration_arrdate", partition_by=DATE_LAYOUT
-        )
-        write_table(
-            build_dim_country(clean, clean_temperatures_df(temperatures), country_codes),
-            f"{warehouse_uri}/country",
+        clean_rows = clean.count()  # materialises the cleaned rows once for every table
+        # The three dimensions are independent: write them as concurrent jobs.
+        run_concurrently(
+            lambda: write_table(build_dim_visa(clean), f"{warehouse_uri}/visa"),
+            lambda: write_table(
+                build_dim_arrival_date(clean), f"{warehouse_uri}/immigration_arrdate", partition_by=DATE_LAYOUT
+            ),
+            lambda: write_table(
+                build_dim_country(clean, clean_temperatures_df(temperatures), country_codes),
+                f"{warehouse_uri}/country",
+            ),
         )
+        # The fact comes last, keyed from the visa table as written.
         visa_written = spark.read.parquet(f"{warehouse_uri}/visa")
         fact = with_file_layout(build_fact_arrivals(clean, visa_written))
         write_table(fact, f"{warehouse_uri}/immigration_fact", partition_by=FACT_LAYOUT)
-        clean_rows = clean.count()
     finally:
         clean.unpersist()
     report = union_all(_written_rows(spark, f"{warehouse_uri}/{t}", t) for t in STAR_TABLES)
@@ -141,15 +156,17 @@ def build_warehouse(
     count of the cleaned source.  Returns the report and the cleaned arrival
     and demographics row counts.
     """
-    star, clean_arrival_rows = load_arrivals_star(
-        spark,
-        read_table(spark, source_dir, "arrivals"),
-        read_table(spark, source_dir, "temperatures"),
-        read_table(spark, source_dir, "country_codes"),
-        warehouse_uri,
-    )
-    _, clean_demo_rows = load_demographics_dimension(
-        spark, read_table(spark, source_dir, "demographics"), warehouse_uri
+    (star, clean_arrival_rows), (_, clean_demo_rows) = run_concurrently(
+        lambda: load_arrivals_star(
+            spark,
+            read_table(spark, source_dir, "arrivals"),
+            read_table(spark, source_dir, "temperatures"),
+            read_table(spark, source_dir, "country_codes"),
+            warehouse_uri,
+        ),
+        lambda: load_demographics_dimension(
+            spark, read_table(spark, source_dir, "demographics"), warehouse_uri
+        ),
     )
     counts = star.unionByName(_written_rows(spark, f"{warehouse_uri}/demographics", "demographics"))
     expected = F.when(F.col("table_name") == "immigration_fact", F.lit(clean_arrival_rows)).when(
