@@ -23,7 +23,13 @@ from starlight.operators.keys import keys_after
 from starlight.plans.cleaning import arrival_columns_to_drop, clean_arrivals_df
 from starlight.plans.cleaning import clean_temperatures_df
 from starlight.plans.star import arrival_dates, build_dim_country, build_fact_arrivals
-from starlight.plans.warehouse import DATE_LAYOUT, FACT_LAYOUT, read_fact, with_file_layout
+from starlight.plans.warehouse import (
+    DATE_LAYOUT,
+    FACT_LAYOUT,
+    read_fact,
+    run_concurrently,
+    with_file_layout,
+)
 from starlight.session import fresh_folder, read_table
 from starlight.sources.files import read_table_or_none, write_table
 
@@ -114,12 +120,14 @@ def load_month(
     cols = pinned_columns(spark, batch, warehouse_uri)
     clean = clean_arrivals_df(batch, keep_columns=cols).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        append_new_visa_types(spark, clean, warehouse_uri, month)
+        clean.count()  # materialise the batch once for every table
+        steps = [lambda: append_new_visa_types(spark, clean, warehouse_uri, month)]
         # A dimension whose source column was dropped as sparse has nothing to add.
         if "arrdate" in clean.columns:
-            append_new_dates(spark, clean, warehouse_uri)
+            steps.append(lambda: append_new_dates(spark, clean, warehouse_uri))
         if clean_temps is not None and country_codes is not None and "i94res" in clean.columns:
-            append_new_countries(spark, clean, warehouse_uri, clean_temps, country_codes)
+            steps.append(lambda: append_new_countries(spark, clean, warehouse_uri, clean_temps, country_codes))
+        run_concurrently(*steps)  # independent dimensions, then the fact
         visa = spark.read.parquet(f"{warehouse_uri}/visa").select("visatype", "visa_type_key")
         fact = with_file_layout(build_fact_arrivals(clean, visa))
         write_table(fact, f"{warehouse_uri}/immigration_fact", partition_by=FACT_LAYOUT, dynamic=True)
