@@ -22,5 +22,5 @@ WITH txt AS (
 )
 SELECT format_name,
        regexp_replace(CASE WHEN p.b <> '' THEN p.b ELSE p.q END, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS code,
-       regexp_replace(replace(p.l, '''''', ''''), '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS label
+       trim(replace(p.l, '''''', '''')) AS label
 FROM parts
