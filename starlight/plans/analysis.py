@@ -19,6 +19,7 @@ from starlight.plans.cleaning import (
     clean_demographics_df,
     clean_temperatures_df,
 )
+from starlight.operators.sequence import running_sum
 from starlight.plans.star import name_and_climate
 from starlight.session import read_table
 from starlight.sources.label_catalog import labels_for, load_labels
@@ -112,13 +113,13 @@ def by_date(clean: DataFrame) -> DataFrame:
         F.col("arrdate").isNotNull()
     )
     daily = d.groupBy("arrdate").agg(arrivals_sum())
-    # One row per calendar day: the running window is bounded by the calendar.
-    running = Window.orderBy("arrdate").rowsBetween(Window.unboundedPreceding, 0)
-    return daily.select(
+    # Running totals within each year, plus the totals of earlier years.
+    running = running_sum(daily, "arrdate", "arrivals", "running_arrivals", F.year("arrdate"))
+    return running.select(
         "arrdate",
         F.dayofweek("arrdate").alias("arrival_weekday"),
         "arrivals",
-        F.sum("arrivals").over(running).cast("bigint").alias("running_arrivals"),
+        F.col("running_arrivals").cast("bigint").alias("running_arrivals"),
     )
 
 

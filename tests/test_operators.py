@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
 
 from starlight.functions.dates import calendar_parts, sas_date, text_date
 from starlight.operators.cleaning import (
@@ -203,3 +204,16 @@ def test_scale_settings_size_partitions():
     assert small["spark.sql.shuffle.partitions"] == "8"
     assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_running_sum_across_buckets(spark):
+    from starlight.operators.sequence import running_sum
+
+    rows = [(i, (i * 7) % 5, i // 10) for i in range(1, 45)]
+    df = spark.createDataFrame(rows, "n int, v int, b int").repartition(3)
+    got = {r.n: r.total for r in running_sum(df, "n", "v", "total", F.col("b")).collect()}
+    total, expected = 0, {}
+    for n, v, _ in rows:
+        total += v
+        expected[n] = total
+    assert got == expected
