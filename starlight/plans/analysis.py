@@ -163,6 +163,28 @@ def arrivals_by_port_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
     return by_port_weekday(_clean(spark, source_dir))
 
 
+AIR_MODE = 1.0  # i94mode code of air travel
+
+
+def airline_shares(clean: DataFrame) -> DataFrame:
+    """``port, airline, arrivals, share_of_port`` over air arrivals (mode 1).
+
+    NULL port or airline form their own groups; the share window runs over the
+    carriers of one port, which the aggregate has already reduced to one row each.
+    """
+    air = clean.where(F.col("i94mode") == F.lit(AIR_MODE))
+    g = air.groupBy(F.col("i94port").alias("port"), "airline").agg(arrivals_sum())
+    port = Window.partitionBy("port")
+    return g.withColumn(
+        "share_of_port", F.try_divide(F.col("arrivals").cast("double"), F.sum("arrivals").over(port))
+    )
+
+
+def arrivals_by_airline_port(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Air arrivals per port and carrier, with each carrier's share of the port."""
+    return airline_shares(_clean(spark, source_dir))
+
+
 def by_port_mode(clean: DataFrame, labels: DataFrame) -> DataFrame:
     g = clean.groupBy("i94port", "i94mode").agg(arrivals_sum())
     g = attach(g, labels_for(labels, "i94prtl"), F.col("i94port"), "code", "label", "port_label")
@@ -282,6 +304,17 @@ def arrivals_by_age_visa(spark: SparkSession, source_dir: str) -> DataFrame:
     return by_age_visa(_clean(spark, source_dir))
 
 
+def by_gender_age(clean: DataFrame, width: int = AGE_BAND_WIDTH) -> DataFrame:
+    """``gender, age_band, arrivals``; bands as in :func:`by_age_visa`, NULLs form groups."""
+    band = F.when(~F.isnan("i94bir"), (F.floor(F.col("i94bir") / F.lit(width)) * F.lit(width)).cast("int"))
+    return clean.groupBy("gender", band.alias("age_band")).agg(arrivals_sum())
+
+
+def arrivals_by_gender_age(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Arrivals per gender and ten-year age band: the traveller profile."""
+    return by_gender_age(_clean(spark, source_dir))
+
+
 def age_quartiles(clean: DataFrame) -> DataFrame:
     ages = clean.where(F.col("i94bir").isNotNull() & ~F.isnan("i94bir") & (F.col("i94bir") >= 0))
     q = F.percentile_approx("i94bir", [0.25, 0.5, 0.75], QUARTILE_ACCURACY)
