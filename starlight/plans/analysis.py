@@ -442,6 +442,31 @@ def stay_length_by_visa(spark: SparkSession, source_dir: str) -> DataFrame:
     return stay_lengths(_clean(spark, source_dir))
 
 
+def stay_quartiles(clean: DataFrame) -> DataFrame:
+    """``country_code, stays, p25, p50, p75`` of stay length in days per residence
+    country (NULL a group), over stays of 0 days or more.
+
+    The quartiles come from a mergeable sketch aggregated partially on each
+    task, so a country holding most stays is never sorted in one task; each is
+    a stay length present in the group, with rank error at most 1/10000.
+    """
+    stay = F.datediff(sas_date("depdate"), sas_date("arrdate"))
+    s = clean.select("i94res", stay.alias("stay")).where(F.col("stay") >= 0)
+    q = F.percentile_approx("stay", [0.25, 0.5, 0.75], QUARTILE_ACCURACY)
+    return s.groupBy("i94res").agg(F.count(F.lit(1)).cast("bigint").alias("stays"), q.alias("_q")).select(
+        F.col("i94res").cast("int").alias("country_code"),
+        "stays",
+        F.col("_q")[0].alias("p25"),
+        F.col("_q")[1].alias("p50"),
+        F.col("_q")[2].alias("p75"),
+    )
+
+
+def stay_length_quantiles_by_residence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quartiles of stay length per residence country, to compare travel by origin."""
+    return stay_quartiles(_clean(spark, source_dir))
+
+
 def overstays(clean: DataFrame) -> DataFrame:
     dep = sas_date("depdate")
     until = text_date("dtaddto", "MMddyyyy")

@@ -197,3 +197,25 @@ def test_star_queried_in_sql_over_views(spark):
     clean = clean_arrivals_df(read_table(spark, data_dir("sf0.001"), "arrivals"))
     direct = clean.where(F.col("visatype").isNotNull()).groupBy("visatype").count()
     assert sorted(map(tuple, by_sql.collect())) == sorted(map(tuple, direct.collect()))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_stay_quartiles_rank_error(spark, scale):
+    from starlight.functions.dates import sas_date
+
+    clean = clean_arrivals_df(read_table(spark, data_dir(scale), "arrivals"))
+    got = {r.country_code: r for r in analysis.stay_quartiles(clean).collect()}
+    stays = (
+        clean.select(F.col("i94res").cast("int").alias("c"),
+                     F.datediff(sas_date("depdate"), sas_date("arrdate")).alias("s"))
+        .where(F.col("s") >= 0)
+        .groupBy("c").agg(F.sort_array(F.collect_list("s")).alias("a")).collect()
+    )
+    assert len(got) == len(stays)
+    for r in stays:
+        a, g = r.a, got[r.c]
+        assert g.stays == len(a)
+        for q, v in ((0.25, g.p25), (0.5, g.p50), (0.75, g.p75)):
+            lo, hi = a.index(v) + 1, len(a) - a[::-1].index(v)
+            slack = 0.01 * len(a) + 1
+            assert lo - slack <= q * len(a) <= hi + slack, (r.c, q)
