@@ -3,7 +3,8 @@
 Each load takes one monthly batch of raw records and
 
 1. cleans it like a full build, but with the column set pinned at the first
-   load (stored in ``load_columns``), so every month has the same fact schema;
+   load or full build (stored in ``load_columns``), so every month has the
+   same fact schema;
 2. appends visa types not seen before, keyed above the current largest key in
    ascending order (NULL last); existing keys never change;
 3. replaces that month's fact partitions (dynamic partition overwrite), taking
@@ -29,6 +30,7 @@ from starlight.plans.warehouse import (
     read_fact,
     run_concurrently,
     with_file_layout,
+    write_load_columns,
 )
 from starlight.session import fresh_folder, read_table
 from starlight.sources.files import read_table_or_none, write_table
@@ -37,13 +39,10 @@ from starlight.sources.files import read_table_or_none, write_table
 def pinned_columns(spark: SparkSession, batch: DataFrame, warehouse_uri: str) -> list[str]:
     """The arrival columns chosen at the first load (chosen now if this is it)."""
     uri = f"{warehouse_uri}/load_columns"
-    stored = read_table_or_none(spark, uri)
-    if stored is None:
+    if read_table_or_none(spark, uri) is None:
         dropped = set(arrival_columns_to_drop(batch))
-        cols = [c for c in batch.columns if c not in dropped]
-        pos = spark.createDataFrame(list(enumerate(cols)), "position int, column_name string")
-        write_table(pos.coalesce(1), uri)
-        stored = spark.read.parquet(uri)
+        write_load_columns(spark, warehouse_uri, [c for c in batch.columns if c not in dropped])
+    stored = spark.read.parquet(uri)
     return [r["column_name"] for r in stored.orderBy("position").collect()]
 
 
@@ -66,13 +65,20 @@ def _unseen(candidates: DataFrame, existing: DataFrame | None, column: str) -> D
 def append_new_visa_types(
     spark: SparkSession, clean: DataFrame, warehouse_uri: str, month: int
 ) -> None:
+    """Key visa types not seen before above the current largest key.
+
+    The month of the load is recorded in ``visa_loads`` first; a load that
+    stops between the two writes and runs again records the month twice,
+    which :func:`visa_usage` reads as one.
+    """
     uri = f"{warehouse_uri}/visa"
     existing = read_table_or_none(spark, uri)
     new = _unseen(clean.select("visatype").distinct(), existing, "visatype")
     if new.isEmpty():
         return
     keyed = keys_after(new, ["visatype"], _max_key(existing, "visa_type_key"), "visa_type_key")
-    write_table(keyed.withColumn("first_month", F.lit(month)), uri, mode="append")
+    write_table(new.withColumn("first_month", F.lit(month)), f"{warehouse_uri}/visa_loads", mode="append")
+    write_table(keyed, uri, mode="append")
 
 
 def append_new_dates(spark: SparkSession, clean: DataFrame, warehouse_uri: str) -> None:
@@ -136,8 +142,14 @@ def load_month(
 
 
 def visa_usage(spark: SparkSession, warehouse_uri: str) -> DataFrame:
-    """``visatype, visa_type_key, first_month, fact_rows`` of the visa table."""
+    """``visatype, visa_type_key, first_month, fact_rows`` of the visa table;
+    ``first_month`` is NULL for types that came with a full build."""
     visa = spark.read.parquet(f"{warehouse_uri}/visa")
+    loads = read_table_or_none(spark, f"{warehouse_uri}/visa_loads")
+    if loads is None:
+        loads = spark.createDataFrame([], "visatype string, first_month int")
+    first = loads.groupBy(F.col("visatype").alias("_vt")).agg(F.min("first_month").alias("first_month"))
+    visa = visa.join(first, visa["visatype"].eqNullSafe(first["_vt"]), "left").drop("_vt")
     used = read_fact(spark, warehouse_uri).groupBy("visa_type_key").agg(
         F.count(F.lit(1)).cast("bigint").alias("fact_rows")
     )

@@ -75,6 +75,13 @@ def run_concurrently(*steps: Callable[[], object]) -> list[object]:
         return [f.result() for f in futures]
 
 
+def write_load_columns(spark: SparkSession, warehouse_uri: str, columns: list[str]) -> None:
+    """Record the cleaned arrival columns the fact was built from, so later
+    monthly loads keep the same fact schema."""
+    pos = spark.createDataFrame(list(enumerate(columns)), "position int, column_name string")
+    write_table(pos.coalesce(1), f"{warehouse_uri}/load_columns")
+
+
 def with_file_layout(fact: DataFrame) -> DataFrame:
     """Add integer file year and month columns used to lay out the fact."""
     return fact.withColumns(
@@ -109,6 +116,7 @@ def load_arrivals_star(
     clean = clean_arrivals_df(arrivals).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         clean_rows = clean.count()  # materialises the cleaned rows once for every table
+        write_load_columns(spark, warehouse_uri, clean.columns)
         # The three dimensions are independent: write them as concurrent jobs.
         run_concurrently(
             lambda: write_table(build_dim_visa(clean), f"{warehouse_uri}/visa"),
