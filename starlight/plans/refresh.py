@@ -5,8 +5,10 @@ Each load takes one monthly batch of raw records and
 1. cleans it like a full build, but with the column set pinned at the first
    load or full build (stored in ``load_columns``), so every month has the
    same fact schema;
-2. appends visa types not seen before, keyed above the current largest key in
-   ascending order (NULL last); existing keys never change;
+2. appends visa types and arrival dates not seen before, keyed above the
+   current largest key in ascending order (NULL last), and residence codes not
+   seen before with their names and mean temperatures; existing rows and keys
+   never change (the month each visa type arrived is kept in ``visa_loads``);
 3. replaces that month's fact partitions (dynamic partition overwrite), taking
    keys from the visa table as written.
 
@@ -21,8 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlight.operators.keys import keys_after
-from starlight.plans.cleaning import arrival_columns_to_drop, clean_arrivals_df
-from starlight.plans.cleaning import clean_temperatures_df
+from starlight.plans.cleaning import (
+    arrival_columns_to_drop,
+    clean_arrivals_df,
+    clean_temperatures_df,
+)
 from starlight.plans.star import arrival_dates, build_dim_country, build_fact_arrivals
 from starlight.plans.warehouse import (
     DATE_LAYOUT,
