@@ -219,3 +219,18 @@ def test_stay_quartiles_rank_error(spark, scale):
             lo, hi = a.index(v) + 1, len(a) - a[::-1].index(v)
             slack = 0.01 * len(a) + 1
             assert lo - slack <= q * len(a) <= hi + slack, (r.c, q)
+
+
+def test_build_writes_report_then_fails_on_a_failed_check(spark):
+    from starlight.plans.warehouse import build_warehouse
+
+    src = fresh_folder(spark, "test-src")
+    for t in ("arrivals", "temperatures", "demographics", "country_codes"):
+        df = read_table(spark, data_dir("sf0.001"), t)
+        (df.limit(0) if t == "demographics" else df).write.parquet(f"{src}/{t}.parquet")
+    wh = fresh_folder(spark, "test-fail")
+    with pytest.raises(RuntimeError, match="failed checks"):
+        build_warehouse(spark, src, wh)
+    report = {r.table_name: (r.row_count, r.passed) for r in spark.read.parquet(f"{wh}/load_report").collect()}
+    assert report["demographics"] == (0, False)
+    assert report["immigration_fact"][1] is True
