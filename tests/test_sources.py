@@ -18,6 +18,7 @@ NAN = float("nan")
 def test_read_sas_xport_files(spark):
     folder = fresh_folder(spark, "test-sas").removeprefix("file:")
     os.makedirs(folder)
+    # Made-up records in two SAS transport files.
     cols = [("CICID", "num", 8), ("I94PORT", "char", 3), ("ARRDATE", "num", 8), ("GENDER", "char", 1)]
     write_xport(f"{folder}/apr.xpt", "APR", cols, [(1.0, "NYC", 20545.0, "F"), (2.0, "LOS", None, None)])
     write_xport(f"{folder}/may.xpt", "MAY", cols, [(3.0, "SEA", 20575.5, "M")])
@@ -50,6 +51,7 @@ def test_country_list_with_mark_crlf_and_quotes(spark):
 def test_semicolon_text_keeps_spaces_and_empty_is_null(spark):
     folder = fresh_folder(spark, "test-csv").removeprefix("file:")
     os.makedirs(folder)
+    # A made-up city row; the state carries a trailing space.
     with open(f"{folder}/demo.csv", "w") as f:
         f.write("city;state;median_age;male_population;female_population;total_population;"
                 "number_of_veterans;foreign_born;average_household_size;state_code;race;count\n")

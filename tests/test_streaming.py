@@ -22,6 +22,7 @@ def rows(spark, dicts):
     return spark.createDataFrame([tuple(d.get(c) for c in COLS) for d in dicts], schemas.ARRIVALS)
 
 
+# Arrival records made up for the test.
 A = {"cicid": 1.0, "i94yr": 2016.0, "i94mon": 4.0, "i94port": "AAA", "arrdate": 20545.0, "count": 1.0, "depdate": NAN}
 A_RESENT = dict(A, depdate=20550.0, dtadfile="20160410")
 B = {"cicid": 2.0, "i94yr": 2016.0, "i94mon": 4.0, "i94port": "AAA", "arrdate": 20546.0, "count": 1.0}

@@ -29,6 +29,7 @@ def arrivals(spark, rows):
 
 
 def test_clean_arrivals_drops_sparse_candidates_only(spark):
+    # Arrival records made up for the test.
     rows = [
         {"cicid": 1.0, "i94mon": 4.0, "visapost": "A", "insnum": None, "count": 1.0},
         {"cicid": 1.0, "i94mon": 4.0, "visapost": None, "insnum": None, "count": 1.0},
@@ -51,6 +52,7 @@ def test_fact_keeps_null_visa_type_with_null_key(spark):
 
 def test_country_names_match_trimmed_and_upper_cased(spark):
     a = arrivals(spark, [{"i94res": 101.0}, {"i94res": 102.0}, {"i94res": 999.0}])
+    # Country names and temperatures made up for the test.
     codes = spark.createDataFrame([(101, "ALPHA "), (102, "BETA, REP. OF")], "Code long, Name string")
     temps = spark.createDataFrame(
         [("alpha", 10.0), (" Alpha ", 20.0), ("BETA", 5.0)], "Country string, AverageTemperature double"
@@ -69,6 +71,7 @@ def test_constant_temperature_gives_null_correlation(spark):
 
 
 def test_city_counted_once_per_state(spark):
+    # A made-up city with one row per race group.
     demo = spark.createDataFrame(
         [("Town", "Texas", "TX", r, 100, 10, 5) for r in ("A", "B", "C")],
         "city string, state string, state_code string, race string, total_population int, foreign_born int, number_of_veterans int",
@@ -80,6 +83,7 @@ def test_city_counted_once_per_state(spark):
 
 def test_refresh_is_idempotent_and_keeps_keys(spark):
     uri = fresh_folder(spark, "test-refresh")
+    # Two made-up monthly batches.
     a = arrivals(
         spark,
         [
