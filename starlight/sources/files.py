@@ -75,14 +75,27 @@ def read_table_or_none(spark: SparkSession, uri: str) -> DataFrame | None:
         return None
 
 
+# File extensions of the two SAS dataset formats pandas reads.
+SAS_FORMATS = {".sas7bdat": "sas7bdat", ".xpt": "xport", ".xport": "xport"}
+
+
+def _sas_format(path: str, fmt: str | None) -> str:
+    if fmt is not None:
+        return fmt
+    for ext, name in SAS_FORMATS.items():
+        if path.lower().endswith(ext):
+            return name
+    raise ValueError(f"cannot tell the SAS format of {path}; pass fmt")
+
+
 def _sas_frames(schema: T.StructType, fmt: str | None, encoding: str, chunk_rows: int):
     names = [f.name for f in schema.fields]
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for content in batch["content"]:
+            for path, content in zip(batch["path"], batch["content"]):
                 reader = pd.read_sas(
-                    io.BytesIO(content), format=fmt, encoding=encoding, chunksize=chunk_rows
+                    io.BytesIO(content), format=_sas_format(path, fmt), encoding=encoding, chunksize=chunk_rows
                 )
                 with reader:
                     for chunk in reader:
@@ -103,12 +116,14 @@ def read_sas(
 ) -> DataFrame:
     """Read SAS datasets (``sas7bdat`` or XPORT) under ``schema``.
 
+    The format comes from ``fmt``, or else from each file's extension.
+
     Files are spread over tasks (one file per row of the ``binaryFile``
     source) and decoded in chunks into Arrow batches; NaN numeric cells, which
     is how SAS stores missing numbers, become NULL.  Column names are matched
     case-insensitively; schema columns absent from a file are NULL.
     """
-    files = spark.read.format("binaryFile").load(path).select("content")
+    files = spark.read.format("binaryFile").load(path).select("path", "content")
     decoded = files.mapInPandas(_sas_frames(schema, fmt, encoding, chunk_rows), schema)
     numeric = {f.name for f in schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))}
     return decoded.select(

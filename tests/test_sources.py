@@ -32,6 +32,8 @@ def test_read_sas_xport_files(spark):
     assert got[1][0] == 2.0 and got[1][2] is None  # a missing SAS number becomes NULL
     assert got[2][:3] == (3.0, "SEA", 20575.5)
     assert all(r[4] is None for r in got)  # absent from the files
+    # Without a format, each file's extension tells it.
+    assert read_sas(spark, folder, schema).count() == 3
 
 
 def test_country_list_with_mark_crlf_and_quotes(spark):
