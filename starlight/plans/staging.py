@@ -128,8 +128,9 @@ def upsert_latest_records(
     with the greatest ``newest`` (NULL lowest), ties to the smallest row.
 
     The table is laid out in hash buckets of ``key``; only buckets the batch
-    touches are read, merged and replaced.  The merged rows are checkpointed
-    before the write, so the write never reads the files it replaces.
+    touches are read, merged and replaced.  When the table already exists the
+    merged rows are checkpointed before the write, so the write never reads
+    the files it replaces.
     """
     rows = batch.where(F.col(key).isNotNull()).withColumn(
         "bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
@@ -139,8 +140,11 @@ def upsert_latest_records(
         touched = rows.select("bucket").distinct()
         rows = rows.unionByName(existing.join(F.broadcast(touched), "bucket", "left_semi"))
     order = [c for c in batch.columns if c not in (key, newest)]
-    work_root(spark)
-    merged = latest_per_key(rows, [key], newest, order).checkpoint(eager=True)
+    merged = latest_per_key(rows, [key], newest, order)
+    if existing is not None:
+        # The merge reads buckets it is about to replace: pin it first.
+        work_root(spark)
+        merged = merged.checkpoint(eager=True)
     write_table(merged, table_uri, partition_by=["bucket"], dynamic=True)
     return spark.read.parquet(table_uri).select(*batch.columns)
 
