@@ -479,6 +479,32 @@ def overstays(clean: DataFrame) -> DataFrame:
     )
 
 
+def overstay_rates(clean: DataFrame) -> DataFrame:
+    """``country_code, checked, late, late_share`` per residence country (NULL a
+    group): departed travellers with an admitted-until date, and those who left
+    after it."""
+    dep = sas_date("depdate")
+    until = text_date("dtaddto", "MMddyyyy")
+    c = clean.select("i94res", dep.alias("dep"), until.alias("until")).where(
+        F.col("dep").isNotNull() & F.col("until").isNotNull()
+    )
+    g = c.groupBy("i94res").agg(
+        F.count(F.lit(1)).cast("bigint").alias("checked"),
+        F.count_if(F.col("dep") > F.col("until")).cast("bigint").alias("late"),
+    )
+    return g.select(
+        F.col("i94res").cast("int").alias("country_code"),
+        "checked",
+        "late",
+        F.try_divide(F.col("late").cast("double"), F.col("checked")).alias("late_share"),
+    )
+
+
+def overstay_rate_by_residence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of departed travellers per residence country who overstayed."""
+    return overstay_rates(_clean(spark, source_dir))
+
+
 def departures_after_admitted_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """Departed travellers per class who left after their admitted-until date."""
     return overstays(_clean(spark, source_dir))
