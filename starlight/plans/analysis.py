@@ -163,6 +163,31 @@ def arrivals_by_port_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
     return by_port_weekday(_clean(spark, source_dir))
 
 
+TRAILING_DAYS = 7
+
+
+def port_daily_average(clean: DataFrame, days: int = TRAILING_DAYS) -> DataFrame:
+    """``port, arrdate, arrivals, trailing_mean``: daily arrivals per port beside
+    the mean over the ``days`` calendar days ending that day, days without
+    arrivals counting as zero.  Rows without a decoded date form no group.
+
+    The range window runs per port over the daily aggregate, so a busy port
+    brings one row per day, not its records.
+    """
+    d = clean.select("i94port", sas_date("arrdate").alias("arrdate"), "count").where(
+        F.col("arrdate").isNotNull()
+    )
+    daily = d.groupBy(F.col("i94port").alias("port"), "arrdate").agg(arrivals_sum())
+    day_no = F.datediff("arrdate", F.lit("1970-01-01").cast("date"))
+    trailing = Window.partitionBy("port").orderBy(day_no).rangeBetween(-(days - 1), 0)
+    return daily.withColumn("trailing_mean", F.sum("arrivals").over(trailing) / F.lit(float(days)))
+
+
+def port_daily_moving_average(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily arrivals per port beside the trailing 7-day mean, to flag unusual days."""
+    return port_daily_average(_clean(spark, source_dir))
+
+
 AIR_MODE = 1.0  # i94mode code of air travel
 
 
