@@ -20,8 +20,6 @@ Everything is built from Spark's own functions.  A NULL text is an empty one.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -172,8 +170,11 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
         .withColumn("_to", F.explode("_to"))
     )
     near = Window.partitionBy("_to.group").orderBy("_to.at", *columns)
-    following = reduce(lambda df, c: df.withColumn(f"next_{c}", F.lead(c).over(near)), columns, placed)
-    return following.where(~F.col("_to.guest")).select(*docs.columns, *[f"next_{c}" for c in columns])
+    return (
+        placed.withColumn("_next", F.lead(F.struct(*columns)).over(near))
+        .where(~F.col("_to.guest"))
+        .select(*docs.columns, *[F.col(f"_next.{c}").alias(f"next_{c}") for c in columns])
+    )
 
 
 def edited_fingerprints(docs: DataFrame) -> DataFrame:
