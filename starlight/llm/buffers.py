@@ -6,6 +6,7 @@ strings.  These helpers work on the bytes of a whole Arrow batch instead.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +28,13 @@ class Words(NamedTuple):
     first: np.ndarray
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], rows: int = 2_000) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of at most ``rows`` rows, none of them empty."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts one after the other, and where each begins; NULL is empty."""
     texts = texts.fill_null("").cast(pa.large_string())
