@@ -52,10 +52,10 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
     return table[data]
 
 
-def blank_words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """The words of each text, which ASCII white space separates."""
+def blank_words(data: np.ndarray, offsets: np.ndarray, blanks: bytes = BLANKS) -> Words:
+    """The words of each text, which the bytes ``blanks`` separate (ASCII white space)."""
     blank = np.zeros(256, bool)
-    blank[list(BLANKS)] = True
+    blank[list(blanks)] = True
     inside = ~blank[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
