@@ -17,6 +17,7 @@ import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -30,7 +31,7 @@ from starlight.session import read_table, work_root
 SEQUENCE = 2048
 SEPARATOR = 0  # the id that ends every document
 GROUP_TOKENS = 60_000_000  # of a group, on average
-KNOWN_WORDS = 400_000  # whose ids a task keeps at hand
+KNOWN_WORDS = 1_000_000  # whose ids a task keeps at hand
 
 
 class Room:
@@ -164,6 +165,12 @@ class WordIds:
         return flat, ends[words.first]
 
 
+@lru_cache(maxsize=1)
+def word_ids(tokenizer: str) -> WordIds:
+    """The words that this process has learned, which later tasks use too."""
+    return WordIds(tokenizer)
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE, with_ids: bool = False) -> DataFrame:
     """Tokenize ``docs`` (``doc_id, text``) and cut what is longer than ``capacity``.
 
@@ -174,7 +181,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE, with
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(tokenizer)
+        words = word_ids(tokenizer)
         end = np.array([SEPARATOR], "<u4").tobytes()
         for batch in buffers.small_batches(batches):
             ids, first = words.encode(batch.column("text"))
