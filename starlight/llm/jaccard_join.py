@@ -13,10 +13,10 @@ least 0.8.  Such sets differ in at most a ninth of their summed sizes, which the
    cell is among the ``d + 1`` rarest of either set, so only those are joined.  A set
    with more than ``d`` cells of its own has no partner, which ends the search for nearly all
    sets, also those that share a common passage.  Empty and very common cells come last.
-4. Candidates are verified with the whole sets.  Groups of thousands of near copies would
-   make millions of pairs, so each set is first compared with one set that shares most of its
-   cells; sets thus connected need no further comparison with each other.  Every pair
-   left between different groups is then compared, so no link that matters is lost.
+4. Sets that meet in cells are candidates, and connected candidates form a group, which is
+   compared with the whole sets.  Once a part of a group is known to be linked, comparisons
+   within it are left out.  Groups with very many shingles are dealt into blocks, and every
+   pair of blocks is compared.
 
 Hashes have 64 bits; beyond their collisions the result is exact.
 """
@@ -33,14 +33,14 @@ from pyspark.sql import functions as F
 from starlight.llm import buffers
 from starlight.llm.components import connected_groups
 from starlight.operators.lookups import bounded_broadcast
-from starlight.session import fresh_folder, read_table
+from starlight.session import read_table, work_root
 
 WIDTH = 5  # words of a shingle
 SMALLEST = 4  # smaller sets are only similar to equal ones
-BAND = 1.5  # ratio of the sizes at a band's ends
-SHINGLES_A_CELL = 3.5  # in the largest sets of a band; must be below 4
+BAND = 1.7  # ratio of the sizes at a band's ends
+SHINGLES_A_CELL = 3.8  # in the largest sets of a band; must be below 4
 IDS_LIMIT = 4_000_000  # candidate ids that may be sent to every task
-STAR_ROUNDS = 2
+BLOCK_SHINGLES = 4_000_000  # of a group that are compared at once
 
 
 def size_bands(largest: int) -> list[int]:
@@ -54,33 +54,36 @@ def size_bands(largest: int) -> list[int]:
 _EDGES = size_bands(2**40)
 
 
-def _cells(shingles: np.ndarray, band: int) -> np.ndarray:
-    """The sketch of a sorted set for a size band, as one join key for each cell.
+def sketch_plan(n: int) -> list[tuple[int, int, int]]:
+    """For a set of ``n`` shingles ``band, cells, spare`` of each of its sketches.
 
-    The lowest bit of a key tells odd from even bands.
+    ``spare`` of the cells may be left out of the join: the others are more than can differ.
     """
-    count = int(np.ceil((_EDGES[band + 1] - 1) / SHINGLES_A_CELL)) + 1
-    cell = ((shingles >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
-    starts = np.flatnonzero(np.concatenate([[True], cell[1:] != cell[:-1]]))
-    sketch = np.zeros(count, np.uint64)
-    sketch[cell[starts].astype(np.int64)] = np.bitwise_xor.reduceat(shingles, starts)
-    place = np.arange(count, dtype=np.uint64) + np.uint64(band << 40)
-    return buffers.mixed(sketch ^ buffers.mixed(place)) & ~np.uint64(1) | np.uint64(band & 1)
+    if n < SMALLEST:
+        return []
 
+    def cells(band: int) -> int:
+        return int(np.ceil((_EDGES[band + 1] - 1) / SHINGLES_A_CELL)) + 1
 
-def sketch_cells(shingles: np.ndarray) -> tuple[np.ndarray, list[int]]:
-    """The join keys of a sorted set, and how many cells may be left out for even and odd bands."""
-    n, spare = len(shingles), [0, 0]
-    if n < SMALLEST:
-        return np.zeros(0, np.uint64), spare
     band = int(np.searchsorted(_EDGES, n, "right")) - 1
-    keys = [_cells(shingles, band)]
-    spare[band & 1] = len(keys[0]) - n // 4 - 1
+    plan = [(band, cells(band), cells(band) - n // 4 - 1)]
     below = _EDGES[band] - 1  # the largest set of the next lower band
     if band and 10 * below >= 8 * n:
-        keys.append(_cells(shingles, band - 1))
-        spare[band - 1 & 1] = len(keys[1]) - (n + below) // 9 - 1
-    return np.concatenate(keys), spare
+        plan.append((band - 1, cells(band - 1), cells(band - 1) - (n + below) // 9 - 1))
+    return plan
+
+
+def sketch(shingles: np.ndarray, band: int, cells: int) -> np.ndarray:
+    """The sketch of a sorted set for a size band, as one join key for each cell.
+
+    The lowest bit of a key tells odd from even bands.
+    """
+    cell = ((shingles >> np.uint64(32)) * np.uint64(cells)) >> np.uint64(32)
+    starts = np.flatnonzero(np.concatenate([[True], cell[1:] != cell[:-1]]))
+    sums = np.zeros(cells, np.uint64)
+    sums[cell[starts].astype(np.int64)] = np.bitwise_xor.reduceat(shingles, starts)
+    place = np.arange(cells, dtype=np.uint64) + np.uint64(band << 40)
+    return buffers.mixed(sums ^ buffers.mixed(place)) & ~np.uint64(1) | np.uint64(band & 1)
 
 
 def _shingles(batch: pa.RecordBatch) -> list[np.ndarray]:
@@ -89,79 +92,119 @@ def _shingles(batch: pa.RecordBatch) -> list[np.ndarray]:
     return buffers.shingle_hashes(buffers.word_hashes(words), words.first, WIDTH)
 
 
-def _set_ids(sets: list[np.ndarray]) -> np.ndarray:
-    return np.array([buffers.mixed(s).sum() + np.uint64(len(s)) for s in sets], np.uint64).view(np.int64)
-
-
 def _lists(values: list[np.ndarray]) -> pa.Array:
     ends = np.cumsum([0, *map(len, values)]).astype(np.int32)
-    flat = np.concatenate([*values, np.zeros(0, np.uint64)]).view(np.int64)
-    return pa.ListArray.from_arrays(ends, flat)
+    return pa.ListArray.from_arrays(ends, np.concatenate([*values, np.zeros(0, np.uint64)]).view(np.int64))
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+def _identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in buffers.small_batches(batches):
         sets = _shingles(batch)
-        keys, spare = zip(*map(sketch_cells, sets)) if sets else ((), ())
+        spare = [[0, 0] for _ in sets]
+        for own, s in zip(spare, sets):
+            for band, _, left_out in sketch_plan(len(s)):
+                own[band & 1] = left_out
+        ids = np.array([buffers.mixed(s).sum() + np.uint64(len(s)) for s in sets], np.uint64).view(np.int64)
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("doc_id"),
                 pa.array(list(map(len, sets)), pa.int64()),
-                pa.array(_set_ids(sets)),
-                _lists(list(keys)),
-                pa.array(list(spare), pa.list_(pa.int32())),
+                pa.array(ids),
+                pa.array(spare, pa.list_(pa.int32())),
             ],
-            ["doc_id", "n_shingles", "set_id", "cells", "spare"],
+            ["doc_id", "n_shingles", "set_id", "spare"],
         )
 
 
-def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = _shingles(batch)
-        yield pa.RecordBatch.from_arrays([pa.array(_set_ids(sets)), _lists(sets)], ["set_id", "shingles"])
+def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in buffers.small_batches(batches):
+        cells = [
+            np.concatenate([np.zeros(0, np.uint64), *(sketch(s, band, n) for band, n, _ in sketch_plan(len(s)))])
+            for s in _shingles(batch)
+        ]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _lists(cells)], ["doc_id", "cells"])
 
 
-def _stored(df: DataFrame, label: str) -> DataFrame:
-    path = fresh_folder(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in buffers.small_batches(batches):
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _lists(_shingles(batch))], ["doc_id", "shingles"])
+
 
+def linked_parts(sets: list[np.ndarray]) -> np.ndarray:
+    """For each set the number of its part; sets that links connect share a part.
 
-def _rarest_cells(sets: DataFrame) -> DataFrame:
-    """``set_id, cell``: the cells by which sets may meet, of ``sets`` (``set_id, cells, spare``)."""
-    cells = sets.select("set_id", F.explode("cells").alias("cell")).repartition("cell")
+    Each compared set is compared with all others at once.  When those not compared yet are all
+    in one part, links between them change nothing.
+    """
+    size = np.array(list(map(len, sets)))
+    codes, code = np.unique(np.concatenate(sets), return_inverse=True)
+    owner = np.repeat(np.arange(len(sets)), size)[np.argsort(code, kind="stable")]
+    count = np.bincount(code, minlength=len(codes))
+    begin = np.cumsum(count) - count
+    first = np.cumsum(size) - size
+    part, waiting = np.arange(len(sets)), np.ones(len(sets), bool)
+    while True:
+        left = np.flatnonzero(waiting)
+        held = np.bincount(part[left])
+        if np.count_nonzero(held) <= 1:
+            return part
+        i = left[0] if len(left) == len(sets) else left[part[left] != held.argmax()][0]
+        waiting[i] = False
+        own = code[first[i] : first[i] + size[i]]
+        own = own[count[own] > 1]
+        n = count[own]
+        ends = np.cumsum(n)
+        holders = owner[np.repeat(begin[own] - ends + n, n) + np.arange(ends[-1] if len(ends) else 0)]
+        both = np.bincount(holders, minlength=len(sets))
+        similar = 100 * both >= 80 * (size + size[i] - both)
+        similar[i] = True
+        joined = np.unique(part[similar])
+        if len(joined) > 1:
+            part[np.isin(part, joined)] = joined[0]
+
+
+def _compare(rows: pa.Table) -> pa.Table:
+    """``a, b``: every set of a block beside the smallest id of its part."""
+    lists = rows.column("shingles").combine_chunks()
+    flat, ends = lists.flatten().to_numpy(zero_copy_only=False), np.concatenate([[0], np.cumsum(lists.value_lengths())])
+    ids = rows.column("doc_id").to_numpy()
+    part = linked_parts([flat[a:b] for a, b in zip(ends, ends[1:])])
+    least = np.full(len(ids), np.iinfo(np.int64).max)
+    np.minimum.at(least, part, ids)
+    other = least[part] != ids
+    return pa.table({"a": ids[other], "b": least[part][other]})
+
+
+def _rarest_cells(sketches: DataFrame, spare: DataFrame) -> DataFrame:
+    """``doc_id, cell``: the cells by which sets may meet, of ``sketches`` (``doc_id, cells``)."""
+    cells = sketches.select("doc_id", F.explode("cells").alias("cell")).repartition("cell")
     shared = cells.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     own = (
         cells.join(shared.hint("merge"), "cell")
-        .groupBy("set_id", F.col("cell").bitwiseAND(F.lit(1)).cast("int").alias("odd"))
+        .groupBy("doc_id", F.col("cell").bitwiseAND(F.lit(1)).cast("int").alias("odd"))
         .agg(F.sort_array(F.collect_list(F.struct("n", "cell"))).alias("cells"))
     )
     left = F.size("cells") - F.get("spare", F.col("odd"))
     return (
-        own.join(sets.select("set_id", "spare"), "set_id")
+        own.join(spare, "doc_id")
         .where(left > 0)
-        .select("set_id", F.explode(F.slice("cells", F.lit(1), left)).alias("c"))
-        .select("set_id", F.col("c.cell").alias("cell"))
+        .select("doc_id", F.explode(F.slice("cells", F.lit(1), left)).alias("c"))
+        .select("doc_id", F.col("c.cell").alias("cell"))
     )
 
 
-def _similar(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (``a, b``) whose sets have a Jaccard similarity of 0.8 or more."""
-    a = members.select(F.col("set_id").alias("a"), F.col("shingles").alias("_x"))
-    b = members.select(F.col("set_id").alias("b"), F.col("shingles").alias("_y"))
-    both = F.size(F.array_intersect("_x", "_y"))
+def _links(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Links (``a, b``) that connect what is similar within each of ``groups`` (``doc_id, root``)."""
+    sized = members.join(groups, "doc_id")
+    blocks = sized.groupBy("root").agg((1 + F.floor(F.sum(F.size("shingles")) / BLOCK_SHINGLES)).alias("blocks"))
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
+    others = F.filter(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1), lambda k: (k != own) | (F.col("blocks") == 1))
+    pairs = F.transform(others, lambda k: F.struct(F.least(k, own).alias("i"), F.greatest(k, own).alias("j")))
     return (
-        pairs.join(a, "a")
-        .join(b, "b")
-        .where(100 * both >= 80 * (F.size("_x") + F.size("_y") - both))
-        .select("a", "b")
-        .distinct()
-    )
-
-
-def _grouped(cells: DataFrame, roots: DataFrame) -> DataFrame:
-    return cells.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-        "set_id", "cell", F.coalesce("root", "set_id").alias("root")
+        sized.join(blocks, "root")
+        .select("root", "doc_id", "shingles", F.explode(pairs).alias("pair"))
+        .groupBy("root", "pair")
+        .applyInArrow(_compare, "a bigint, b bigint")
     )
 
 
@@ -171,64 +214,64 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     ``component_id`` is the smallest id that links reach, the document's own included.  Words are
     separated by ASCII white space and compared with A-Z in lower case.  A text of one to four
     words has its whole sequence as one shingle; NULL and blank texts have none and link with
-    nothing.  Rows without an id link with nothing and have no ``component_id``.
+    nothing.  Rows that repeat an id are texts of one document.  Rows without an id link with
+    nothing and have no ``component_id``.
     """
-    spark = docs.sparkSession
+    work_root(docs.sparkSession)  # checkpoints go to the shared folder
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    schema = "doc_id bigint, n_shingles bigint, set_id bigint, cells array<bigint>, spare array<int>"
-    sketches = _stored(texts.mapInArrow(_sketch, schema), "sketches")
-    known = sketches.where("n_shingles > 0 and doc_id is not null")
-    first = known.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).checkpoint()
-    large = known.where(F.size("cells") > 0)
-    sets = large.join(bounded_broadcast(first, IDS_LIMIT), ["set_id", "doc_id"]).select("set_id", "cells", "spare")
-    cells = _rarest_cells(sets).checkpoint()
-
-    ids = cells.select("set_id").distinct().join(first, "set_id").select("doc_id").distinct()
-    wanted = texts.join(bounded_broadcast(ids.checkpoint(), IDS_LIMIT), "doc_id", "left_semi")
-    members = _stored(wanted.mapInArrow(_members, "set_id bigint, shingles array<bigint>"), "shingles")
-
-    links = spark.createDataFrame([], "a bigint, b bigint")
-    roots = spark.createDataFrame([], "node bigint, root bigint")
-    for turn in range(STAR_ROUNDS):
-        # Each set meets the centre with which it shares most cells; another order gives other centres.
-        open_cells = _grouped(cells, roots)
-        centre = open_cells.groupBy("cell").agg(
-            F.min_by(F.struct("set_id", "root"), F.xxhash64(F.lit(turn), "root", "set_id")).alias("c")
-        )
-        met = (
-            open_cells.join(centre, "cell")
-            .where("root <> c.root")
-            .groupBy("set_id", F.col("c.set_id").alias("b"))
-            .agg(F.count(F.lit(1)).alias("n"))
-            .groupBy(F.col("set_id").alias("a"))
-            .agg(F.max_by("b", "n").alias("b"))
-        )
-        links = links.union(_similar(met, members)).checkpoint()
-        roots = connected_groups(links)
-    rest = _grouped(cells, roots)
-    other = rest.select("cell", F.col("set_id").alias("b"), F.col("root").alias("other"))
-    pairs = rest.join(other, "cell").where("root < other").select(F.col("set_id").alias("a"), "b").distinct()
-    roots = connected_groups(links.union(_similar(pairs, members)))
-
-    # The smallest document of a group, not the smallest set hash, names it.
-    group = first.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
-        "root", F.coalesce("root", "set_id")
+    schema = "doc_id bigint, n_shingles bigint, set_id bigint, spare array<int>"
+    sets = texts.mapInArrow(_identify, schema).checkpoint()
+    # The smallest document of each distinct set stands for all of them.
+    first = (
+        sets.where("n_shingles > 0 and doc_id is not null")
+        .groupBy("set_id")
+        .agg(F.min(F.struct("doc_id", "n_shingles", "spare")).alias("s"))
+        .select("set_id", "s.*")
+        .checkpoint()
     )
-    names = group.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    named = group.join(names, "root").select("set_id", "component_id")
+
+    def texts_of(ids: DataFrame) -> DataFrame:
+        return texts.join(bounded_broadcast(ids.select("doc_id").distinct(), IDS_LIMIT), "doc_id", "left_semi")
+
+    large = first.where(F.col("n_shingles") >= SMALLEST)
+    sketches = texts_of(large).mapInArrow(_sketch, "doc_id bigint, cells array<bigint>")
+    cells = _rarest_cells(sketches, large.select("doc_id", "spare")).checkpoint()
+
+    least = cells.groupBy("cell").agg(F.min("doc_id").alias("b"))
+    met = cells.join(least, "cell").where("doc_id <> b").select(F.col("doc_id").alias("a"), "b")
+    groups = connected_groups(met)
+    groups = groups.union(groups.select("root", "root").distinct()).toDF("doc_id", "root").checkpoint()
+    members = texts_of(groups).mapInArrow(_members, "doc_id bigint, shingles array<bigint>").checkpoint()
+    roots = connected_groups(_links(members, groups))
+
+    named = first.join(roots, F.col("doc_id") == F.col("node"), "left").select(
+        "set_id", F.coalesce("root", "doc_id").alias("component_id")
+    )
+    own = (F.col("n_shingles") == 0) | F.col("doc_id").isNull()
     return (
-        sketches.select("doc_id", "n_shingles", "set_id")
-        .join(named, "set_id", "left")
+        sets.join(named, "set_id", "left")
         .select(
             "doc_id",
             "n_shingles",
-            F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("component_id"))
-            .otherwise(F.col("doc_id"))
-            .alias("component_id"),
+            F.when(own, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
         )
     )
 
 
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` with one document of each group of similar ones, that with the smallest id.
+
+    Of rows that repeat an id and have words, one stays.  Blank texts and rows without an id stay.
+    """
+    groups = similar_groups(docs).checkpoint()
+    others = groups.where("component_id <> doc_id").select("doc_id").distinct().checkpoint()
+    repeated = groups.where("n_shingles > 0").groupBy("doc_id").count().where("count > 1").select("doc_id").checkpoint()
+    kept = docs.join(bounded_broadcast(others, IDS_LIMIT), "doc_id", "left_anti")
+    repeated = bounded_broadcast(repeated, IDS_LIMIT)
+    again = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(again).select(*docs.columns)
+
+
 def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """:func:`similar_groups` of the ``documents`` table."""
     return similar_groups(read_table(spark, source_dir, "documents"))
