@@ -3,7 +3,7 @@
 A gear rolling hash over the last bytes before each word decides whether a chunk ends there.
 So chunks depend on their own surroundings only: an insertion changes the chunks it touches,
 and a passage copied into another document is cut in the same places there.  Chunks are
-compared by a 128-bit digest of their words.  Where successive chunks of a document are all
+compared by a 64-bit digest of their words.  Where successive chunks of a document are all
 known from documents with smaller ids and hold enough words together, they are a repeat.
 
 Short repeats such as license lines or headings are left alone.
@@ -61,20 +61,16 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cut = (ends & (inside >= _WINDOW)) | np.isin(np.arange(len(text)), words.first)
         first = np.flatnonzero(cut)
         last = np.append(first[1:], len(text))
-        hashes = buffers.word_hashes(words)
         points = np.concatenate([[0], np.cumsum(data & 0xC0 != 0x80)])  # code points before each byte
-        begin = points[offsets[text[first]]]
+        start, stop = points[words.start[first]], points[words.end[last - 1]]
+        at = [
+            batch.column("doc_id").take(pa.array(text[first])),
+            pa.array((first - words.first[text[first]] << 32) + start - points[offsets[text[first]]]),
+            pa.array((last - first << 32) + stop - start),
+        ]
+        digests = pa.array(_digests(buffers.word_hashes(words), first, last))
         yield pa.RecordBatch.from_arrays(
-            [
-                batch.column("doc_id").take(pa.array(text[first])),
-                pa.array((first - words.first[text[first]]).astype(np.int32)),
-                pa.array((last - first).astype(np.int32)),
-                pa.array((points[words.start[first]] - begin).astype(np.int32)),
-                pa.array((points[words.end[last - 1]] - begin).astype(np.int32)),
-                pa.array(_digests(hashes, first, last)),
-                pa.array(_digests(buffers.mixed(hashes + _STEP), first, last)),
-            ],
-            ["doc_id", "word", "words", "start", "stop", "d1", "d2"],
+            [digests, pa.StructArray.from_arrays(at, ["doc_id", "place", "extent"])], ["digest", "at"]
         )
 
 
@@ -85,16 +81,32 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     length`` (code points) and ``n_words``.  Repeats within one document are left alone, as are
     NULL and empty texts and rows without an id.
     """
-    schema = "doc_id bigint, word int, words int, start int, stop int, d1 bigint, d2 bigint"
+    # Two numbers in one each: place is the first word and its start, extent the words and their length.
+    schema = "digest bigint, at struct<doc_id: bigint, place: bigint, extent: bigint>"
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    chunks = texts.mapInArrow(_chunks, schema).repartition("d1", "d2")
+    chunks = texts.mapInArrow(_chunks, schema).repartition("digest")
     shared = (
-        chunks.groupBy("d1", "d2")
-        .agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("_last"))
-        .where("first_doc_id < _last")
-        .drop("_last")
+        chunks.groupBy("digest")
+        .agg(F.min("at").alias("_first"), F.max("at").alias("_last"))
+        .where("_first.doc_id < _last.doc_id")
+        .select("digest", F.col("_first.doc_id").alias("first_doc_id"))
+    )
+    low = F.lit((1 << 32) - 1)
+    known = (
+        chunks.join(shared.hint("merge"), "digest")
+        # coalesce keeps a NULL test from moving below the exchange, which both sides share.
+        .where("first_doc_id < coalesce(at.doc_id, first_doc_id)")
+        .select("at.doc_id", "at.place", "at.extent", "first_doc_id")
+        .distinct()
+        .select(
+            "doc_id",
+            "first_doc_id",
+            F.shiftright("place", 32).alias("word"),
+            F.shiftright("extent", 32).alias("words"),
+            F.col("place").bitwiseAND(low).cast("int").alias("start"),
+            (F.col("place").bitwiseAND(low) + F.col("extent").bitwiseAND(low)).cast("int").alias("stop"),
+        )
     )
-    known = chunks.join(shared.hint("merge"), ["d1", "d2"]).where("first_doc_id < doc_id").drop("d1", "d2").distinct()
     # Successive chunks: the words before them that are not repeated stay the same.
     before = F.sum("words").over(Window.partitionBy("doc_id").orderBy("word", "start"))
     return (
