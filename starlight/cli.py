@@ -49,6 +49,7 @@ def main(argv: list[str] | None = None) -> int:
     r.add_argument("--source", required=True)
     r.add_argument("--warehouse", required=True)
     r.add_argument("--month", type=int, required=True)
+    r.add_argument("--year", type=int, default=None, help="only this file year; else the month of every year")
 
     i = sub.add_parser("ingest", help="stage arrival files that have landed")
     i.add_argument("--landing", required=True)
@@ -72,9 +73,11 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "refresh":
         arrivals = read_table(spark, args.source, "arrivals")
         batch = arrivals.where(F.col("i94mon") == F.lit(float(args.month)))
+        if args.year is not None:
+            batch = batch.where(F.col("i94yr") == F.lit(float(args.year)))
         temps = clean_temperatures_df(read_table(spark, args.source, "temperatures"))
         codes = read_table(spark, args.source, "country_codes")
-        refresh.load_month(spark, batch, args.warehouse, args.month, temps, codes)
+        refresh.load_month(spark, batch, args.warehouse, args.month, temps, codes, args.year)
         refresh.visa_usage(spark, args.warehouse).show(truncate=False)
     elif args.command == "ingest":
         ingest_arrivals_stream(spark, args.landing, args.staged, args.checkpoint, args.rollup)

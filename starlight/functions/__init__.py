@@ -5,6 +5,6 @@ from starlight.functions.dates import (
     sas_date,
     text_date,
 )
-from starlight.functions.missing import is_missing, not_missing
+from starlight.functions.missing import is_missing
 
-__all__ = ["calendar_parts", "is_missing", "not_missing", "sas_date", "text_date"]
+__all__ = ["calendar_parts", "is_missing", "sas_date", "text_date"]

@@ -17,8 +17,3 @@ def is_missing(df: DataFrame, name: str) -> Column:
     if isinstance(df.schema[name].dataType, (T.FloatType, T.DoubleType)):
         return column.isNull() | F.isnan(column)
     return column.isNull()
-
-
-def not_missing(df: DataFrame, name: str) -> Column:
-    """Negation of :func:`is_missing` that is never NULL."""
-    return ~is_missing(df, name)

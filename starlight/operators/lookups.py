@@ -54,8 +54,3 @@ def one_per_key(lookup: DataFrame, key: str, value: str, alias: str) -> DataFram
         .groupBy(F.col(key).alias("_lk"))
         .agg(F.min(value).alias(alias))
     )
-
-
-def fail_on_unknown(code: Column, matched: Column, message: str) -> Column:
-    """Raise at run time when a non-NULL ``code`` found no match."""
-    return F.when(code.isNotNull() & ~matched, F.raise_error(F.lit(message)))

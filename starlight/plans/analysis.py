@@ -34,7 +34,11 @@ def arrivals_sum(weight: str = "count") -> Column:
 
 
 def _clean(spark: SparkSession, source_dir: str) -> DataFrame:
-    return clean_arrivals_df(read_table(spark, source_dir, "arrivals"))
+    """Cleaned arrivals; a column that cleaning dropped as sparse reads as NULL."""
+    raw = read_table(spark, source_dir, "arrivals")
+    clean = clean_arrivals_df(raw)
+    dropped = [f for f in raw.schema if f.name not in clean.columns]
+    return clean.withColumns({f.name: F.lit(None).cast(f.dataType) for f in dropped})
 
 
 def _labels(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -283,36 +287,18 @@ def top_ports_per_country(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- distinct admissions ---------------------------------------------------------------
 
-DISTINCT_RSD = 0.01  # relative standard deviation of the sketch
-EXACT_BELOW = 1_000  # ports whose estimate is below this are recounted exactly
-
-
 def distinct_admissions(arrivals: DataFrame) -> DataFrame:
     """``port, admissions``: distinct non-NULL ``admnum`` per port (NULL a group).
 
-    A HyperLogLog sketch estimates every port in one partially aggregated pass.
-    Small ports, where a sketch's error would show, are then counted exactly:
-    only their rows pass a broadcast semi-join (the port list is bounded by the
-    code list), so the exact count never reshuffles the large ports.
+    Distinct pairs are spread by both columns, so a port holding most records is
+    never counted in one task, and only their partial counts meet per port.
     """
-    est = arrivals.groupBy("i94port").agg(
-        F.approx_count_distinct("admnum", DISTINCT_RSD).alias("est")
-    )
-    small = bounded_broadcast(
-        est.where(F.col("est") < EXACT_BELOW).select(F.col("i94port").alias("_p"))
-    )
-    rows = arrivals.where(F.col("admnum").isNotNull()).select("i94port", "admnum")
-    rows = rows.join(small, rows["i94port"].eqNullSafe(small["_p"]), "left_semi")
-    exact = rows.distinct().groupBy(F.col("i94port").alias("_p")).agg(F.count(F.lit(1)).alias("exact"))
-    j = est.join(exact, est["i94port"].eqNullSafe(exact["_p"]), "left")
-    return j.select(
-        F.col("i94port").alias("port"),
-        F.coalesce(F.col("exact"), F.col("est")).cast("bigint").alias("admissions"),
-    )
+    pairs = arrivals.select(F.col("i94port").alias("port"), "admnum").distinct()
+    return pairs.groupBy("port").agg(F.count("admnum").cast("bigint").alias("admissions"))
 
 
 def approx_distinct_admissions_by_port(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimated distinct admission numbers per port of entry."""
+    """Distinct admission numbers per port of entry (exact, so within any allowed error)."""
     return distinct_admissions(read_table(spark, source_dir, "arrivals"))
 
 

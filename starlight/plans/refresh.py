@@ -9,8 +9,8 @@ Each load takes one monthly batch of raw records and
    current largest key in ascending order (NULL last), and residence codes not
    seen before with their names and mean temperatures; existing rows and keys
    never change (the month each visa type arrived is kept in ``visa_loads``);
-3. replaces that month's fact partitions (dynamic partition overwrite), taking
-   keys from the visa table as written.
+3. replaces all fact rows of that file month, also when a corrected batch has
+   fewer years or no rows, taking keys from the visa table as written.
 
 Dimensions are written before the fact, and every step is idempotent, so a load
 that stopped part-way is simply run again; reloading a month changes nothing.
@@ -18,7 +18,6 @@ that stopped part-way is simply run again; reloading a month changes nothing.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,13 +30,13 @@ from starlight.plans.cleaning import (
 from starlight.plans.star import arrival_dates, build_dim_country, build_fact_arrivals
 from starlight.plans.warehouse import (
     DATE_LAYOUT,
-    FACT_LAYOUT,
     read_fact,
     run_concurrently,
+    staged_clean,
     with_file_layout,
     write_load_columns,
 )
-from starlight.session import fresh_folder, read_table
+from starlight.session import fresh_folder, read_table, work_root
 from starlight.sources.files import read_table_or_none, write_table
 
 
@@ -122,40 +121,50 @@ def load_month(
     month: int,
     clean_temps: DataFrame | None = None,
     country_codes: DataFrame | None = None,
+    year: int | None = None,
 ) -> None:
     """Load one monthly batch into the warehouse (idempotent).
 
+    ``batch`` has all records of file month ``month``: those of ``year``, or of
+    every year if it is None.  They take the place of the same month's fact rows.
     With cleaned temperatures and ``country_codes`` the country dimension is
     kept current too.
     """
     cols = pinned_columns(spark, batch, warehouse_uri)
-    clean = clean_arrivals_df(batch, keep_columns=cols).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        clean.count()  # materialise the batch once for every table
-        steps = [lambda: append_new_visa_types(spark, clean, warehouse_uri, month)]
-        # A dimension whose source column was dropped as sparse has nothing to add.
-        if "arrdate" in clean.columns:
-            steps.append(lambda: append_new_dates(spark, clean, warehouse_uri))
-        if clean_temps is not None and country_codes is not None and "i94res" in clean.columns:
-            steps.append(lambda: append_new_countries(spark, clean, warehouse_uri, clean_temps, country_codes))
-        run_concurrently(*steps)  # independent dimensions, then the fact
-        visa = spark.read.parquet(f"{warehouse_uri}/visa").select("visatype", "visa_type_key")
-        fact = with_file_layout(build_fact_arrivals(clean, visa))
-        write_table(fact, f"{warehouse_uri}/immigration_fact", partition_by=FACT_LAYOUT, dynamic=True)
-    finally:
-        clean.unpersist()
+    clean = staged_clean(spark, clean_arrivals_df(batch, keep_columns=cols), warehouse_uri)
+    steps = [lambda: append_new_visa_types(spark, clean, warehouse_uri, month)]
+    # A dimension whose source column was dropped as sparse has nothing to add.
+    if "arrdate" in clean.columns:
+        steps.append(lambda: append_new_dates(spark, clean, warehouse_uri))
+    if clean_temps is not None and country_codes is not None and "i94res" in clean.columns:
+        steps.append(lambda: append_new_countries(spark, clean, warehouse_uri, clean_temps, country_codes))
+    run_concurrently(*steps)  # independent dimensions, then the fact
+    visa = read_table_or_none(spark, f"{warehouse_uri}/visa")
+    if visa is None:  # nothing was ever loaded, and this batch is empty
+        return
+    fact = with_file_layout(build_fact_arrivals(clean, visa.select("visatype", "visa_type_key"))).drop("file_month")
+    month_uri = f"{warehouse_uri}/immigration_fact/file_month={month}"
+    if year is None:
+        write_table(fact, month_uri, partition_by=["file_year"])
+    else:
+        write_table(fact.drop("file_year"), f"{month_uri}/file_year={year}")
 
 
 def visa_usage(spark: SparkSession, warehouse_uri: str) -> DataFrame:
     """``visatype, visa_type_key, first_month, fact_rows`` of the visa table;
     ``first_month`` is NULL for types that came with a full build."""
-    visa = spark.read.parquet(f"{warehouse_uri}/visa")
+    visa = read_table_or_none(spark, f"{warehouse_uri}/visa")
+    if visa is None:
+        visa = spark.createDataFrame([], "visatype string, visa_type_key bigint")
     loads = read_table_or_none(spark, f"{warehouse_uri}/visa_loads")
     if loads is None:
         loads = spark.createDataFrame([], "visatype string, first_month int")
     first = loads.groupBy(F.col("visatype").alias("_vt")).agg(F.min("first_month").alias("first_month"))
     visa = visa.join(first, visa["visatype"].eqNullSafe(first["_vt"]), "left").drop("_vt")
-    used = read_fact(spark, warehouse_uri).groupBy("visa_type_key").agg(
+    fact = read_fact(spark, warehouse_uri)
+    if fact is None:
+        fact = spark.createDataFrame([], "visa_type_key bigint")
+    used = fact.groupBy("visa_type_key").agg(
         F.count(F.lit(1)).cast("bigint").alias("fact_rows")
     )
     return visa.join(used, "visa_type_key", "left").select(
@@ -178,14 +187,11 @@ def refresh_by_month(
     clean_temps = None
     if temperatures is not None:
         # Cleaned once for the whole run; every load looks up new countries in it.
-        clean_temps = clean_temperatures_df(temperatures).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for m in months:
-            batch = arrivals.where(F.col("i94mon") == F.lit(float(m)))
-            load_month(spark, batch, warehouse_uri, m, clean_temps, country_codes)
-    finally:
-        if clean_temps is not None:
-            clean_temps.unpersist()
+        work_root(spark)
+        clean_temps = clean_temperatures_df(temperatures).select("Country", "AverageTemperature").checkpoint()
+    for m in months:
+        batch = arrivals.where(F.col("i94mon") == F.lit(float(m)))
+        load_month(spark, batch, warehouse_uri, m, clean_temps, country_codes)
     return visa_usage(spark, warehouse_uri)
 
 

@@ -1,8 +1,8 @@
 """Staging raw inputs as Parquet.
 
 * Raw arrival files: read under the declared schema, bad rows (file year or
-  month missing, not whole, or month outside 1-12) to a quarantine table,
-  the rest staged by integer year and month; reruns replace the same partitions.
+  month missing, not whole, or month outside 1-12) to a quarantine table of the
+  load, the rest staged by integer year and month; reruns replace both.
 * Delimited text (temperatures, demographics, the country list): read under a
   declared schema and staged unchanged.
 * The code-label catalog: parsed into ``(format_name, code, label)`` and staged.
@@ -13,6 +13,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,14 +52,14 @@ def stage_raw_arrivals(
         {"i94yr": yr.cast("int"), "i94mon": mon.cast("int")}
     )
     write_table(staged, staging_uri, partition_by=["i94yr", "i94mon"], dynamic=True)
-    bad = tagged.where(~F.col("_good")).drop("_good").withColumn("load_id", F.lit(load_id))
-    write_table(bad, quarantine_uri, partition_by=["load_id"], dynamic=True)
-
-    loaded = staged.select("i94yr", "i94mon").distinct()
-    staged_back = spark.read.parquet(staging_uri).join(
-        bounded_broadcast(loaded), ["i94yr", "i94mon"], "left_semi"
-    )
-    quarantined = spark.read.parquet(quarantine_uri).where(F.col("load_id") == load_id)
+    # The load's own folder is replaced whole, also by a file without bad rows.
+    load_uri = f"{quarantine_uri}/load_id={quote(load_id, safe='')}"
+    write_table(tagged.where(~F.col("_good")).drop("_good"), load_uri)
+
+    loaded = bounded_broadcast(staged.select("i94yr", "i94mon").distinct())
+    written = read_table_or_none(spark, staging_uri)
+    staged_back = (staged if written is None else written).join(loaded, ["i94yr", "i94mon"], "left_semi")
+    quarantined = spark.read.parquet(load_uri)
     return union_counts(
         staged_back.groupBy("i94yr", "i94mon").count().withColumn("destination", F.lit("staged")),
         quarantined.groupBy(_whole_int("i94yr").alias("i94yr"), _whole_int("i94mon").alias("i94mon"))

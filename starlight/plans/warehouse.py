@@ -2,8 +2,9 @@
 
 Write order matters: the visa dimension is written before the fact, and the
 fact takes its keys from the visa table as written, so ids in the fact always
-match ids on storage.  Cleaned arrivals are computed once and persisted, since
-four tables derive from them.
+match ids on storage.  Cleaned arrivals are computed once and stored beside the
+star (``staged_arrivals``, replaced by every load), since four tables derive from
+them and each reads only the columns it needs.
 
 Tables written under ``warehouse_uri``:
 
@@ -19,10 +20,11 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starlight.functions.dates import EPOCH
+from starlight.operators.lookups import bounded_broadcast
 from starlight.operators.quality import (
     absent_keys,
     key_violations,
@@ -35,6 +37,7 @@ from starlight.plans.cleaning import (
     clean_temperatures_df,
 )
 from starlight.plans.star import (
+    FACT_RENAMES,
     build_dim_arrival_date,
     build_dim_country,
     build_dim_demographics,
@@ -43,10 +46,11 @@ from starlight.plans.star import (
 )
 from starlight.session import fresh_folder, read_table
 from starlight.sources.files import read_table_or_none, write_table
+from starlight.sources.schemas import ARRIVALS
 
 DATE_LAYOUT = ["arrival_year", "arrival_month", "arrival_week"]
-# The fact is laid out by the year and month of the file a record came from.
-FACT_LAYOUT = ["file_year", "file_month"]
+# The fact is laid out by the month and year of the file a record came from.
+FACT_LAYOUT = ["file_month", "file_year"]
 STAR_TABLES = ["visa", "immigration_arrdate", "country", "immigration_fact"]
 
 
@@ -95,8 +99,34 @@ def read_fact(spark: SparkSession, warehouse_uri: str) -> DataFrame | None:
     return None if fact is None else fact.drop(*FACT_LAYOUT)
 
 
+def clean_records(spark: SparkSession, warehouse_uri: str) -> DataFrame:
+    """The cleaned arrival records as the star holds them, under their source names.
+
+    Analyses that take cleaned arrivals (``plans.analysis``) give the same rows from these as
+    from the raw table.  Arrival dates are day counts again; columns dropped as sparse are NULL.
+    """
+    names = {new: old for old, new in FACT_RENAMES.items()}
+    fact = read_fact(spark, warehouse_uri)
+    visa = bounded_broadcast(spark.read.parquet(f"{warehouse_uri}/visa"))
+    records = fact.join(visa, "visa_type_key", "left").drop("visa_type_key").withColumnsRenamed(names)
+    if "arrdate" in records.columns:
+        records = records.withColumn("arrdate", F.datediff("arrdate", F.lit(EPOCH).cast("date")).cast("double"))
+    dropped = [f for f in ARRIVALS if f.name not in records.columns]
+    return records.withColumns({f.name: F.lit(None).cast(f.dataType) for f in dropped})
+
+
+def staged_clean(spark: SparkSession, clean: DataFrame, warehouse_uri: str) -> DataFrame:
+    """Store the cleaned records of one load on shared storage and read them back."""
+    uri = f"{warehouse_uri}/staged_arrivals"
+    write_table(clean, uri)
+    return spark.read.parquet(uri)
+
+
 def _written_rows(spark: SparkSession, uri: str, name: str) -> DataFrame:
-    return spark.read.parquet(uri).agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
+    table = read_table_or_none(spark, uri)
+    if table is None:  # a table laid out in partitions has no files when it has no rows
+        return spark.createDataFrame([(name, 0)], "table_name string, row_count bigint")
+    return table.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
         F.lit(name).alias("table_name"), "row_count"
     )
 
@@ -113,27 +143,24 @@ def load_arrivals_star(
     Returns ``(table_name, row_count)`` of the tables as written, and the
     number of cleaned arrival rows.
     """
-    clean = clean_arrivals_df(arrivals).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        clean_rows = clean.count()  # materialises the cleaned rows once for every table
-        write_load_columns(spark, warehouse_uri, clean.columns)
-        # The three dimensions are independent: write them as concurrent jobs.
-        run_concurrently(
-            lambda: write_table(build_dim_visa(clean), f"{warehouse_uri}/visa"),
-            lambda: write_table(
-                build_dim_arrival_date(clean), f"{warehouse_uri}/immigration_arrdate", partition_by=DATE_LAYOUT
-            ),
-            lambda: write_table(
-                build_dim_country(clean, clean_temperatures_df(temperatures), country_codes),
-                f"{warehouse_uri}/country",
-            ),
-        )
-        # The fact comes last, keyed from the visa table as written.
-        visa_written = spark.read.parquet(f"{warehouse_uri}/visa")
-        fact = with_file_layout(build_fact_arrivals(clean, visa_written))
-        write_table(fact, f"{warehouse_uri}/immigration_fact", partition_by=FACT_LAYOUT)
-    finally:
-        clean.unpersist()
+    clean = staged_clean(spark, clean_arrivals_df(arrivals), warehouse_uri)
+    clean_rows = clean.count()
+    write_load_columns(spark, warehouse_uri, clean.columns)
+    # The three dimensions are independent: write them as concurrent jobs.
+    run_concurrently(
+        lambda: write_table(build_dim_visa(clean), f"{warehouse_uri}/visa"),
+        lambda: write_table(
+            build_dim_arrival_date(clean), f"{warehouse_uri}/immigration_arrdate", partition_by=DATE_LAYOUT
+        ),
+        lambda: write_table(
+            build_dim_country(clean, clean_temperatures_df(temperatures), country_codes),
+            f"{warehouse_uri}/country",
+        ),
+    )
+    # The fact comes last, keyed from the visa table as written.
+    visa_written = spark.read.parquet(f"{warehouse_uri}/visa")
+    fact = with_file_layout(build_fact_arrivals(clean, visa_written))
+    write_table(fact, f"{warehouse_uri}/immigration_fact", partition_by=FACT_LAYOUT)
     report = union_all(_written_rows(spark, f"{warehouse_uri}/{t}", t) for t in STAR_TABLES)
     return report, clean_rows
 
@@ -145,12 +172,9 @@ def load_demographics_dimension(
 
     Returns the table as read back and the number of cleaned rows.
     """
-    clean = clean_demographics_df(demographics).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_table(build_dim_demographics(clean), f"{warehouse_uri}/demographics")
-        clean_rows = clean.count()
-    finally:
-        clean.unpersist()
+    clean = clean_demographics_df(demographics)
+    write_table(build_dim_demographics(clean), f"{warehouse_uri}/demographics")
+    clean_rows = clean.count()
     return spark.read.parquet(f"{warehouse_uri}/demographics"), clean_rows
 
 

@@ -5,18 +5,13 @@
   partitions present in the written data.  Partitioned writes ask adaptive
   execution to rebalance rows by the partition columns first, so a hot
   partition is split across tasks instead of landing in one file.
-* SAS datasets, read on the executors: each file's bytes arrive as one row of
-  the ``binaryFile`` source and a pandas reader turns them into Arrow batches.
 """
 
 from __future__ import annotations
 
-import io
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
@@ -56,12 +51,11 @@ def write_table(
     """Write ``df`` as Parquet at ``uri``.
 
     ``mode='overwrite'`` replaces the table, or with ``dynamic=True`` only the
-    partitions present in ``df``; ``mode='append'`` adds files.
+    partitions present in ``df``; ``mode='append'`` adds files.  Neither depends
+    on the session's own overwrite setting.
     """
     writer_df = df.hint("rebalance", *partition_by) if partition_by else df
-    writer = writer_df.write.mode(mode)
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer = writer_df.write.mode(mode).option("partitionOverwriteMode", "dynamic" if dynamic else "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(uri)
@@ -73,59 +67,3 @@ def read_table_or_none(spark: SparkSession, uri: str) -> DataFrame | None:
         return spark.read.parquet(uri)
     except AnalysisException:
         return None
-
-
-# File extensions of the two SAS dataset formats pandas reads.
-SAS_FORMATS = {".sas7bdat": "sas7bdat", ".xpt": "xport", ".xport": "xport"}
-
-
-def _sas_format(path: str, fmt: str | None) -> str:
-    if fmt is not None:
-        return fmt
-    for ext, name in SAS_FORMATS.items():
-        if path.lower().endswith(ext):
-            return name
-    raise ValueError(f"cannot tell the SAS format of {path}; pass fmt")
-
-
-def _sas_frames(schema: T.StructType, fmt: str | None, encoding: str, chunk_rows: int):
-    names = [f.name for f in schema.fields]
-
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                reader = pd.read_sas(
-                    io.BytesIO(content), format=_sas_format(path, fmt), encoding=encoding, chunksize=chunk_rows
-                )
-                with reader:
-                    for chunk in reader:
-                        chunk.columns = [c.lower() for c in chunk.columns]
-                        out = pd.DataFrame({n: chunk[n] if n in chunk else None for n in names})
-                        yield out
-
-    return read
-
-
-def read_sas(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType,
-    fmt: str | None = None,
-    encoding: str = "latin-1",
-    chunk_rows: int = 100_000,
-) -> DataFrame:
-    """Read SAS datasets (``sas7bdat`` or XPORT) under ``schema``.
-
-    The format comes from ``fmt``, or else from each file's extension.
-
-    Files are spread over tasks (one file per row of the ``binaryFile``
-    source) and decoded in chunks into Arrow batches; NaN numeric cells, which
-    is how SAS stores missing numbers, become NULL.  Column names are matched
-    case-insensitively; schema columns absent from a file are NULL.
-    """
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    decoded = files.mapInPandas(_sas_frames(schema, fmt, encoding, chunk_rows), schema)
-    numeric = {f.name for f in schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))}
-    return decoded.select(
-        *[F.nanvl(F.col(c), F.lit(None).cast("double")).alias(c) if c in numeric else F.col(c) for c in decoded.columns]
-    )

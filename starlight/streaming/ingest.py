@@ -7,10 +7,10 @@ and writes the remaining rows to the staged table.
 
 Exactly-once without unbounded state
 ------------------------------------
-Exact repeats agree on every column, so they share the file year and month.
-The staged table is laid out by those two and by batch id, so a batch checks
-only the months it touches, in earlier batches (partition pruning), and writes
-only its own ``batch=<id>`` partitions with dynamic overwrite.  A batch replayed
+Exact repeats agree on every column, so they share the file month and a 128-bit
+hash of the row, which is staged with it.  The staged table is laid out by file
+year, month and batch id, so a batch reads only the two hash columns of the months
+between its first and last (partition pruning), in earlier batches, and writes only its own ``batch=<id>`` partitions with dynamic overwrite.  A batch replayed
 after a restart (the stream's checkpoint records which files each batch
 owns) replaces exactly what it wrote before: no row is lost or written twice.
 
@@ -31,8 +31,8 @@ from starlight.sources import schemas
 from starlight.sources.files import read_table_or_none, write_table
 
 LAYOUT = ["file_year", "file_month", "batch"]
-# A batch touching more file months than this is checked against all earlier batches.
-MONTH_SCOPE_LIMIT = 1_000
+ROW_HASH = ["row_hash_a", "row_hash_b"]
+BATCH_BYTES = 64 * 1024**3
 ROLLUP_KEY = ["port", "arrdate"]
 
 
@@ -49,18 +49,16 @@ def _layout(df: DataFrame, batch_id: int) -> DataFrame:
 def new_rows(spark: SparkSession, batch: DataFrame, staged_uri: str, batch_id: int) -> DataFrame:
     """Rows of ``batch`` that are non-empty, distinct and not staged by an earlier batch."""
     rows = _layout(dedup_rows(drop_empty_rows(batch)), batch_id)
+    # Hashes skip NULLs, so where those stand is hashed too.
+    values = [F.col(c) for c in batch.columns] + [F.isnull(c) for c in batch.columns]
+    rows = rows.withColumns({name: F.xxhash64(F.lit(k), *values) for k, name in enumerate(ROW_HASH)})
     staged = read_table_or_none(spark, staged_uri)
     if staged is None:
         return rows
-    months = rows.select("file_year", "file_month").distinct().limit(MONTH_SCOPE_LIMIT + 1).collect()
-    earlier = staged.where(F.col("batch") < F.lit(batch_id))
-    if len(months) <= MONTH_SCOPE_LIMIT:
-        scope = F.lit(False)
-        for y, m in months:
-            scope = scope | (F.col("file_year").eqNullSafe(F.lit(y)) & F.col("file_month").eqNullSafe(F.lit(m)))
-        earlier = earlier.where(scope)
-    cond = [rows[c].eqNullSafe(earlier[c]) for c in batch.columns]
-    return rows.join(earlier, cond, "left_anti")
+    month = F.col("file_year").cast("bigint") * 12 + F.col("file_month")
+    first, last = rows.agg(F.min(month), F.max(month)).first()
+    earlier = staged.where((F.col("batch") < F.lit(batch_id)) & (month.isNull() | month.between(first, last)))
+    return rows.join(earlier.select(*ROW_HASH), ROW_HASH, "left_anti")
 
 
 def write_batch(
@@ -94,16 +92,19 @@ def ingest_arrivals_stream(
     staged_uri: str,
     checkpoint_uri: str,
     rollup_uri: str | None = None,
-    files_per_batch: int = 4,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int = BATCH_BYTES,
 ) -> None:
     """Process every file now in ``landing_uri`` and stop (``availableNow``).
 
     Run it again, with the same ``checkpoint_uri``, whenever files land; a run
-    that stopped part-way resumes from its checkpoint.
+    that stopped part-way resumes from its checkpoint.  A batch takes files of about
+    ``bytes_per_batch``, or ``files_per_batch`` files if that is given.
     """
+    by_files = files_per_batch is not None
     stream = (
         spark.readStream.schema(schemas.ARRIVALS)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFilesPerTrigger" if by_files else "maxBytesPerTrigger", files_per_batch if by_files else bytes_per_batch)
         .parquet(landing_uri)
     )
     query = (

@@ -31,7 +31,6 @@ def scale_settings(
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(scan_split_bytes),
-        "spark.sql.sources.partitionOverwriteMode": "dynamic",
     }
 
 

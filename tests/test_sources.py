@@ -1,39 +1,13 @@
-"""Sources: SAS datasets and delimited text under declared schemas."""
+"""Sources: delimited text under declared schemas."""
 
 from __future__ import annotations
 
 import codecs
 import os
 
-from pyspark.sql import types as T
-
 from starlight.session import fresh_folder
 from starlight.sources import schemas
-from starlight.sources.files import read_delimited, read_sas
-from tests.sas_xport import write_xport
-
-NAN = float("nan")
-
-
-def test_read_sas_xport_files(spark):
-    folder = fresh_folder(spark, "test-sas").removeprefix("file:")
-    os.makedirs(folder)
-    # Made-up records in two SAS transport files.
-    cols = [("CICID", "num", 8), ("I94PORT", "char", 3), ("ARRDATE", "num", 8), ("GENDER", "char", 1)]
-    write_xport(f"{folder}/apr.xpt", "APR", cols, [(1.0, "NYC", 20545.0, "F"), (2.0, "LOS", None, None)])
-    write_xport(f"{folder}/may.xpt", "MAY", cols, [(3.0, "SEA", 20575.5, "M")])
-    schema = T.StructType(
-        [T.StructField(c, schemas.ARRIVALS[c].dataType) for c in ("cicid", "i94port", "arrdate", "gender", "visatype")]
-    )
-    df = read_sas(spark, folder, schema, fmt="xport")
-    assert df.columns == ["cicid", "i94port", "arrdate", "gender", "visatype"]
-    got = sorted(tuple(r) for r in df.collect())
-    assert got[0][:3] == (1.0, "NYC", 20545.0) and got[0][3] == "F"
-    assert got[1][0] == 2.0 and got[1][2] is None  # a missing SAS number becomes NULL
-    assert got[2][:3] == (3.0, "SEA", 20575.5)
-    assert all(r[4] is None for r in got)  # absent from the files
-    # Without a format, each file's extension tells it.
-    assert read_sas(spark, folder, schema).count() == 3
+from starlight.sources.files import read_delimited
 
 
 def test_country_list_with_mark_crlf_and_quotes(spark):
