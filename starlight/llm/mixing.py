@@ -10,9 +10,12 @@ Only sums for each combination are raked, and they stay distributed.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starlight.llm import buffers
 from starlight.operators.lookups import bounded_broadcast
 from starlight.session import read_table, work_root
 
@@ -22,14 +25,38 @@ CLOSE = 0.001  # the largest deviation of a share from its target at which rakin
 SWEEPS = 50
 
 
-def text_topic(text: Column) -> Column:
-    """What kind of text it is, for corpora that do not name topics: by its notices, marks and capitals."""
+#: What is counted in each text, apart from its words.
+CHARACTERS = {"bars": b"|", "marks": b"#$%&*<>{}=", "capitals": bytes(range(65, 91))}
+
+
+def text_counts(text: Column) -> Column:
+    """A struct of the ``words`` between white space and the ``CHARACTERS`` of each text; NULL has none."""
+
+    def count(texts: pa.Array) -> pa.Array:
+        data, offsets = buffers.text_bytes(texts)
+        counts = [np.diff(buffers.blank_words(data, offsets).first)]
+        for characters in CHARACTERS.values():
+            places = np.flatnonzero(np.isin(data, np.frombuffer(characters, np.uint8)))
+            counts.append(np.diff(np.searchsorted(places, offsets)))
+        return pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in counts], ["words", *CHARACTERS])
+
+    fields = ", ".join(f"{name}: bigint" for name in ["words", *CHARACTERS])
+    return F.arrow_udf(count, f"struct<{fields}>")(text)
+
+
+def text_topic(text: Column, counts: Column) -> Column:
+    """What kind of text it is, for corpora that do not name topics: by its notices, marks and capitals.
+
+    ``counts`` are the text's :func:`text_counts`.
+    """
     letters = F.greatest(F.length(text), F.lit(1))
+    lowered = F.lower(text)
     return (
-        F.when(F.lower(text).rlike(r"licensed? under|\blicense\b"), "notice")
-        .when(F.regexp_count(text, F.lit(r"[|]")) * 40 > letters, "table")
-        .when(F.regexp_count(text, F.lit("[#$%&*<>{}=]")) * 40 > letters, "markup")
-        .when(F.regexp_count(text, F.lit("[A-Z]")) * 3 > letters, "headline")
+        # The plain search spares most texts the pattern.
+        F.when(lowered.contains("license") & lowered.rlike(r"licensed? under|\blicense\b"), "notice")
+        .when(counts["bars"] * 40 > letters, "table")
+        .when(counts["marks"] * 40 > letters, "markup")
+        .when(counts["capitals"] * 3 > letters, "headline")
         .otherwise("prose")
     )
 
@@ -78,19 +105,21 @@ def mixed_sample(docs: DataFrame, flatten: dict[str, float] | None = None, seed:
     flatten = flatten or FLATTEN
     # Own names, so that columns of the input never clash.
     names = {d: f"_mix_{d}" for d in flatten}
-    topic = F.col("topic") if "topic" in docs.columns else text_topic(F.col("text"))
-    marked = docs.withColumn("_mix_tokens", F.regexp_count("text", F.lit(r"\S+")).cast("bigint"))
+    marked = docs.withColumn("_mix_counts", text_counts(F.col("text")))
+    topic = F.col("topic") if "topic" in docs.columns else text_topic(F.col("text"), F.col("_mix_counts"))
+    marked = marked.withColumn("_mix_tokens", F.col("_mix_counts.words"))
     for d, name in names.items():
         value = topic if d == "topic" else F.col(d)
         marked = marked.withColumn(name, F.coalesce(value.cast("string"), F.lit("\0")))
-    marked = marked.where("_mix_tokens > 0")
-    cells = marked.groupBy(*names.values()).agg(F.sum("_mix_tokens").alias("tokens")).checkpoint()
+    cells = marked.groupBy(*names.values()).agg(F.sum("_mix_tokens").alias("tokens")).where("tokens > 0").checkpoint()
     targets = {name: flattened(cells, name, flatten[d]).checkpoint() for d, name in names.items()}
     weights = rake(cells, targets).drop("tokens").withColumnRenamed("weight", "_mix_weight")
     top = weights.agg(F.max("_mix_weight")).first()[0] or 1.0
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / F.lit(float(1 << 53))
     probability = F.col("_mix_weight") / F.lit(top)
-    sampled = marked.join(bounded_broadcast(weights), list(names.values())).where(draw < probability)
+    # One condition over both sides: a filter on the words alone would count them a second time.
+    chosen = draw < F.when(F.col("_mix_tokens") > 0, probability).otherwise(0.0)
+    sampled = marked.join(bounded_broadcast(weights), list(names.values())).where(chosen)
     return sampled.select(
         *[F.col(c) for c in docs.columns if c not in ("topic", "tokens", "weight", "probability")],
         F.nullif(F.col(names["topic"]), F.lit("\0")).alias("topic"),
