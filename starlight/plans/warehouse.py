@@ -263,6 +263,19 @@ def quality_report(spark: SparkSession, warehouse_uri: str, clean_arrival_rows:
     return union_all(checks)
 
 
+# The fact is counted by its keys first, so the dimensions meet one row for each pair of keys.
+COUNTRY_CLASS_QUERY = """
+SELECT f.country_code, c.country_name, v.visatype, f.records
+FROM (
+    SELECT try_cast(country_residence_code AS INT) AS country_code, visa_type_key, count(*) AS records
+    FROM immigration_fact
+    GROUP BY ALL
+) f
+LEFT JOIN country c ON f.country_code = c.country_code
+LEFT JOIN visa v ON f.visa_type_key = v.visa_type_key
+"""
+
+
 # -- jobs ----------------------------------------------------------------------------
 
 def arrivals_star_load(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -296,3 +309,12 @@ def warehouse_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     uri = fresh_folder(spark, "warehouse")
     _, arrival_rows, demo_rows = build_warehouse(spark, source_dir, uri)
     return quality_report(spark, uri, arrival_rows, demo_rows)
+
+
+def star_records_by_country_class(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the warehouse, then count records by residence country and class of admission in SQL
+    over its tables."""
+    uri = fresh_folder(spark, "warehouse")
+    build_warehouse(spark, source_dir, uri)
+    register_views(spark, uri)
+    return spark.sql(COUNTRY_CLASS_QUERY)
