@@ -1,6 +1,7 @@
 """Command line for scheduled runs (``python -m starlight.cli`` locally; on a
 cluster ``spark-submit`` this file with the package shipped via ``--py-files``).
 
+    spark-submit --py-files starlight.zip starlight/cli.py stage demographics --files s3a://in/cities.csv --sep ";" --source s3a://raw
     spark-submit --py-files starlight.zip starlight/cli.py build   --source s3a://raw --warehouse s3a://dw
     spark-submit --py-files starlight.zip starlight/cli.py refresh --source s3a://raw --warehouse s3a://dw --month 4
     spark-submit --py-files starlight.zip starlight/cli.py ingest  --landing s3a://land --staged s3a://stage --checkpoint s3a://ckpt
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from starlight.plans import analysis, checks, cleaning, exploration, lookups, refresh, staging, star, warehouse
 from starlight.plans.cleaning import clean_temperatures_df
 from starlight.session import read_table
+from starlight.sources import schemas
 from starlight.streaming.ingest import ingest_arrivals_stream
 from starlight.tuning import apply_settings, scale_settings
 
@@ -41,6 +43,13 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--input-bytes", type=int, default=None)
     sub = parser.add_subparsers(dest="command", required=True)
 
+    s = sub.add_parser("stage", help="turn delimited text files into a source table")
+    s.add_argument("name", choices=sorted(schemas.DELIMITED))
+    s.add_argument("--files", required=True)
+    s.add_argument("--source", required=True)
+    s.add_argument("--sep", default=",")
+    s.add_argument("--line-breaks", action="store_true", help="quoted fields may hold line breaks")
+
     b = sub.add_parser("build", help="build the star schema and check the loads")
     b.add_argument("--source", required=True)
     b.add_argument("--warehouse", required=True)
@@ -67,7 +76,11 @@ def main(argv: list[str] | None = None) -> int:
     if args.input_bytes:
         apply_settings(spark, scale_settings(args.input_bytes))
 
-    if args.command == "build":
+    if args.command == "stage":
+        table = f"{args.source.rstrip('/')}/{args.name}.parquet"
+        staging.stage_delimited(spark, args.files, schemas.DELIMITED[args.name], table, args.sep, args.line_breaks)
+        print(f"{spark.read.parquet(table + '_malformed').count()} malformed rows in {table}_malformed")
+    elif args.command == "build":
         report, _, _ = warehouse.build_warehouse(spark, args.source, args.warehouse)
         report.show(truncate=False)
     elif args.command == "refresh":

@@ -3,8 +3,8 @@
 * Raw arrival files: read under the declared schema, bad rows (file year or
   month missing, not whole, or month outside 1-12) to a quarantine table of the
   load, the rest staged by integer year and month; reruns replace both.
-* Delimited text (temperatures, demographics, the country list): read under a
-  declared schema and staged unchanged.
+* Delimited text (temperatures, demographics, the country list): read by its
+  header under a declared schema and staged unchanged, malformed rows apart.
 * The code-label catalog: parsed into ``(format_name, code, label)`` and staged.
 * Re-sent records: upserted by record id into a staged table that keeps each
   record's latest filed version.
@@ -79,16 +79,26 @@ def union_counts(staged: DataFrame, quarantine: DataFrame) -> DataFrame:
 
 
 def stage_delimited(
-    spark: SparkSession, path: str, schema: T.StructType, staged_uri: str, sep: str = ","
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    staged_uri: str,
+    sep: str = ",",
+    line_breaks: bool = False,
 ) -> DataFrame:
-    """Read delimited text under ``schema``, stage it as Parquet, return it read back."""
-    write_table(read_delimited(spark, path, schema, sep=sep), staged_uri)
+    """Read delimited text under ``schema``, stage it as Parquet, return it read back.
+
+    Malformed rows go to ``<staged_uri>_malformed`` instead, with their text in column ``malformed``.
+    """
+    rows = read_delimited(spark, path, schema, sep=sep, line_breaks=line_breaks, malformed="malformed")
+    write_table(rows.where("malformed IS NULL").drop("malformed"), staged_uri)
+    write_table(rows.where("malformed IS NOT NULL"), f"{staged_uri.rstrip('/')}_malformed")
     return spark.read.parquet(staged_uri)
 
 
 def load_country_codes(spark: SparkSession, path: str, staged_uri: str) -> DataFrame:
-    """Stage the country list (UTF-8 with byte-order mark, CRLF, quoted commas)."""
-    return stage_delimited(spark, path, schemas.COUNTRY_CODES, staged_uri)
+    """Stage the country list (UTF-8 with byte-order mark, CRLF, quoted commas and line breaks)."""
+    return stage_delimited(spark, path, schemas.COUNTRY_CODES, staged_uri, line_breaks=True)
 
 
 def stage_label_catalog(spark: SparkSession, lines: DataFrame, staged_uri: str) -> DataFrame:

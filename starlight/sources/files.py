@@ -9,36 +9,59 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 
+def _plain(name: str) -> str:
+    """A header name without case, spaces and marks: ``Foreign-born`` and ``foreign_born`` are one."""
+    return re.sub(r"[\W_]+", "", name).lower()
+
+
 def read_delimited(
     spark: SparkSession,
     path: str | Sequence[str],
     schema: T.StructType,
     sep: str = ",",
-    header: bool = True,
     encoding: str = "UTF-8",
+    line_breaks: bool = False,
+    malformed: str | None = None,
 ) -> DataFrame:
-    """Read comma- or otherwise-delimited text with a header under ``schema``.
+    """Read comma- or otherwise-delimited text with a header as the columns of ``schema``.
+
+    Columns are found by their header, in any order and whatever its case, spaces and marks; others
+    are left out, and a missing one is an error.  All files of ``path`` must have the same header.
+    Fields keep their spaces; empty fields become NULL; quoted fields may hold the separator and,
+    with ``line_breaks``, line breaks (each file is then read by one task).
 
-    Fields keep their spaces; empty fields become NULL; quoted fields may hold
-    the separator.  A UTF-8 byte-order mark before the header is dropped.
+    A row with an unreadable value or the wrong number of fields fails the read, unless
+    ``malformed`` names a column to append: it holds the text of such rows and is NULL for others.
     """
-    return (
-        spark.read.schema(schema)
-        .option("header", header)
-        .option("sep", sep)
-        .option("encoding", encoding)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .csv(path)
+    reader = spark.read.options(
+        header=True, sep=sep, encoding=encoding, quote='"', escape='"', multiLine=line_breaks, enforceSchema=False
     )
+    header = reader.csv(path).columns
+    wanted = {_plain(f.name): f for f in schema}
+    places = {_plain(name): i for i, name in enumerate(header)}
+    absent = [f.name for key, f in wanted.items() if key not in places]
+    if absent:
+        raise ValueError(f"no column {', '.join(absent)} in the header {header}")
+    types = [wanted[_plain(name)].dataType if _plain(name) in wanted else T.StringType() for name in header]
+    fields = [T.StructField(name, kind) for name, kind in zip(header, types)]
+    if malformed:
+        fields.append(T.StructField(malformed, T.StringType()))
+        reader = reader.options(mode="PERMISSIVE", columnNameOfCorruptRecord=malformed)
+    else:
+        reader = reader.options(mode="FAILFAST")
+    rows = reader.schema(T.StructType(fields)).csv(path)
+    by_place = rows.toDF(*[f"_{i}" for i in range(len(fields))])
+    columns = [F.col(f"_{places[key]}").alias(f.name) for key, f in wanted.items()]
+    return by_place.select(*columns, *([F.col(f"_{len(header)}").alias(malformed)] if malformed else []))
 
 
 def write_table(

@@ -93,3 +93,12 @@ AIRPORTS = T.StructType(
         T.StructField("coordinates", _S),
     ]
 )
+
+#: Tables that can be staged from delimited text.
+DELIMITED = {
+    "arrivals": ARRIVALS,
+    "temperatures": TEMPERATURES,
+    "demographics": DEMOGRAPHICS,
+    "country_codes": COUNTRY_CODES,
+    "airports": AIRPORTS,
+}
