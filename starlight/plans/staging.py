@@ -6,8 +6,8 @@
 * Delimited text (temperatures, demographics, the country list): read by its
   header under a declared schema and staged unchanged, malformed rows apart.
 * The code-label catalog: parsed into ``(format_name, code, label)`` and staged.
-* Re-sent records: upserted by record id into a staged table that keeps each
-  record's latest filed version.
+* Re-sent records: appended to a table that is read as each record's latest
+  filed version.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from starlight.operators.cleaning import latest_per_key
 from starlight.operators.lookups import bounded_broadcast
-from starlight.session import fresh_folder, read_table, work_root
+from starlight.session import fresh_folder, read_table
 from starlight.sources import schemas
 from starlight.sources.files import read_delimited, read_table_or_none, write_table
 from starlight.sources.label_catalog import parse_label_lines
@@ -124,7 +124,10 @@ def arrivals_raw_stage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- latest version of re-sent records -----------------------------------------------
 
-RECORD_BUCKETS = 64
+def latest_records(spark: SparkSession, table_uri: str, key: str = "cicid", newest: str = "dtadfile") -> DataFrame:
+    """Per ``key`` the row of a record table with the greatest ``newest`` (NULL lowest), ties to the
+    smallest row."""
+    return latest_per_key(spark.read.parquet(table_uri), [key], newest)
 
 
 def upsert_latest_records(
@@ -133,31 +136,23 @@ def upsert_latest_records(
     table_uri: str,
     key: str = "cicid",
     newest: str = "dtadfile",
-    buckets: int = RECORD_BUCKETS,
 ) -> DataFrame:
-    """Merge ``batch`` into the staged record table, keeping per ``key`` the row
-    with the greatest ``newest`` (NULL lowest), ties to the smallest row.
+    """Add ``batch`` to a record table and return its :func:`latest_records`.
 
-    The table is laid out in hash buckets of ``key``; only buckets the batch
-    touches are read, merged and replaced.  When the table already exists the
-    merged rows are checkpointed before the write, so the write never reads
-    the files it replaces.
+    A batch is only appended, so its cost does not grow with the table, and adding it again changes
+    nothing.  Older versions are left out on reading; :func:`compact_records` drops them for good.
+    Rows without a ``key`` are not stored.
     """
-    rows = batch.where(F.col(key).isNotNull()).withColumn(
-        "bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-    )
-    existing = read_table_or_none(spark, table_uri)
-    if existing is not None:
-        touched = rows.select("bucket").distinct()
-        rows = rows.unionByName(existing.join(F.broadcast(touched), "bucket", "left_semi"))
-    order = [c for c in batch.columns if c not in (key, newest)]
-    merged = latest_per_key(rows, [key], newest, order)
-    if existing is not None:
-        # The merge reads buckets it is about to replace: pin it first.
-        work_root(spark)
-        merged = merged.checkpoint(eager=True)
-    write_table(merged, table_uri, partition_by=["bucket"], dynamic=True)
-    return spark.read.parquet(table_uri).select(*batch.columns)
+    write_table(batch.where(F.col(key).isNotNull()), table_uri, mode="append")
+    return latest_records(spark, table_uri, key, newest)
+
+
+def compact_records(
+    spark: SparkSession, table_uri: str, compacted_uri: str, key: str = "cicid", newest: str = "dtadfile"
+) -> DataFrame:
+    """Write the latest versions alone to ``compacted_uri``, to which later batches then go."""
+    write_table(latest_records(spark, table_uri, key, newest), compacted_uri)
+    return spark.read.parquet(compacted_uri)
 
 
 def record_latest_version(spark: SparkSession, source_dir: str) -> DataFrame:

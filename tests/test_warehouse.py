@@ -12,7 +12,7 @@ from starlight.plans import analysis
 from starlight.plans.analysis import climate_correlation, distinct_admissions, state_demographics
 from starlight.plans.cleaning import clean_arrivals_df
 from starlight.plans.refresh import refresh_by_month
-from starlight.plans.staging import stage_raw_arrivals, upsert_latest_records
+from starlight.plans.staging import compact_records, stage_raw_arrivals, upsert_latest_records
 from starlight.plans.star import build_dim_country, build_dim_visa, build_fact_arrivals
 from starlight.session import fresh_folder, read_table
 from starlight.sources import schemas
@@ -122,6 +122,22 @@ def test_upsert_in_batches_equals_one_load(spark):
     assert twice.select("cicid").distinct().count() == twice.count()
 
 
+def test_small_batch_leaves_the_record_table_and_compaction_drops_old_versions(spark):
+    # Arrival records made up for the test: 1 is re-sent, 2 is re-sent with an older date.
+    first = [{"cicid": 1.0, "dtadfile": "20160401"}, {"cicid": 2.0, "dtadfile": "20160405"}, {"dtadfile": "20160409"}]
+    later = [{"cicid": 1.0, "dtadfile": "20160501", "depdate": 7.0}, {"cicid": 2.0, "dtadfile": "20160301"}]
+    uri = fresh_folder(spark, "test-upsert")
+    upsert_latest_records(spark, arrivals(spark, first), uri)
+    before = set(spark.read.parquet(uri).inputFiles())
+    upsert_latest_records(spark, arrivals(spark, later), uri)
+    again = upsert_latest_records(spark, arrivals(spark, later), uri)
+    expected = [(1.0, "20160501", 7.0), (2.0, "20160405", None)]
+    assert sorted(tuple(r) for r in again.select("cicid", "dtadfile", "depdate").collect()) == expected
+    assert before < set(spark.read.parquet(uri).inputFiles())
+    compacted = compact_records(spark, uri, fresh_folder(spark, "test-upsert"))
+    assert sorted(tuple(r) for r in compacted.select("cicid", "dtadfile", "depdate").collect()) == expected
+
+
 def test_raw_stage_rerun_replaces_partitions(spark):
     root = fresh_folder(spark, "test-stage")
     path = os.path.join(data_dir("sf0.001"), "arrivals.parquet")
