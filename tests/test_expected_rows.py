@@ -6,6 +6,7 @@ from datetime import date
 
 import pytest
 
+from starlight.operators.quality import absent_codes, absent_keys
 from starlight.plans import analysis
 
 FIELDS = "i94port string, i94mode double, i94res double, arrdate double, gender string, i94bir double, i94addr string, i94visa double, count double"
@@ -80,3 +81,24 @@ def test_age_bands_begin_at_full_tens(clean):
     assert rows(analysis.by_gender_age(clean.where("count > 0"))) == sorted([
         ("F", 30, 3), ("M", 40, 3), (None, None, 1), ("M", 0, 5)
     ], key=str)
+
+
+def test_absent_codes_count_rows_and_values_without_nulls(clean, labels):
+    states = labels.where("format_name = 'i94addrl'")
+    # tx, ZZ and 99 are not listed; the missing state is no absent code.
+    assert rows(absent_codes(clean, "i94addr", states, "code")) == [(3, 3)]
+    modes = labels.where("format_name = 'i94model'")
+    assert rows(absent_codes(clean, "i94mode", modes, "code", as_number=True)) == [(1, 1)]
+
+
+def test_absent_keys_count_fact_rows(spark, clean):
+    dimension = spark.createDataFrame([("AAA",), ("CCC",), (None,)], "port string")
+    assert rows(absent_keys(clean, "i94port", dimension, "port")) == [(3,)]
+
+
+def test_carriers_share_the_air_arrivals_of_their_port(spark):
+    flights = [("AAA", 1.0, "XX", 3.0), ("AAA", 1.0, None, 1.0), ("AAA", 2.0, "XX", 9.0), ("BBB", 1.0, "YY", 2.0)]
+    clean = spark.createDataFrame(flights, "i94port string, i94mode double, airline string, count double")
+    assert rows(analysis.airline_shares(clean)) == [
+        ("AAA", "XX", 3, 0.75), ("AAA", None, 1, 0.25), ("BBB", "YY", 2, 1.0)
+    ]
