@@ -29,7 +29,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A sample with flatter shares of sources, languages and topics."""
-    return mixing.mixed_sample(docs).select(*docs.columns)
+    return mixing.repeated(mixing.mixed_sample(docs)).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

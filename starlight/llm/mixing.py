@@ -2,8 +2,9 @@
 
 Iterative proportional fitting rakes one weight for each combination of source, language and
 topic: in turn, the weights of every source (language, topic) are scaled to its target share,
-until all three fit.  Then every document is kept with a probability in proportion to its
-weight, so the sample has the target shares and loses no more documents than it must.
+until all three fit.  Then every document is drawn as many times as its weight says, on average:
+one of weight 0.3 in three of ten cases, one of weight 2.3 two or three times.  So the sample has
+the target shares and about as many tokens as the corpus, however small its rarest group is.
 
 Only sums for each combination are raked, and they stay distributed.
 """
@@ -23,7 +24,7 @@ from starlight.session import read_table, work_root
 FLATTEN = {"source": 0.7, "lang": 0.7, "topic": 0.9}
 CLOSE = 0.001  # the largest deviation of a share from its target at which raking ends
 SWEEPS = 50
-
+ADDED = ("topic", "tokens", "weight", "probability", "copies")  # columns of a sample
 
 #: What is counted in each text, apart from its words.
 CHARACTERS = {"bars": b"|", "marks": b"#$%&*<>{}=", "capitals": bytes(range(65, 91))}
@@ -94,8 +95,14 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
     return cells
 
 
-def mixed_sample(docs: DataFrame, flatten: dict[str, float] | None = None, seed: int = 0) -> DataFrame:
-    """The sampled rows of ``docs`` with ``topic, tokens, weight`` and ``probability``.
+def mixed_sample(
+    docs: DataFrame, flatten: dict[str, float] | None = None, seed: int = 0, rate: float = 1.0
+) -> DataFrame:
+    """The sampled rows of ``docs`` with ``topic, tokens, weight, probability`` and ``copies``.
+
+    The sample has about ``rate`` times the tokens of ``docs``.  Each row comes once; ``copies`` says
+    how many times it is in the sample (see :func:`repeated`): ``weight`` times ``rate``, rounded up
+    or down at random.  ``probability`` is the chance that the row is in the sample at all.
 
     Tokens are counted as words between white space.  NULL is a source, language or topic of its
     own.  Without a column ``topic`` it is :func:`text_topic`.  Texts without words are not sampled.
@@ -114,22 +121,29 @@ def mixed_sample(docs: DataFrame, flatten: dict[str, float] | None = None, seed:
     cells = marked.groupBy(*names.values()).agg(F.sum("_mix_tokens").alias("tokens")).where("tokens > 0").checkpoint()
     targets = {name: flattened(cells, name, flatten[d]).checkpoint() for d, name in names.items()}
     weights = rake(cells, targets).drop("tokens").withColumnRenamed("weight", "_mix_weight")
-    top = weights.agg(F.max("_mix_weight")).first()[0] or 1.0
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / F.lit(float(1 << 53))
-    probability = F.col("_mix_weight") / F.lit(top)
+    expected = F.col("_mix_weight") * F.lit(rate)
+    whole = F.floor(expected)
+    copies = whole + (draw < expected - whole).cast("bigint")
     # One condition over both sides: a filter on the words alone would count them a second time.
-    chosen = draw < F.when(F.col("_mix_tokens") > 0, probability).otherwise(0.0)
+    chosen = F.when(F.col("_mix_tokens") > 0, copies).otherwise(0) > 0
     sampled = marked.join(bounded_broadcast(weights), list(names.values())).where(chosen)
     return sampled.select(
-        *[F.col(c) for c in docs.columns if c not in ("topic", "tokens", "weight", "probability")],
+        *[F.col(c) for c in docs.columns if c not in ADDED],
         F.nullif(F.col(names["topic"]), F.lit("\0")).alias("topic"),
         F.col("_mix_tokens").alias("tokens"),
         F.col("_mix_weight").alias("weight"),
-        probability.alias("probability"),
+        F.least(expected, F.lit(1.0)).alias("probability"),
+        copies.alias("copies"),
     )
 
 
+def repeated(sample: DataFrame) -> DataFrame:
+    """Every row of a :func:`mixed_sample` as many times as its ``copies`` say."""
+    return sample.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).drop("_copy")
+
+
 def document_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """:func:`mixed_sample` of the ``documents`` table, without the texts."""
     sample = mixed_sample(read_table(spark, source_dir, "documents"))
-    return sample.select("doc_id", "source", "lang", "topic", "tokens", "weight", "probability")
+    return sample.select("doc_id", "source", "lang", *ADDED)

@@ -126,6 +126,21 @@ def test_mixing_keeps_columns(spark, made_up):
     assert mixing.mixed_sample(docs.limit(0)).count() == 0
 
 
+def test_a_rare_source_does_not_thin_the_rest(spark):
+    rows = [(i, "some plain words " * 30, "en" if i % 3 else "de", f"s{i % 2}") for i in range(2000)]
+    rare = (9999, "some plain words", "en", "rare")
+    docs = spark.createDataFrame([*rows, rare], "doc_id bigint, text string, lang string, source string")
+    sample = mixing.mixed_sample(docs)
+    got = {r["doc_id"]: r for r in sample.collect()}
+    assert len(got) > 1600
+    assert got[9999]["copies"] in (int(got[9999]["weight"]), int(got[9999]["weight"]) + 1) and got[9999]["copies"] > 5
+    tokens = sum(r["copies"] * r["tokens"] for r in got.values())
+    assert tokens == pytest.approx(2000 * 90, rel=0.05)
+    assert mixing.repeated(sample).count() == sum(r["copies"] for r in got.values())
+    half = mixing.mixed_sample(docs, rate=0.5).agg(F.sum(F.col("copies") * F.col("tokens"))).first()[0]
+    assert half == pytest.approx(1000 * 90, rel=0.1)
+
+
 def test_best_fit_takes_the_tightest_bin():
     rng = np.random.default_rng(0)
     for capacity in (1, 5, 16, 100):
