@@ -26,6 +26,7 @@ from starlight.session import read_table
 SAMPLE_TEXTS = 60  # labelled texts that are learned from for each language
 SAMPLE_CHARS = 500  # of each of them
 PIECE = 256  # bytes parsed as one row; longer texts are several
+FOREIGN = 1.5  # times the usual count is what texts of other languages need at least
 UNKNOWN = "und"
 
 
@@ -71,13 +72,46 @@ def suffix_automaton(text: bytes) -> list[dict[int, int]]:
 
 
 def build(samples: dict[str, list[str]]) -> Automata:
-    """Automata from texts of each language; every fourth text only measures the usual count."""
-    languages = sorted(samples)
-    learned, tests = {}, {}
-    for name in languages:
-        data = [buffers.lower_ascii(np.frombuffer(t.encode(), np.uint8)).tobytes() for t in samples[name] if t]
-        tests[name] = data[3::4] or data
-        learned[name] = b"\n".join(x for i, x in enumerate(data) if i % 4 != 3)
+    """Automata from texts of each language; every fourth text only measures the usual count.
+
+    Of fewer than four texts all are learned, and each is measured by an automaton of the others; of
+    a single text, each half by one of the other half.  An automaton of a few words needs nearly as
+    many phrases for its own language as for others, so there the usual count also stays below what
+    those need by ``FOREIGN``; otherwise it would win their texts.  Equal texts count once, so that
+    no text is measured by its own copy.
+    """
+    texts = {
+        name: [buffers.lower_ascii(np.frombuffer(t.encode(), np.uint8)).tobytes() for t in dict.fromkeys(found) if t]
+        for name, found in sorted(samples.items())
+    }
+    automata = joined({name: [t for i, t in enumerate(data) if i % 4 != 3] for name, data in texts.items()})
+    held = [b"".join(data[3::4]) for data in texts.values()]
+    needed = rates(automata, held)
+    usual = needed.diagonal().copy()
+    known = np.array([len(t) > 0 for t in held])
+    for k, data in enumerate(texts.values()):
+        if known[k]:
+            continue
+        half = len(data[0]) // 2 if len(data) == 1 else 0
+        parts = [data[0][:half], data[0][half:]] if half else data
+        apart = [rates(joined({"": parts[:i] + parts[i + 1 :]}), [part])[0, 0] for i, part in enumerate(parts)]
+        usual[k] = np.average(apart, weights=[len(part) for part in parts]) if parts else 0.0
+        if known.any():
+            usual[k] = min(usual[k], needed[k, known].min() / FOREIGN)
+    return automata._replace(usual=np.maximum(usual, 1e-6))
+
+
+def rates(automata: Automata, texts: list[bytes]) -> np.ndarray:
+    """Phrases a byte that each text (columns) needs in each language (rows)."""
+    size = np.array([len(t) for t in texts])
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    return phrases(automata, data, np.concatenate([[0], np.cumsum(size)])) / np.maximum(size, 1)
+
+
+def joined(texts: dict[str, list[bytes]]) -> Automata:
+    """An automaton of the texts of each language, with a usual count of 1."""
+    languages = list(texts)
+    learned = {name: b"\n".join(data) for name, data in texts.items()}
     used = sorted(set(b"".join(learned.values())))
     letter = np.zeros(256, np.int64)  # 0 stands for bytes that no language has
     letter[used] = np.arange(1, len(used) + 1)
@@ -93,12 +127,7 @@ def build(samples: dict[str, list[str]]) -> Automata:
         roots.append(total)
         total += len(moves)
     tables.append(np.full(width, -1, np.int32))  # the state between two phrases
-    automata = Automata(languages, letter, width, np.concatenate(tables), np.array(roots), np.ones(len(languages)))
-    usual = []
-    for k, name in enumerate(languages):
-        data = np.frombuffer(b"".join(tests[name]), np.uint8)
-        usual.append(max(phrases(automata, data, np.array([0, len(data)]))[k, 0] / max(len(data), 1), 1e-6))
-    return automata._replace(usual=np.array(usual))
+    return Automata(languages, letter, width, np.concatenate(tables), np.array(roots), np.ones(len(languages)))
 
 
 def phrases(automata: Automata, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -198,6 +198,22 @@ def test_phrases_are_longest_matches():
     assert language_id.phrases(model, data, np.array([0, len(data)]))[0, 0] == count
 
 
+@pytest.mark.parametrize("known", [1, 2, 3, 4])
+def test_a_language_with_few_texts_is_found(known):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    texts: dict[str, dict[str, None]] = {}
+    for r in pq.read_table(os.path.join(data_dir("sf0.01"), "documents.parquet")).sort_by("doc_id").to_pylist():
+        if r["lang"] and r["text"]:
+            texts.setdefault(r["lang"], {})[r["text"][:500]] = None
+    model = language_id.build({k: list(v)[: known if k == "es" else 50] for k, v in texts.items()})
+    for k, name in enumerate(model.languages):
+        data, offsets = buffers.text_bytes(pa.array(list(texts[name])[50:]))
+        needed = language_id.phrases(model, buffers.lower_ascii(data), offsets) / model.usual[:, None]
+        assert (needed.argmin(0) == k).mean() > 0.9
+
+
 def test_languages_on_held_out_texts(spark, odd, empty):
     folder = data_dir("sf0.01")
     rows = language_id.document_languages(spark, folder).where("held_out")
