@@ -24,7 +24,8 @@ from starlight.operators.lookups import bounded_broadcast
 from starlight.session import read_table
 
 SAMPLE_TEXTS = 60  # labelled texts that are learned from for each language
-SAMPLE_CHARS = 500  # of each of them
+SAMPLE_CHARS = 500  # of each of them, in
+SAMPLE_PIECES = 5  # pieces from all over the text
 PIECE = 256  # bytes parsed as one row; longer texts are several
 FOREIGN = 1.5  # times the usual count is what texts of other languages need at least
 UNKNOWN = "und"
@@ -159,14 +160,26 @@ def phrases(automata: Automata, data: np.ndarray, offsets: np.ndarray) -> np.nda
     return np.array([np.bincount(text, row, len(size)) for row in count])
 
 
+def excerpt(text: Column, seed: Column) -> Column:
+    """``SAMPLE_CHARS`` of a text: a piece from a random place of each fifth; shorter texts are whole."""
+    size, part = SAMPLE_CHARS // SAMPLE_PIECES, F.floor(F.length(text) / SAMPLE_PIECES)
+
+    def piece(i: Column) -> Column:
+        at = i * part + F.pmod(F.xxhash64(seed, i), part - size + 1)
+        return F.substring(text, (at + 1).cast("int"), F.lit(size))
+
+    pieces = F.transform(F.sequence(F.lit(0), F.lit(SAMPLE_PIECES - 1)), piece)
+    return F.when(F.length(text) <= SAMPLE_CHARS, text).otherwise(F.array_join(pieces, "\n"))
+
+
 def learn(docs: DataFrame, usable: Column) -> Automata | None:
-    """Automata from the beginnings of ``SAMPLE_TEXTS`` texts for each ``lang``; None without any."""
+    """Automata from excerpts of ``SAMPLE_TEXTS`` texts for each ``lang``; None without any."""
     known = docs.where("lang is not null and text is not null and doc_id is not null").where(usable)
     nth = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
     some = known.select("doc_id", "lang").withColumn("_n", nth).where(F.col("_n") <= SAMPLE_TEXTS).select("doc_id")
     chosen = known.join(bounded_broadcast(some.distinct()), "doc_id", "left_semi")
     samples: dict[str, list[str]] = {}
-    for r in chosen.select("doc_id", "lang", F.substring("text", 1, SAMPLE_CHARS).alias("text")).orderBy("doc_id").collect():
+    for r in chosen.select("doc_id", "lang", excerpt(F.col("text"), F.col("doc_id")).alias("text")).orderBy("doc_id").collect():
         samples.setdefault(r["lang"], []).append(r["text"])
     return build(samples) if samples else None
 

@@ -214,6 +214,21 @@ def test_a_language_with_few_texts_is_found(known):
         assert (needed.argmin(0) == k).mean() > 0.9
 
 
+def test_a_foreign_opening_does_not_hide_the_rest(spark):
+    # Made up: every text opens with the same long English notice.
+    notice = "all rights reserved by the owner of this page and its parts " * 10
+    words = {"x": ["zug", "wald", "berg", "fluss"], "y": ["mela", "pane", "luna", "sole"]}
+    rng = np.random.default_rng(4)
+    rows = [(i, notice + " ".join(rng.choice(words["xy"[i % 2]], 500)), "xy"[i % 2]) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    rest = spark.createDataFrame([(0, "wald berg zug fluss"), (1, "luna pane sole mela")], "doc_id bigint, text string")
+    found = language_id.identify(rest, language_id.learn(docs, F.lit(True))).collect()
+    assert {r["doc_id"]: r["lang_pred"] for r in found} == {0: "x", 1: "y"}
+    assert all(r["score"] > 0.6 for r in found)
+    pieces = docs.select(language_id.excerpt(F.col("text"), F.col("doc_id")).alias("e"), "text").collect()
+    assert all(len(r["e"]) == 504 and all(p in r["text"] for p in r["e"].split("\n")) for r in pieces)
+
+
 def test_languages_on_held_out_texts(spark, odd, empty):
     folder = data_dir("sf0.01")
     rows = language_id.document_languages(spark, folder).where("held_out")
