@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 import numpy as np
@@ -190,8 +192,10 @@ def learn_terms(docs: DataFrame, labels: DataFrame, usable: Column, rows: int =
     About ``rows`` of the rows of ``labels`` (``doc_id, toxic``) that are ``usable`` are learned from.
     A term needs so many toxic texts that chance alone would hardly bring it there, and at most
     one other text for twenty of them.  A stem is a term if it has clearly more toxic texts than
-    any word that begins with it, and then stands for those words.
+    any word that begins with it, and then stands for those words.  They are terms beside it, with
+    its weight, so that their misspellings are found too.
     """
+    work_root(docs.sparkSession)  # the checkpoint goes to the shared folder
     marked = labels.where("toxic is not null and doc_id is not null").where(usable).select("doc_id", "toxic")
     share = rows / max(marked.count(), 1)
     some = marked.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * share))
@@ -219,6 +223,7 @@ def learn_terms(docs: DataFrame, labels: DataFrame, usable: Column, rows: int =
         .agg(F.max("toxic").alias("toxic"))
         .groupBy("text", "stem")
         .agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
+        .checkpoint()
     )
     # Of 150 words a text, those in so many toxic texts and no others by chance are about one.
     need = math.ceil(math.log(150 * (bad + good)) / math.log((bad + good) / bad))
@@ -236,6 +241,13 @@ def learn_terms(docs: DataFrame, labels: DataFrame, usable: Column, rows: int =
         if (r["text"] in stems_ or not r["stem"])
         and not any(r["text"][:n] in stems_ for n in range(STEM[0], len(r["text"]) + (not r["stem"])))
     ][:LEXICON]
+    weights = {t.text: t.weight for t in terms_ if t.stem}
+    if weights:
+        starts = [F.substring("text", 1, n).isin([t for t in weights if len(t) == n]) for n in {*map(len, weights)}]
+        forms = counts.where("not stem and 20 * good <= bad").where(reduce(or_, starts)).select("text").collect()
+        for text in sorted(r["text"] for r in forms):
+            found_stems = [weights.get(text[:n], 0.0) for n in range(STEM[0], STEM[1] + 1)]
+            terms_.append(Term(text, False, max(found_stems)))
     # Words one edit from a term that other texts have are words of their own.  There are at most
     # as many as there are ways to change a letter of the terms.
     near = counts.where("not stem and good > bad").select("text").mapInArrow(_near_terms(terms_), "text string")

@@ -158,6 +158,27 @@ def test_quotation_counts_less(spark):
     assert score[0] > score[2] > 0.5 > score[1] > score[3] == score[4] == score[5]
 
 
+@pytest.fixture(scope="module")
+def insults(spark):
+    """Made-up texts: a fifth of them insult with one of many forms of an invented word."""
+    rng = np.random.default_rng(8)
+    endings = ["", "s", "ish", "ing", "ed", "er", "ly", "ers", "ness", "y"]
+    rows = []
+    for i in range(300):
+        text = " ".join(f"w{n}" for n in rng.integers(0, 900, 30))
+        rows.append((i, text + (f" grumblewort{endings[i // 5 % 10]}" if i % 5 == 0 else ""), int(i % 5 == 0)))
+    return spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+
+
+def test_misspelled_forms_of_a_stem_are_found(spark, insults):
+    terms, prior = toxicity.learn_terms(insults.drop("toxic"), insults.drop("text"), F.lit(True))
+    assert any(t.stem for t in terms)
+    texts = ["you grumblewort", "you grumblewortling", "you grmblewort", "you gurmbleworts", "you grublewortish", "a calm day"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    scores = {r["doc_id"]: r["score"] for r in toxicity.toxicity(df, terms, prior).collect()}
+    assert [scores[i] >= 0.5 for i in range(6)] == [True, True, True, False, True, False]
+
+
 def test_toxicity_on_held_out_labels(spark):
     folder = data_dir("sf0.1")
     rows = toxicity.document_toxicity(spark, folder).where("held_out")
