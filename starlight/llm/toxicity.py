@@ -31,7 +31,6 @@ from starlight.session import read_table, work_root
 LABELLED_ROWS = 20_000  # about as many labelled rows are learned from
 LEXICON = 2_000  # the most frequent terms are kept
 STEM = (4, 7)  # letters of the stems that are tried
-IDS_LIMIT = 4_000_000  # ids of toxic texts that may be sent to every task
 FUZZY = 5  # shorter terms are only matched exactly
 MISSPELLED = 0.6  # of a term's weight, for a word one edit away
 QUOTED = 0.25  # of a match's weight, within quotation marks
@@ -139,7 +138,9 @@ def is_quoted(before: str, after: str) -> bool:
     return paired or (before.count(_EITHER) % 2 == 1 and _EITHER in after)
 
 
-def _scores(terms: list[Term], prior: float):
+def _scores(terms: list[Term], prior: float, below: float | None = None):
+    """A function from batches to ``doc_id, score``, or to their own rows that score less than ``below``."""
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = FuzzyTrie([t for t in terms if t.weight > 0])
         innocent = {t.text for t in terms if t.weight <= 0}
@@ -171,7 +172,10 @@ def _scores(terms: list[Term], prior: float):
             for (t, _), w in best.items():
                 evidence[t] += w
             scores = 1 / (1 + np.exp(-np.clip(evidence, -30, 30)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
+            if below is None:
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
+            else:
+                yield batch.filter(pa.array(scores < below))
 
     return score
 
@@ -262,11 +266,8 @@ def toxicity(docs: DataFrame, terms: list[Term], prior: float) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` but those whose texts score 0.5 or more; rows without an id stay."""
-    work_root(docs.sparkSession)  # the checkpoint goes to the shared folder
-    scores = toxicity(docs, *learn_terms(docs, labels, F.lit(True)))
-    toxic = scores.where("score >= 0.5 and doc_id is not null").select("doc_id").distinct().checkpoint()
-    return docs.join(bounded_broadcast(toxic, IDS_LIMIT), "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs`` but those whose own text scores 0.5 or more, whatever their ids."""
+    return docs.mapInArrow(_scores(*learn_terms(docs, labels, F.lit(True)), below=0.5), docs.schema)
 
 
 def held_out(parts: int, part: int) -> Column:

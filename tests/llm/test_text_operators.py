@@ -179,6 +179,16 @@ def test_misspelled_forms_of_a_stem_are_found(spark, insults):
     assert [scores[i] >= 0.5 for i in range(6)] == [True, True, True, False, True, False]
 
 
+def test_toxic_rows_go_by_their_own_text(spark, insults):
+    # Made up: a toxic text without an id, and a toxic and a clean one that share theirs.
+    odd = [(None, "you grumblewort"), (None, "a calm day"), (9000, "you grumblewort"), (9000, "a calm day"), (9001, None)]
+    docs = insults.drop("toxic").unionByName(spark.createDataFrame(odd, "doc_id bigint, text string"))
+    kept = toxicity.drop_toxic(docs, insults.drop("text"))
+    assert kept.columns == docs.columns and kept.count() == 240 + 3
+    rest = {tuple(r) for r in kept.where("doc_id is null or doc_id >= 9000").collect()}
+    assert rest == {(None, "a calm day"), (9000, "a calm day"), (9001, None)}
+
+
 def test_toxicity_on_held_out_labels(spark):
     folder = data_dir("sf0.1")
     rows = toxicity.document_toxicity(spark, folder).where("held_out")
