@@ -61,15 +61,18 @@ def check_count_parity(
     )
 
 
-def key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def key_violations(df: DataFrame, keys: Sequence[str], null_is_key: bool = False) -> DataFrame:
     """One row: ``null_keys`` (rows with any key column NULL) and
     ``repeated_rows`` (non-NULL-key rows beyond the first of their key).
 
+    With ``null_is_key`` NULL is a key like any other: one row may have it, and
+    further ones are repeated rows.
+
     Keys are grouped first (partial aggregation), so a hot key costs one row
     per map task, never a whole group in one task.
     """
     any_null = F.lit(False)
-    for k in keys:
+    for k in [] if null_is_key else keys:
         any_null = any_null | F.col(k).isNull()
     per_key = (
         df.select(*keys, any_null.alias("_null"))

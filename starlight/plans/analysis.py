@@ -8,11 +8,13 @@ raw records.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starlight.functions.dates import calendar_parts, sas_date, text_date
-from starlight.operators.cleaning import dedup_rows, drop_empty_rows
+from starlight.operators.cleaning import dedup_rows, drop_empty_rows, latest_per_key
 from starlight.operators.lookups import attach, bounded_broadcast, numeric_code
 from starlight.plans.cleaning import (
     clean_arrivals_df,
@@ -20,6 +22,7 @@ from starlight.plans.cleaning import (
     clean_temperatures_df,
 )
 from starlight.operators.sequence import running_sum
+from starlight.plans.staging import file_months
 from starlight.plans.star import name_and_climate
 from starlight.session import read_table
 from starlight.sources.label_catalog import labels_for, load_labels
@@ -30,7 +33,8 @@ QUARTILE_ACCURACY = 10_000  # rank error at most 1/10000 of the group
 
 
 def arrivals_sum(weight: str = "count") -> Column:
-    return F.sum(weight).cast("bigint").alias("arrivals")
+    """The sum of ``weight`` as a whole number; NULL adds nothing, so a group of only NULLs has 0."""
+    return F.coalesce(F.sum(weight), F.lit(0)).cast("bigint").alias("arrivals")
 
 
 def _clean(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -251,9 +255,7 @@ def bucket_unknown(df: DataFrame, column: str, valid: DataFrame, out: str, other
 def by_port_state(clean: DataFrame, labels: DataFrame) -> DataFrame:
     per_addr = clean.groupBy("i94port", "i94addr").agg(F.sum("count").alias("_a"))
     b = bucket_unknown(per_addr, "i94addr", labels_for(labels, "i94addrl"), "state_code")
-    return b.groupBy(F.col("i94port").alias("port"), "state_code").agg(
-        F.sum("_a").cast("bigint").alias("arrivals")
-    )
+    return b.groupBy(F.col("i94port").alias("port"), "state_code").agg(arrivals_sum("_a"))
 
 
 def arrivals_by_port_state(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -613,3 +615,119 @@ def seasonal_means(clean_temps: DataFrame) -> DataFrame:
 def temperature_country_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean land temperature per country and calendar month."""
     return seasonal_means(clean_temperatures_df(read_table(spark, source_dir, "temperatures")))
+
+
+# -- seasons, warming and visitors present -------------------------------------------
+
+def season_correlation(clean: DataFrame, clean_temps: DataFrame, country_codes: DataFrame) -> DataFrame:
+    """``country_code, country_name, months, arrivals, peak_month, correlation`` per residence country.
+
+    Arrivals of each calendar month, 0 without any, beside the country's mean temperature in it;
+    months without a temperature are left out, and so are countries without any.  ``peak_month`` has
+    the most arrivals, the earliest of equals.  ``correlation`` is NULL when either side is constant.
+    """
+    monthly = clean.groupBy("i94res", F.month(sas_date("arrdate")).alias("_m")).agg(arrivals_sum())
+    in_month = F.when(F.col("_m").isNotNull(), F.struct("_m", "arrivals"))
+    codes = monthly.groupBy("i94res").agg(F.map_from_entries(F.collect_list(in_month)).alias("_by_month"))
+    names = country_codes.select("Code", F.rtrim("Name").alias("Name"))
+    codes = attach(codes, names, F.col("i94res"), "Code", "Name", "country_name")
+    temps = seasonal_means(clean_temps)
+    grid = codes.join(temps, F.upper(F.trim("country_name")) == temps["country"]).select(
+        "i94res", "country_name", "month", F.col("mean_temperature").alias("t"),
+        F.coalesce(F.col("_by_month")[F.col("month")], F.lit(0)).alias("a"),
+    )
+    peak = F.max_by("month", F.struct("a", -F.col("month")))
+    spread = F.stddev_samp("t") * F.stddev_samp("a")
+    return grid.groupBy(F.col("i94res").cast("int").alias("country_code"), "country_name").agg(
+        F.count("*").cast("int").alias("months"),
+        F.sum("a").alias("arrivals"),
+        F.when(F.sum("a") > 0, peak).alias("peak_month"),
+        F.try_divide(F.covar_samp("t", "a"), spread).alias("correlation"),
+    )
+
+
+def origin_season_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether the travellers of each residence country arrive in its warm or its cold months."""
+    return season_correlation(
+        _clean(spark, source_dir),
+        clean_temperatures_df(read_table(spark, source_dir, "temperatures")),
+        read_table(spark, source_dir, "country_codes"),
+    )
+
+
+MIDDLE_YEAR = 1990  # years are counted from here, which keeps their squares small
+
+
+def warming_trend(clean: DataFrame, clean_temps: DataFrame, country_codes: DataFrame) -> DataFrame:
+    """``country_code, country_name, readings, arrivals, warming_per_decade`` per residence country.
+
+    The slope of temperature over the years is taken within each place and calendar month, so
+    neither seasons nor places that begin or end reporting look like warming.
+    """
+    day = F.to_date("dt")
+    readings = clean_temps.select(
+        F.upper(F.trim("Country")).alias("_country"), "City", "Latitude", "Longitude", F.month(day).alias("_month"),
+        (F.year(day) - MIDDLE_YEAR).cast("double").alias("y"), F.col("AverageTemperature").alias("t"),
+    )
+    series = readings.groupBy("_country", "City", "Latitude", "Longitude", "_month").agg(
+        F.count("*").alias("n"), F.covar_pop("y", "t").alias("yt"), F.var_pop("y").alias("yy")
+    )
+    slopes = series.groupBy("_country").agg(
+        F.sum("n").alias("readings"),
+        F.try_divide(F.sum(F.col("n") * F.col("yt")) * 10, F.sum(F.col("n") * F.col("yy"))).alias("warming_per_decade"),
+    )
+    codes = clean.groupBy("i94res").agg(arrivals_sum())
+    names = country_codes.select("Code", F.rtrim("Name").alias("Name"))
+    codes = attach(codes, names, F.col("i94res"), "Code", "Name", "country_name")
+    return codes.join(slopes, F.upper(F.trim("country_name")) == F.col("_country")).select(
+        F.col("i94res").cast("int").alias("country_code"), "country_name", "readings", "arrivals", "warming_per_decade"
+    )
+
+
+def origin_warming_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How fast each residence country has warmed, beside its arrivals."""
+    return warming_trend(
+        _clean(spark, source_dir),
+        clean_temperatures_df(read_table(spark, source_dir, "temperatures")),
+        read_table(spark, source_dir, "country_codes"),
+    )
+
+
+def visitors_present(records: DataFrame, labels: DataFrame, first: date, last: date) -> DataFrame:
+    """``day, state_code, visitors`` for the days from ``first`` to ``last``.
+
+    A traveller is present from the arrival to the departure day, or from arrival on without one.
+    Records are reduced to the changes of each day and state before they are added up over the days,
+    so the running totals see at most one row for each.
+    """
+    stays = records.select("i94addr", sas_date("arrdate").alias("a"), sas_date("depdate").alias("d"), "count").where(
+        "a is not null and (d is null or d >= a)"
+    )
+    day = lambda d: F.greatest(d, F.lit(first))
+    came = F.struct(day(F.col("a")).alias("day"), F.lit(1).alias("sign"))
+    left = F.struct(day(F.date_add("d", 1)).alias("day"), F.lit(-1).alias("sign"))
+    moves = stays.select("i94addr", "count", F.explode(F.array_compact(F.array(came, F.when(F.col("d").isNotNull(), left)))).alias("m"))
+    moves = moves.where(F.col("m.day") <= F.lit(last)).groupBy("i94addr", "m.day").agg(
+        F.sum("m.sign").alias("people"), F.sum(F.col("m.sign") * F.col("count")).alias("weight")
+    )
+    moves = bucket_unknown(moves, "i94addr", labels_for(labels, "i94addrl"), "state_code")
+    every_day = F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("interval 1 day")))
+    grid = moves.select("state_code").distinct().select("state_code", every_day.alias("day"))
+    changes = moves.select("state_code", "day", "people", "weight").unionByName(
+        grid.select("state_code", "day", F.lit(0).alias("people"), F.lit(0.0).alias("weight"))
+    )
+    changes = changes.groupBy("state_code", "day").agg(F.sum("people").alias("people"), F.sum("weight").alias("weight"))
+    so_far = Window.partitionBy("state_code").orderBy("day")
+    return (
+        changes.withColumns({"_n": F.sum("people").over(so_far), "_w": F.sum("weight").over(so_far)})
+        .where("_n > 0")
+        .select("day", "state_code", F.coalesce("_w", F.lit(0)).cast("bigint").alias("visitors"))
+    )
+
+
+def visitors_present_by_state_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Travellers staying in the country on each day, per destination state."""
+    raw = read_table(spark, source_dir, "arrivals")
+    first, last = file_months(raw).agg(F.min("month"), F.last_day(F.max("month"))).first()
+    records = latest_per_key(raw.where("cicid is not null"), ["cicid"], "dtadfile")
+    return visitors_present(records, _labels(spark, source_dir), first, last)

@@ -1,3 +1,3 @@
 SELECT CAST(floor(i94bir / 10) * 10 AS INTEGER) AS age_band, visatype,
-       CAST(sum("count") AS BIGINT) AS arrivals
+       CAST(coalesce(sum("count"), 0) AS BIGINT) AS arrivals
 FROM {{clean_arrivals}} GROUP BY 1, 2

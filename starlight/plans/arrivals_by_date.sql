@@ -4,7 +4,7 @@ WITH d AS (
               THEN DATE '1960-01-01' + CAST(floor(arrdate) AS INTEGER) END AS arrdate, "count"
   FROM {{clean_arrivals}}
 ), g AS (
-  SELECT arrdate, CAST(sum("count") AS BIGINT) AS arrivals FROM d WHERE arrdate IS NOT NULL GROUP BY 1
+  SELECT arrdate, CAST(coalesce(sum("count"), 0) AS BIGINT) AS arrivals FROM d WHERE arrdate IS NOT NULL GROUP BY 1
 )
 SELECT arrdate, CAST(dayofweek(arrdate) + 1 AS INTEGER) AS arrival_weekday, arrivals,
        CAST(sum(arrivals) OVER (ORDER BY arrdate ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT)

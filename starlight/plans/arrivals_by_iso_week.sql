@@ -5,5 +5,5 @@ WITH d AS (
   FROM {{clean_arrivals}}
 )
 SELECT CAST(isoyear(d) AS INTEGER) AS week_year, CAST(weekofyear(d) AS INTEGER) AS week,
-       CAST(sum("count") AS BIGINT) AS arrivals
+       CAST(coalesce(sum("count"), 0) AS BIGINT) AS arrivals
 FROM d WHERE d IS NOT NULL GROUP BY 1, 2

@@ -5,7 +5,7 @@ WITH d AS (
   FROM {{clean_arrivals}}
 ), m AS (
   SELECT CAST(year(d) AS INTEGER) AS arrival_year, CAST(month(d) AS INTEGER) AS arrival_month,
-         CAST(sum("count") AS BIGINT) AS arrivals
+         CAST(coalesce(sum("count"), 0) AS BIGINT) AS arrivals
   FROM d WHERE d IS NOT NULL GROUP BY 1, 2
 )
 SELECT *, arrivals / sum(arrivals) OVER (PARTITION BY arrival_year) AS share_of_year FROM m

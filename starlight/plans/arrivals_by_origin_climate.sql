@@ -1,5 +1,5 @@
 WITH per_code AS (
-  SELECT i94res, CAST(sum("count") AS BIGINT) AS arrivals FROM {{clean_arrivals}} GROUP BY i94res
+  SELECT i94res, CAST(coalesce(sum("count"), 0) AS BIGINT) AS arrivals FROM {{clean_arrivals}} GROUP BY i94res
 ),
 means AS (
   SELECT upper(trim(Country)) AS k, avg(AverageTemperature) AS average_temperature

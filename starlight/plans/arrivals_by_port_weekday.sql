@@ -5,7 +5,7 @@ WITH d AS (
               THEN DATE '1960-01-01' + CAST(floor(arrdate) AS INTEGER) END AS d, "count"
   FROM {{clean_arrivals}}
 ), g AS (
-  SELECT i94port AS port, CAST(dayofweek(d) + 1 AS INTEGER) AS weekday, CAST(sum("count") AS BIGINT) AS arrivals
+  SELECT i94port AS port, CAST(dayofweek(d) + 1 AS INTEGER) AS weekday, CAST(coalesce(sum("count"), 0) AS BIGINT) AS arrivals
   FROM d WHERE d IS NOT NULL GROUP BY 1, 2
 )
 SELECT *, arrivals / sum(arrivals) OVER (PARTITION BY port) AS share_of_port FROM g

@@ -1,5 +1,5 @@
 WITH g AS (
-  SELECT i94res, i94mon, CAST(sum("count") AS BIGINT) AS arrivals FROM {{clean_arrivals}} GROUP BY 1, 2
+  SELECT i94res, i94mon, CAST(coalesce(sum("count"), 0) AS BIGINT) AS arrivals FROM {{clean_arrivals}} GROUP BY 1, 2
 )
 SELECT CAST(g.i94res AS INTEGER) AS country_code, CAST(g.i94mon AS INTEGER) AS month,
        rtrim(cc.Name) AS country_name, g.arrivals

@@ -1,5 +1,5 @@
 WITH per_state AS (
-  SELECT i94addr, CAST(sum("count") AS BIGINT) AS arrivals FROM {{clean_arrivals}} GROUP BY i94addr
+  SELECT i94addr, CAST(coalesce(sum("count"), 0) AS BIGINT) AS arrivals FROM {{clean_arrivals}} GROUP BY i94addr
 ), cities AS (
   SELECT state_code, arg_min(total_population, race) AS total_population,
          arg_min(foreign_born, race) AS foreign_born

@@ -5,7 +5,7 @@ WITH d AS (
               THEN DATE '1960-01-01' + CAST(floor(arrdate) AS INTEGER) END AS arrdate, "count"
   FROM {{clean_arrivals}}
 ), g AS (
-  SELECT port, arrdate, CAST(sum("count") AS BIGINT) AS arrivals FROM d WHERE arrdate IS NOT NULL GROUP BY 1, 2
+  SELECT port, arrdate, CAST(coalesce(sum("count"), 0) AS BIGINT) AS arrivals FROM d WHERE arrdate IS NOT NULL GROUP BY 1, 2
 )
 SELECT port, arrdate, arrivals,
        sum(arrivals) OVER (PARTITION BY port ORDER BY arrdate

@@ -36,6 +36,18 @@ def _whole_int(name: str) -> F.Column:
     return F.when(_whole(F.col(name)), F.col(name).cast("int"))
 
 
+def is_staged() -> F.Column:
+    """Whether an arrival record names its file's year and month."""
+    yr, mon = F.col("i94yr"), F.col("i94mon")
+    return F.coalesce(_whole(yr) & _whole(mon) & (mon >= 1) & (mon <= 12), F.lit(False))
+
+
+def file_months(raw: DataFrame) -> DataFrame:
+    """``month``: the first day of each file month of the records that are staged."""
+    first = F.make_date(F.col("i94yr").cast("int"), F.col("i94mon").cast("int"), F.lit(1))
+    return raw.where(is_staged()).select("i94yr", "i94mon").distinct().select(first.alias("month")).dropna()
+
+
 def stage_raw_arrivals(
     spark: SparkSession,
     paths: str | Sequence[str],
@@ -45,11 +57,9 @@ def stage_raw_arrivals(
 ) -> DataFrame:
     """Stage raw arrival files; return ``destination, i94yr, i94mon, rows``."""
     raw = spark.read.schema(schemas.ARRIVALS).parquet(*([paths] if isinstance(paths, str) else paths))
-    yr, mon = F.col("i94yr"), F.col("i94mon")
-    good = _whole(yr) & _whole(mon) & (mon >= 1) & (mon <= 12)
-    tagged = raw.withColumn("_good", F.coalesce(good, F.lit(False)))
+    tagged = raw.withColumn("_good", is_staged())
     staged = tagged.where("_good").drop("_good").withColumns(
-        {"i94yr": yr.cast("int"), "i94mon": mon.cast("int")}
+        {name: F.col(name).cast("int") for name in ("i94yr", "i94mon")}
     )
     write_table(staged, staging_uri, partition_by=["i94yr", "i94mon"], dynamic=True)
     # The load's own folder is replaced whole, also by a file without bad rows.

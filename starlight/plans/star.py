@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlight.functions.dates import calendar_parts, sas_date
+from starlight.operators.columns import rename_columns
 from starlight.operators.keys import dense_ids
 from starlight.operators.lookups import attach, bounded_broadcast
 from starlight.plans.cleaning import (
@@ -102,14 +103,10 @@ def build_fact_arrivals(clean: DataFrame, dim_visa: DataFrame) -> DataFrame:
     """Cleaned records with renamed keys, ``visatype`` swapped for its key
     (NULL never matches) and ``arrdate`` decoded; ``depdate`` stays a count."""
     visa = bounded_broadcast(dim_visa.select(F.col("visatype").alias("_vt"), "visa_type_key"))
-    joined = clean.join(visa, clean["visatype"] == visa["_vt"], "left")
-    cols = []
-    for c in clean.columns:
-        if c == "visatype":
-            continue
-        value = sas_date(F.col("arrdate")) if c == "arrdate" else clean[c]
-        cols.append(value.alias(FACT_RENAMES.get(c, c)))
-    return joined.select(*cols, "visa_type_key")
+    fact = clean.join(visa, clean["visatype"] == visa["_vt"], "left").drop("visatype", "_vt")
+    if "arrdate" in fact.columns:
+        fact = fact.withColumn("arrdate", sas_date("arrdate"))
+    return rename_columns(fact, {old: new for old, new in FACT_RENAMES.items() if old in fact.columns})
 
 
 def dim_visa(spark: SparkSession, source_dir: str) -> DataFrame:

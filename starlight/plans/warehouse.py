@@ -19,9 +19,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starlight.functions.dates import EPOCH
 from starlight.operators.lookups import bounded_broadcast
@@ -57,6 +59,19 @@ STAR_TABLES = ["visa", "immigration_arrdate", "country", "immigration_fact"]
 WAREHOUSE_TABLES = ["immigration_fact", "immigration_arrdate", "country", "visa", "demographics"]
 
 
+class Sources(NamedTuple):
+    """The raw tables that a warehouse is built from."""
+
+    arrivals: DataFrame
+    temperatures: DataFrame
+    demographics: DataFrame
+    country_codes: DataFrame
+
+
+def read_sources(spark: SparkSession, source_dir: str) -> Sources:
+    return Sources(*(read_table(spark, source_dir, name) for name in Sources._fields))
+
+
 def register_views(spark: SparkSession, warehouse_uri: str) -> list[str]:
     """Name the written tables as session views, so the star can be queried in
     SQL (``spark.sql("SELECT ... FROM immigration_fact JOIN visa USING ...")``).
@@ -64,8 +79,10 @@ def register_views(spark: SparkSession, warehouse_uri: str) -> list[str]:
     names = []
     for t in WAREHOUSE_TABLES:
         uri = f"{warehouse_uri}/{t}"
-        df = read_fact(spark, warehouse_uri) if t == "immigration_fact" else read_table_or_none(spark, uri)
+        df = read_table_or_none(spark, uri)
         if df is not None:
+            if t == "immigration_fact":
+                df = with_dropped_columns(df.drop(*FACT_LAYOUT))
             df.createOrReplaceTempView(t)
             names.append(t)
     return names
@@ -99,6 +116,13 @@ def read_fact(spark: SparkSession, warehouse_uri: str) -> DataFrame | None:
     return None if fact is None else fact.drop(*FACT_LAYOUT)
 
 
+def with_dropped_columns(fact: DataFrame) -> DataFrame:
+    """The fact with the columns that cleaning dropped as sparse, all NULL."""
+    types = {FACT_RENAMES.get(f.name, f.name): f.dataType for f in ARRIVALS if f.name != "visatype"}
+    types["arrdate"] = T.DateType()
+    return fact.withColumns({n: F.lit(None).cast(kind) for n, kind in types.items() if n not in fact.columns})
+
+
 def clean_records(spark: SparkSession, warehouse_uri: str) -> DataFrame:
     """The cleaned arrival records as the star holds them, under their source names.
 
@@ -180,6 +204,13 @@ def load_demographics_dimension(
 
 def build_warehouse(
     spark: SparkSession, source_dir: str, warehouse_uri: str, fail_on_error: bool = True
+) -> tuple[DataFrame, int, int]:
+    """:func:`build_tables` from the Parquet tables in ``source_dir``."""
+    return build_tables(spark, read_sources(spark, source_dir), warehouse_uri, fail_on_error)
+
+
+def build_tables(
+    spark: SparkSession, sources: Sources, warehouse_uri: str, fail_on_error: bool = True
 ) -> tuple[DataFrame, int, int]:
     """Build all five tables, check the loads, write the report, fail on a failed check.
 
@@ -190,15 +221,9 @@ def build_warehouse(
     """
     (star, clean_arrival_rows), (_, clean_demo_rows) = run_concurrently(
         lambda: load_arrivals_star(
-            spark,
-            read_table(spark, source_dir, "arrivals"),
-            read_table(spark, source_dir, "temperatures"),
-            read_table(spark, source_dir, "country_codes"),
-            warehouse_uri,
-        ),
-        lambda: load_demographics_dimension(
-            spark, read_table(spark, source_dir, "demographics"), warehouse_uri
+            spark, sources.arrivals, sources.temperatures, sources.country_codes, warehouse_uri
         ),
+        lambda: load_demographics_dimension(spark, sources.demographics, warehouse_uri),
     )
     counts = star.unionByName(_written_rows(spark, f"{warehouse_uri}/demographics", "demographics"))
     expected = F.when(F.col("table_name") == "immigration_fact", F.lit(clean_arrival_rows)).when(
@@ -250,7 +275,8 @@ def quality_report(spark: SparkSession, warehouse_uri: str, clean_arrival_rows:
         ("country", "country_code"),
         ("demographics", "id"),
     ]:
-        v = key_violations(tables[table], [key]).select(
+        # The country dimension holds one row for residence codes that are missing.
+        v = key_violations(tables[table], [key], null_is_key=table == "country").select(
             (F.col("null_keys") + F.col("repeated_rows")).alias("observed")
         )
         checks.append(row("unique_key", table, v, 0))

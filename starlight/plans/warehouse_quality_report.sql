@@ -15,7 +15,7 @@ WITH fact AS ({{fact_arrivals}}), dates AS ({{dim_arrival_date}}), country AS ({
          count(*) FILTER (WHERE visa_type_key IS NULL) + count(visa_type_key) - count(DISTINCT visa_type_key), 0 FROM visa
   UNION ALL SELECT 'unique_key', 'immigration_arrdate', count(*) FILTER (WHERE id IS NULL) + count(id) - count(DISTINCT id), 0 FROM dates
   UNION ALL SELECT 'unique_key', 'country',
-         count(*) FILTER (WHERE country_code IS NULL) + count(country_code) - count(DISTINCT country_code), 0 FROM country
+         greatest(count(*) FILTER (WHERE country_code IS NULL) - 1, 0) + count(country_code) - count(DISTINCT country_code), 0 FROM country
   UNION ALL SELECT 'unique_key', 'demographics', count(*) FILTER (WHERE id IS NULL) + count(id) - count(DISTINCT id), 0 FROM demo
   UNION ALL SELECT 'foreign_key', 'immigration_fact.visa_type_key', count(*), 0 FROM fact
          WHERE visa_type_key IS NOT NULL

@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -23,6 +23,15 @@ def _plain(name: str) -> str:
     return re.sub(r"[\W_]+", "", name).lower()
 
 
+def delimited_reader(
+    spark: SparkSession, sep: str = ",", encoding: str = "UTF-8", line_breaks: bool = False
+) -> DataFrameReader:
+    """A reader of delimited text with a header; quotes in quoted fields are doubled."""
+    return spark.read.options(
+        header=True, sep=sep, encoding=encoding, quote='"', escape='"', multiLine=line_breaks, enforceSchema=False
+    )
+
+
 def read_delimited(
     spark: SparkSession,
     path: str | Sequence[str],
@@ -42,9 +51,7 @@ def read_delimited(
     A row with an unreadable value or the wrong number of fields fails the read, unless
     ``malformed`` names a column to append: it holds the text of such rows and is NULL for others.
     """
-    reader = spark.read.options(
-        header=True, sep=sep, encoding=encoding, quote='"', escape='"', multiLine=line_breaks, enforceSchema=False
-    )
+    reader = delimited_reader(spark, sep, encoding, line_breaks)
     header = reader.csv(path).columns
     wanted = {_plain(f.name): f for f in schema}
     places = {_plain(name): i for i, name in enumerate(header)}
@@ -70,14 +77,16 @@ def write_table(
     partition_by: Sequence[str] | None = None,
     dynamic: bool = False,
     mode: str = "overwrite",
+    rebalance: bool = True,
 ) -> None:
     """Write ``df`` as Parquet at ``uri``.
 
     ``mode='overwrite'`` replaces the table, or with ``dynamic=True`` only the
     partitions present in ``df``; ``mode='append'`` adds files.  Neither depends
-    on the session's own overwrite setting.
+    on the session's own overwrite setting.  ``rebalance=False`` spares the exchange of
+    rows that already lie together by ``partition_by``.
     """
-    writer_df = df.hint("rebalance", *partition_by) if partition_by else df
+    writer_df = df.hint("rebalance", *partition_by) if partition_by and rebalance else df
     writer = writer_df.write.mode(mode).option("partitionOverwriteMode", "dynamic" if dynamic else "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -44,7 +44,7 @@ def test_ports_with_equal_arrivals_share_a_rank(clean, labels):
         ("CCC", None, 1, "Air", 1, 3),
         ("DDD", None, 1, "Air", 1, 3),
         ("DDD", None, None, None, 4, 1),
-        ("AAA", "ALPHA", 9, None, None, 1),
+        ("AAA", "ALPHA", 9, None, 0, 1),
     ], key=str)
 
 
