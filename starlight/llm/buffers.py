@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Space, tab, line feed, vertical tab, form feed and carriage return.
 BLANKS = b" \t\n\x0b\x0c\r"
@@ -28,11 +29,25 @@ class Words(NamedTuple):
     first: np.ndarray
 
 
-def small_batches(batches: Iterable[pa.RecordBatch], rows: int = 2_000) -> Iterator[pa.RecordBatch]:
-    """The batches in parts of at most ``rows`` rows, none of them empty."""
+def parts(texts: pa.Array, rows: int = 2_000, size: int = 4 << 20) -> Iterator[tuple[int, int]]:
+    """Start and length of parts of ``texts`` with at most ``rows`` rows and about ``size`` bytes.
+
+    So a task takes little more memory for long texts than for short ones; one text is never cut.
+    """
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    at = 0
+    while at < len(texts):
+        limit = (ends[at - 1] if at else 0) + size
+        to = min(at + rows, max(at + 1, int(np.searchsorted(ends, limit, "right"))))
+        yield at, to - at
+        at = to
+
+
+def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in the :func:`parts` of their column ``text``, none of them empty."""
     for batch in batches:
-        for at in range(0, batch.num_rows, rows):
-            yield batch.slice(at, rows)
+        for at, length in parts(batch.column("text")):
+            yield batch.slice(at, length)
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starlight.llm import buffers
+from starlight.llm.identity import with_own_ids
 from starlight.operators.lookups import bounded_broadcast
 from starlight.session import read_table, work_root
 
@@ -134,17 +135,18 @@ def drop_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` without the passages that documents with smaller ids have.
 
     All rows and columns are kept, and texts without a repeat stay as they are; a text that is
-    nothing but repeats becomes blank.
+    nothing but repeats becomes blank.  Different texts that share an id are documents of their own.
     """
     work_root(docs.sparkSession)  # the checkpoint goes to the shared folder
+    known = with_own_ids(docs, "_own")
     spans = (
-        repeated_passages(docs, min_words)
+        repeated_passages(known.select(F.col("_own").alias("doc_id"), "text"), min_words)
         .groupBy(F.col("doc_id").alias("_id"))
         .agg(F.sort_array(F.collect_list(F.struct("start", "length"))).alias("_spans"))
         .checkpoint()
     )
     text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col("_spans")))
-    joined = docs.join(bounded_broadcast(spans, SPANS_LIMIT), F.col("doc_id") == F.col("_id"), "left")
+    joined = known.join(bounded_broadcast(spans, SPANS_LIMIT), F.col("_own") == F.col("_id"), "left")
     return joined.select(*[text.alias("text") if c == "text" else F.col(c) for c in docs.columns])
 
 

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from starlight.llm import buffers
 from starlight.llm.components import connected_groups
+from starlight.llm.identity import with_own_ids
 from starlight.operators.lookups import bounded_broadcast
 from starlight.session import read_table, work_root
 
@@ -261,15 +262,17 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group of similar ones, that with the smallest id.
 
-    Of rows that repeat an id and have words, one stays.  Blank texts and rows without an id stay.
+    Different texts that share an id are documents of their own.  Of rows that repeat id and text,
+    one stays, unless it is blank.  Blank texts and rows without an id stay.
     """
-    groups = similar_groups(docs).checkpoint()
-    others = groups.where("component_id <> doc_id").select("doc_id").distinct().checkpoint()
-    repeated = groups.where("n_shingles > 0").groupBy("doc_id").count().where("count > 1").select("doc_id").checkpoint()
-    kept = docs.join(bounded_broadcast(others, IDS_LIMIT), "doc_id", "left_anti")
+    known = with_own_ids(docs, "_own")
+    groups = similar_groups(known.select(F.col("_own").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_own").checkpoint()
+    others = groups.where("component_id <> _own").select("_own").distinct().checkpoint()
+    repeated = groups.where("n_shingles > 0").groupBy("_own").count().where("count > 1").select("_own").checkpoint()
+    kept = known.join(bounded_broadcast(others, IDS_LIMIT), "_own", "left_anti")
     repeated = bounded_broadcast(repeated, IDS_LIMIT)
-    again = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(again).select(*docs.columns)
+    again = kept.join(repeated, "_own", "left_semi").dropDuplicates(["_own"])
+    return kept.join(repeated, "_own", "left_anti").unionByName(again).select(*docs.columns)
 
 
 def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:

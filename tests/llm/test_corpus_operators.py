@@ -6,10 +6,11 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from starlight.llm import chunk_dedup, jaccard_join, mixing, packing, sharding
+from starlight.llm import buffers, chunk_dedup, jaccard_join, mixing, packing, sharding
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, weight int, tokens int"
 
@@ -191,3 +192,21 @@ def test_pipeline_runs_through(spark):
     packed = corpus_pipeline.run(spark, folder)
     assert packed.count() > 0
     assert packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 2048").count() == 0
+
+
+def test_texts_that_share_an_id_are_documents_of_their_own(spark):
+    # Made up: id 7 has a copy of another text, a text of its own, and a row twice.
+    passage, own = " ".join(f"word{i}" for i in range(80)), " ".join(f"other{i}" for i in range(80))
+    rows = [(1, passage), (7, passage), (7, own), (7, own)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = sorted(tuple(r) for r in jaccard_join.drop_near_duplicates(docs).collect())
+    assert len(kept) == 2 and (7, own) in kept and passage in {t for _, t in kept}
+    left = chunk_dedup.drop_repeats(docs.where(f"text <> '{own}'").union(docs.where(f"text = '{own}'").limit(1)))
+    assert (7, own) in {tuple(r) for r in left.collect()}
+
+
+def test_parts_of_long_texts_are_small():
+    texts = pa.array(["x" * 5_000_000, None, "a", "b" * 4_000_000, "", "c" * 3_000_000] + ["d"] * 3_000)
+    cut = list(buffers.parts(texts))
+    # A text beyond the limit comes alone; 2,000 short ones come together.
+    assert cut == [(0, 1), (1, 4), (5, 2_000), (2_005, 1_001)]

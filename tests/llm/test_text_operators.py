@@ -189,6 +189,18 @@ def test_toxic_rows_go_by_their_own_text(spark, insults):
     assert rest == {(None, "a calm day"), (9000, "a calm day"), (9001, None)}
 
 
+def test_terms_beside_marks_and_in_capitals_are_found(spark):
+    # Made-up terms beside marks of other scripts.
+    texts = [
+        "a clean text", "you grumblewort", "grumblewort—really", "well…grumblewort", "Видно: БРЮЗГА", "“grumblewort”", "he said «grumblewort» today",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    terms = [toxicity.Term("grumblewort", False, 6.0), toxicity.Term("брюзга", False, 6.0)]
+    clean, *scores = [r["score"] for r in toxicity.toxicity(docs, terms, -3.0).orderBy("doc_id").collect()]
+    assert len({round(s, 6) for s in scores[:4]}) == 1 and scores[0] > 0.9
+    assert all(clean < s < 0.5 for s in scores[4:])
+
+
 def test_toxicity_on_held_out_labels(spark):
     folder = data_dir("sf0.1")
     rows = toxicity.document_toxicity(spark, folder).where("held_out")
