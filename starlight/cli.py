@@ -20,14 +20,34 @@ import sys
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from starlight.plans import analysis, checks, cleaning, exploration, lookups, refresh, staging, star, warehouse
+from starlight.plans import (
+    analysis,
+    audit,
+    checks,
+    cleaning,
+    dashboard,
+    delivery,
+    exploration,
+    forecast,
+    lookups,
+    refresh,
+    releases,
+    staging,
+    star,
+    versions,
+    warehouse,
+    wide_table,
+)
 from starlight.plans.cleaning import clean_temperatures_df
 from starlight.session import read_table
 from starlight.sources import schemas
 from starlight.streaming.ingest import ingest_arrivals_stream
 from starlight.tuning import apply_settings, scale_settings
 
-JOB_MODULES = (analysis, checks, cleaning, exploration, lookups, staging, star, warehouse, refresh)
+JOB_MODULES = (
+    analysis, audit, checks, cleaning, dashboard, exploration, forecast, lookups, staging, star, versions, warehouse,
+    wide_table, refresh,
+)
 
 
 def find_job(name: str):
@@ -66,6 +86,22 @@ def main(argv: list[str] | None = None) -> int:
     i.add_argument("--checkpoint", required=True)
     i.add_argument("--rollup", default=None)
 
+    d = sub.add_parser("deliver", help="build the warehouse from delivered source files")
+    for name in delivery.Delivery._fields:
+        d.add_argument(f"--{name.replace('_', '-')}", required=True)
+    d.add_argument("--staged", required=True)
+    d.add_argument("--warehouse", required=True)
+
+    p = sub.add_parser("publish", help="build a release and show it to readers if its checks pass")
+    p.add_argument("--source", required=True)
+    p.add_argument("--releases", required=True)
+    p.add_argument("--release", type=int, required=True)
+
+    a = sub.add_parser("answers", help="bring the dashboard's stored answers up to date")
+    a.add_argument("--warehouse", required=True)
+    a.add_argument("--answers", required=True)
+    a.add_argument("--month", type=int, action="append", help="a file month loaded since the last time; else all")
+
     j = sub.add_parser("job", help="run one job and write its result as Parquet")
     j.add_argument("name")
     j.add_argument("--source", required=True)
@@ -94,6 +130,15 @@ def main(argv: list[str] | None = None) -> int:
         refresh.visa_usage(spark, args.warehouse).show(truncate=False)
     elif args.command == "ingest":
         ingest_arrivals_stream(spark, args.landing, args.staged, args.checkpoint, args.rollup)
+    elif args.command == "deliver":
+        files = delivery.Delivery(*(getattr(args, name) for name in delivery.Delivery._fields))
+        delivery.build_from_files(spark, files, args.staged, args.warehouse).show(truncate=False)
+    elif args.command == "publish":
+        report = releases.publish_release(spark, warehouse.read_sources(spark, args.source), args.releases, args.release)
+        report.show(truncate=False)
+        return int(not report.where("not passed").isEmpty())
+    elif args.command == "answers":
+        dashboard.refresh_answers(spark, args.warehouse, args.answers, args.month)
     else:
         find_job(args.name)(spark, args.source).write.mode("overwrite").parquet(args.output)
     return 0

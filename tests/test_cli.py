@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from starlight import cli
+from starlight.plans import dashboard, releases
 from starlight.plans.analysis import arrivals_by_month
 from starlight.plans.warehouse import warehouse_build
 from starlight.session import fresh_folder, read_table
@@ -28,6 +29,18 @@ def test_build_then_refresh_commands(spark):
     assert spark.read.parquet(f"{wh}/immigration_fact").count() == fact_rows
 
 
+def test_publish_then_answers_commands(spark):
+    root = fresh_folder(spark, "test-cli")
+    args = ["publish", "--source", data_dir("sf0.001"), "--releases", root, "--release", "1"]
+    assert cli.main(args) == 0
+    star = releases.visible_release(spark, root).warehouse_uri
+    for more in ([], ["--month", "4"]):
+        assert cli.main(["answers", "--warehouse", star, "--answers", f"{root}/answers", *more]) == 0
+        months = dashboard.answers(spark, f"{root}/answers").where("question = 'month' and arrival_year is not null")
+        expected = arrivals_by_month(spark, data_dir("sf0.001")).drop("share_of_year")
+        assert not diff(months.select(*expected.columns).collect(), expected.collect())
+
+
 def test_text_files_to_checked_warehouse(spark):
     root = fresh_folder(spark, "test-cli")
     keep = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
