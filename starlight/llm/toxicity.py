@@ -14,6 +14,7 @@ different terms adds up as log-odds.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable, Iterator
 from functools import reduce
 from operator import or_
@@ -29,6 +30,7 @@ from starlight.operators.lookups import bounded_broadcast
 from starlight.session import read_table, work_root
 
 LABELLED_ROWS = 20_000  # about as many labelled rows are learned from
+LEXICON = 2_000  # the most frequent terms are kept
 STEM = (4, 7)  # letters of the stems that are tried
 FUZZY = 5  # shorter terms are only matched exactly
 MISSPELLED = 0.6  # of a term's weight, for a word one edit away
@@ -37,6 +39,7 @@ CONTEXT = 80  # bytes on either side that are searched for them
 
 #: Everything in ASCII that is no letter or digit separates words.
 SEPARATORS = bytes(b for b in range(128) if not chr(b).isalnum())
+LETTERS = re.compile(r"[^\W_]+")
 _OPENING, _CLOSING, _EITHER = ("“", "«", "„"), ("”", "»"), '"'
 
 
@@ -137,58 +140,50 @@ def is_quoted(before: str, after: str) -> bool:
     return paired or (before.count(_EITHER) % 2 == 1 and _EITHER in after)
 
 
-def plain(text: Column) -> Column:
-    """The text in lower case, with spaces around all marks beyond ASCII, so that only ASCII separates words."""
-    return F.regexp_replace(F.lower(text), r"([^\p{L}\p{M}\p{N}\x00-\x7F])", " $1 ")
-
-
-class Scorer:
-    """Scores :func:`plain` texts by the terms in them."""
-
-    def __init__(self, terms: list[Term], prior: float):
-        self.trie = FuzzyTrie([t for t in terms if t.weight > 0])
-        self.innocent = {t.text for t in terms if t.weight <= 0}
-        self.prior = prior
-        self.known: dict[int, float] = {}  # weights by the word's hash
-
-    def __call__(self, texts: pa.Array) -> np.ndarray:
-        data, offsets = buffers.text_bytes(texts)
-        words = buffers.blank_words(buffers.lower_ascii(data), offsets, SEPARATORS)
-        hashes, at, word = np.unique(buffers.word_hashes(words), return_index=True, return_inverse=True)
-        raw = words.data.tobytes()
-        keys = hashes.tolist()
-        if len(self.known) > 1_000_000:
-            self.known = {}
-        for h, a, b in zip(keys, words.start[at].tolist(), words.end[at].tolist()):
-            if h not in self.known:
-                spelled = raw[a:b].decode("utf-8", "replace")
-                self.known[h] = 0.0 if spelled in self.innocent else self.trie.match(spelled)
-        weight = np.array([self.known[h] for h in keys] or [0.0])
-        hits = np.flatnonzero(weight[word] > 0) if len(word) else np.zeros(0, np.int64)
-        text = np.searchsorted(words.first, hits, "right") - 1
-        best: dict[tuple[int, int], float] = {}
-        for i, t in zip(hits.tolist(), text.tolist()):
-            a, b = int(words.start[i]), int(words.end[i])
-            before = raw[max(int(offsets[t]), a - CONTEXT) : a].decode("utf-8", "ignore")
-            after = raw[b : min(int(offsets[t + 1]), b + CONTEXT)].decode("utf-8", "ignore")
-            w = float(weight[word[i]]) * (QUOTED if is_quoted(before, after) else 1.0)
-            best[t, int(word[i])] = max(best.get((t, int(word[i])), 0.0), w)
-        evidence = np.full(len(texts), self.prior)
-        for (t, _), w in best.items():
-            evidence[t] += w
-        return 1 / (1 + np.exp(-np.clip(evidence, -30, 30)))
-
-
-def text_score(text: Column, terms: list[Term], prior: float) -> Column:
-    """The score of each text, 0 to 1.  Only the texts are sent to Python."""
-
-    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        scorer = Scorer(terms, prior)
-        for texts in batches:
-            found = [scorer(texts.slice(at, length)) for at, length in buffers.parts(texts)]
-            yield pa.array(np.concatenate([np.zeros(0), *found]))
-
-    return F.arrow_udf(score, "double")(plain(text))
+def _scores(terms: list[Term], prior: float, below: float | None = None):
+    """A function from batches to ``doc_id, score``, or to their own rows that score less than ``below``."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trie = FuzzyTrie([t for t in terms if t.weight > 0])
+        innocent = {t.text for t in terms if t.weight <= 0}
+        known: dict[int, tuple[float, str, str]] = {}  # weight, and what stands around the term
+        for batch in buffers.small_batches(batches):
+            data, offsets = buffers.text_bytes(batch.column("text"))
+            lower = buffers.lower_ascii(data)
+            words = buffers.blank_words(lower, offsets, SEPARATORS)
+            hashes, at, word = np.unique(buffers.word_hashes(words), return_index=True, return_inverse=True)
+            raw = lower.tobytes()
+            keys = hashes.tolist()
+            if len(known) > 1_000_000:
+                known = {}
+            for h, a, b in zip(keys, words.start[at].tolist(), words.end[at].tolist()):
+                if h not in known:
+                    # Marks beyond ASCII, such as typographic quotes, may stand around a term.
+                    spelled = raw[a:b].decode("utf-8", "replace").lower()
+                    inside = [(m[0], spelled[: m.start()], spelled[m.end() :]) for m in LETTERS.finditer(spelled)]
+                    found = [(trie.match(w), *marks) for w, *marks in [(spelled, "", ""), *inside] if w not in innocent]
+                    known[h] = max(found, default=(0.0, "", ""))
+            weight = np.array([known[h][0] for h in keys] or [0.0])
+            hits = np.flatnonzero(weight[word] > 0) if len(word) else np.zeros(0, np.int64)
+            text = np.searchsorted(words.first, hits, "right") - 1
+            best: dict[tuple[int, int], float] = {}
+            for i, t in zip(hits.tolist(), text.tolist()):
+                a, b = int(words.start[i]), int(words.end[i])
+                before = raw[max(int(offsets[t]), a - CONTEXT) : a].decode("utf-8", "ignore")
+                after = raw[b : min(int(offsets[t + 1]), b + CONTEXT)].decode("utf-8", "ignore")
+                _, left, right = known[keys[word[i]]]
+                w = float(weight[word[i]]) * (QUOTED if is_quoted(before + left, right + after) else 1.0)
+                best[t, int(word[i])] = max(best.get((t, int(word[i])), 0.0), w)
+            evidence = np.full(batch.num_rows, prior)
+            for (t, _), w in best.items():
+                evidence[t] += w
+            scores = 1 / (1 + np.exp(-np.clip(evidence, -30, 30)))
+            if below is None:
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
+            else:
+                yield batch.filter(pa.array(scores < below))
+
+    return score
 
 
 def _near_terms(terms: list[Term]):
@@ -219,7 +214,7 @@ def learn_terms(docs: DataFrame, labels: DataFrame, usable: Column, rows: int =
     bad, good = totals[0] or 0, totals[1] - (totals[0] or 0)
     if not bad or not good:
         return [], -2.0
-    found_words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), F.lit(0))
+    found_words = F.regexp_extract_all(F.lower("text"), F.lit(r"[0-9a-z\x80-\x{10FFFF}]+"), F.lit(0))
     # Near copies of a text mostly agree in the smallest hash of their words, and count once.
     words = (
         docs.join(bounded_broadcast(some), "doc_id")
@@ -243,8 +238,7 @@ def learn_terms(docs: DataFrame, labels: DataFrame, usable: Column, rows: int =
     # Of 150 words a text, those in so many toxic texts and no others by chance are about one.
     need = math.ceil(math.log(150 * (bad + good)) / math.log((bad + good) / bad))
     rated = counts.where((F.col("bad") >= need) & (20 * F.col("good") <= F.col("bad")))
-    # The labelled texts are bounded in number, and each toxic one brings only terms that many others have.
-    found = rated.orderBy(F.desc("bad"), "text", "stem").collect()
+    found = rated.orderBy(F.desc("bad"), "text", "stem").limit(4 * LEXICON).collect()
     most: dict[str, int] = {}
     for r in found:
         if not r["stem"]:
@@ -256,7 +250,7 @@ def learn_terms(docs: DataFrame, labels: DataFrame, usable: Column, rows: int =
         for r in found
         if (r["text"] in stems_ or not r["stem"])
         and not any(r["text"][:n] in stems_ for n in range(STEM[0], len(r["text"]) + (not r["stem"])))
-    ]
+    ][:LEXICON]
     weights = {t.text: t.weight for t in terms_ if t.stem}
     if weights:
         starts = [F.substring("text", 1, n).isin([t for t in weights if len(t) == n]) for n in {*map(len, weights)}]
@@ -273,12 +267,13 @@ def learn_terms(docs: DataFrame, labels: DataFrame, usable: Column, rows: int =
 
 def toxicity(docs: DataFrame, terms: list[Term], prior: float) -> DataFrame:
     """``doc_id, score`` (0 to 1) for every text of ``docs``; NULL and empty texts have the lowest score."""
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_score(F.col("text"), terms, prior).alias("score"))
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    return texts.mapInArrow(_scores(terms, prior), "doc_id bigint, score double")
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` but those whose own text scores 0.5 or more, whatever their ids."""
-    return docs.where(text_score(F.col("text"), *learn_terms(docs, labels, F.lit(True))) < 0.5)
+    return docs.mapInArrow(_scores(*learn_terms(docs, labels, F.lit(True)), below=0.5), docs.schema)
 
 
 def held_out(parts: int, part: int) -> Column:
