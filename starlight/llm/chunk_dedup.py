@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from starlight.llm import buffers
 from starlight.llm.identity import with_own_ids
 from starlight.operators.lookups import bounded_broadcast
-from starlight.session import read_table, work_root
+from starlight.session import fresh_folder, read_table, work_root
 
 CHUNK_BITS = 2  # a chunk ends before one word of four
 MIN_WORDS = 25  # of successive repeated chunks; a repeat of over 50 words has nearly always more
@@ -85,18 +85,21 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     # Two numbers in one each: place is the first word and its start, extent the words and their length.
     schema = "digest bigint, at struct<doc_id: bigint, place: bigint, extent: bigint>"
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    chunks = texts.mapInArrow(_chunks, schema).repartition("digest")
+    chunks = texts.mapInArrow(_chunks, schema)
     shared = (
         chunks.groupBy("digest")
-        .agg(F.min("at").alias("_first"), F.max("at").alias("_last"))
-        .where("_first.doc_id < _last.doc_id")
-        .select("digest", F.col("_first.doc_id").alias("first_doc_id"))
+        .agg(F.min("at.doc_id").alias("first_doc_id"), F.max("at.doc_id").alias("_last"))
+        .where("first_doc_id < _last")
+        .drop("_last")
     )
+    # As a table of its own, it lets Spark split the join where very many documents have a chunk.
+    path = fresh_folder(docs.sparkSession, "shared_chunks")
+    shared.write.parquet(path)
+    shared = docs.sparkSession.read.parquet(path)
     low = F.lit((1 << 32) - 1)
     known = (
         chunks.join(shared.hint("merge"), "digest")
-        # coalesce keeps a NULL test from moving below the exchange, which both sides share.
-        .where("first_doc_id < coalesce(at.doc_id, first_doc_id)")
+        .where("first_doc_id < at.doc_id")
         .select("at.doc_id", "at.place", "at.extent", "first_doc_id")
         .distinct()
         .select(

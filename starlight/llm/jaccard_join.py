@@ -12,7 +12,8 @@ least 0.8.  Such sets differ in at most a ninth of their summed sizes, which the
    ordered by how many sets have them.  If at most ``d`` cells may differ, the rarest equal
    cell is among the ``d + 1`` rarest of either set, so only those are joined.  A set
    with more than ``d`` cells of its own has no partner, which ends the search for nearly all
-   sets, also those that share a common passage.  Empty and very common cells come last.
+   sets, also those that share a common passage.  Very common cells come late and empty ones
+   last, so those are hardly ever joined.
 4. Sets that meet in cells are candidates, and connected candidates form a group, which is
    compared with the whole sets.  Once a part of a group is known to be linked, comparisons
    within it are left out.  Groups with very many shingles are dealt into blocks, and every
@@ -74,17 +75,31 @@ def sketch_plan(n: int) -> list[tuple[int, int, int]]:
     return plan
 
 
-def sketch(shingles: np.ndarray, band: int, cells: int) -> np.ndarray:
+def _cell_numbers(shingles: np.ndarray, cells: int) -> np.ndarray:
+    return ((shingles >> np.uint64(32)) * np.uint64(cells)) >> np.uint64(32)
+
+
+def empty_cells(shingles: np.ndarray, cells: int) -> int:
+    """How many of the ``cells`` no shingle of a sorted set falls into."""
+    cell = _cell_numbers(shingles, cells)
+    return cells - 1 - np.count_nonzero(cell[1:] != cell[:-1])
+
+
+def sketch(shingles: np.ndarray, band: int, cells: int, spare: int) -> np.ndarray:
     """The sketch of a sorted set for a size band, as one join key for each cell.
 
-    The lowest bit of a key tells odd from even bands.
+    Empty cells are equal in very many sets.  They are the first of the ``spare`` cells to be left
+    out, so that hardly any set keeps one.  The lowest bit of a key tells odd from even bands.
     """
-    cell = ((shingles >> np.uint64(32)) * np.uint64(cells)) >> np.uint64(32)
+    cell = _cell_numbers(shingles, cells)
     starts = np.flatnonzero(np.concatenate([[True], cell[1:] != cell[:-1]]))
+    filled = cell[starts].astype(np.int64)
     sums = np.zeros(cells, np.uint64)
-    sums[cell[starts].astype(np.int64)] = np.bitwise_xor.reduceat(shingles, starts)
+    sums[filled] = np.bitwise_xor.reduceat(shingles, starts)
     place = np.arange(cells, dtype=np.uint64) + np.uint64(band << 40)
-    return buffers.mixed(sums ^ buffers.mixed(place)) & ~np.uint64(1) | np.uint64(band & 1)
+    keys = buffers.mixed(sums ^ buffers.mixed(place)) & ~np.uint64(1) | np.uint64(band & 1)
+    empty = np.sort(np.delete(keys, filled))
+    return np.concatenate([keys[filled], empty[: max(0, len(empty) - spare)]])
 
 
 def _shingles(batch: pa.RecordBatch) -> list[np.ndarray]:
@@ -103,8 +118,8 @@ def _identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets = _shingles(batch)
         spare = [[0, 0] for _ in sets]
         for own, s in zip(spare, sets):
-            for band, _, left_out in sketch_plan(len(s)):
-                own[band & 1] = left_out
+            for band, cells, left_out in sketch_plan(len(s)):
+                own[band & 1] = max(0, left_out - empty_cells(s, cells))
         ids = np.array([buffers.mixed(s).sum() + np.uint64(len(s)) for s in sets], np.uint64).view(np.int64)
         yield pa.RecordBatch.from_arrays(
             [
@@ -120,7 +135,7 @@ def _identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in buffers.small_batches(batches):
         cells = [
-            np.concatenate([np.zeros(0, np.uint64), *(sketch(s, band, n) for band, n, _ in sketch_plan(len(s)))])
+            np.concatenate([np.zeros(0, np.uint64), *(sketch(s, *plan) for plan in sketch_plan(len(s)))])
             for s in _shingles(batch)
         ]
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _lists(cells)], ["doc_id", "cells"])

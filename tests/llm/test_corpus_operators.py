@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -65,6 +66,34 @@ def test_near_copies_match_all_pairs(spark, made_up, block, monkeypatch):
     assert got == plain_groups([r for r in made_up if r[0] is not None])
 
 
+def test_similar_sets_meet_in_a_cell_though_empty_ones_are_left_out():
+    rng = np.random.default_rng(3)
+    pairs = []
+    while len(pairs) < 3000:
+        base = rng.integers(1, 1 << 63, rng.integers(4, 60), np.uint64)
+        other = np.concatenate([base[rng.random(len(base)) < 0.9], rng.integers(1, 1 << 63, rng.integers(0, 3), np.uint64)])
+        if 100 * len(np.intersect1d(base, other)) >= 80 * len(np.union1d(base, other)) and len(other) >= 4:
+            pairs.append((np.sort(base), np.sort(other)))
+
+    def cells(s):
+        """For odd and even bands the cells and how many may be left out."""
+        out = {}
+        for band, n, spare in jaccard_join.sketch_plan(len(s)):
+            keys = jaccard_join.sketch(s, band, n, spare)
+            out[band & 1] = (keys.tolist(), max(0, spare - jaccard_join.empty_cells(s, n)))
+        return out
+
+    sketches = [[cells(s) for s in pair] for pair in pairs]
+    common = Counter(k for pair in sketches for own in pair for keys, _ in own.values() for k in keys)
+
+    def chosen(own):
+        return {
+            k for keys, spare in own.values() for k in sorted(keys, key=lambda k: (common[k], k))[: len(keys) - spare]
+        }
+
+    assert all(chosen(a) & chosen(b) for a, b in sketches)
+
+
 def test_one_near_copy_stays(spark, made_up):
     docs = documents(spark, [*made_up, made_up[0]])
     kept = [r["doc_id"] for r in jaccard_join.drop_near_duplicates(docs).collect()]
