@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starlight.operators.keys import keys_after
 from starlight.plans.cleaning import (
@@ -183,14 +184,22 @@ def refresh_by_month(
     temperatures: DataFrame | None = None,
     country_codes: DataFrame | None = None,
 ) -> DataFrame:
-    """Load each listed file month of ``arrivals`` in turn; return visa usage."""
+    """Load each listed file month of ``arrivals`` in turn; return visa usage.
+
+    The months are first dealt into folders of their own, so that every load reads only its rows.
+    """
+    wanted = arrivals.where(F.col("i94mon").isin([float(m) for m in months]))
+    path = fresh_folder(spark, "months")
+    write_table(wanted.withColumn("_month", F.col("i94mon").cast("int")), path, partition_by=["_month"])
+    schema = T.StructType([*wanted.schema, T.StructField("_month", T.IntegerType())])
+    by_month = spark.read.schema(schema).parquet(path)
     clean_temps = None
     if temperatures is not None:
         # Cleaned once for the whole run; every load looks up new countries in it.
         work_root(spark)
         clean_temps = clean_temperatures_df(temperatures).select("Country", "AverageTemperature").checkpoint()
     for m in months:
-        batch = arrivals.where(F.col("i94mon") == F.lit(float(m)))
+        batch = by_month.where(F.col("_month") == m).drop("_month")
         load_month(spark, batch, warehouse_uri, m, clean_temps, country_codes)
     return visa_usage(spark, warehouse_uri)
 

@@ -13,14 +13,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starlight.operators.cleaning import latest_per_key
-from starlight.operators.lookups import bounded_broadcast
 from starlight.session import fresh_folder, read_table
 from starlight.sources import schemas
 from starlight.sources.files import read_delimited, read_table_or_none, write_table
@@ -61,14 +62,20 @@ def stage_raw_arrivals(
     staged = tagged.where("_good").drop("_good").withColumns(
         {name: F.col(name).cast("int") for name in ("i94yr", "i94mon")}
     )
-    write_table(staged, staging_uri, partition_by=["i94yr", "i94mon"], dynamic=True)
+    seen = Observation()
+    months = F.collect_set(F.struct("i94yr", "i94mon")).alias("months")
+    write_table(staged.observe(seen, months), staging_uri, partition_by=["i94yr", "i94mon"], dynamic=True)
     # The load's own folder is replaced whole, also by a file without bad rows.
     load_uri = f"{quarantine_uri}/load_id={quote(load_id, safe='')}"
     write_table(tagged.where(~F.col("_good")).drop("_good"), load_uri)
 
-    loaded = bounded_broadcast(staged.select("i94yr", "i94mon").distinct())
+    # Only the partitions just written are read back, and the raw files not again.
+    years: dict[int, list[int]] = {}
+    for year, month in seen.get["months"]:
+        years.setdefault(year, []).append(month)
+    loaded = reduce(or_, [(F.col("i94yr") == y) & F.col("i94mon").isin(m) for y, m in years.items()], F.lit(False))
     written = read_table_or_none(spark, staging_uri)
-    staged_back = (staged if written is None else written).join(loaded, ["i94yr", "i94mon"], "left_semi")
+    staged_back = (staged if written is None else written).where(loaded)
     quarantined = spark.read.parquet(load_uri)
     return union_counts(
         staged_back.groupBy("i94yr", "i94mon").count().withColumn("destination", F.lit("staged")),
