@@ -6,7 +6,8 @@ where that ends.  The fewer phrases a text needs, the more it is like that langu
 count is divided by what the language's own held-back text needs, so that the amount and variety
 of the labelled text do not matter, and the smallest wins.
 
-All texts of a batch are parsed side by side, one byte of each at a time.
+All texts of a batch are parsed side by side, one byte of each at a time.  Of each automaton only the
+moves that exist are stored, so a language takes about half a megabyte of every worker.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from starlight.llm import buffers
 from starlight.operators.lookups import bounded_broadcast
 from starlight.session import read_table
 
+LANGUAGES = 400  # those with the most labelled texts are learned, so that stray values cost nothing
 SAMPLE_TEXTS = 60  # labelled texts that are learned from for each language
 SAMPLE_CHARS = 500  # of each of them, in
 SAMPLE_PIECES = 5  # pieces from all over the text
@@ -32,12 +34,17 @@ UNKNOWN = "und"
 
 
 class Automata(NamedTuple):
-    """``moves[state * width + letter[byte]]``; each language starts at its state of ``roots``."""
+    """A state's move for a byte is at ``base[state] + letter[byte]`` of ``to``, if ``owner`` there is the state.
+
+    So the moves of different states fill each other's gaps.  Each language starts at its state of
+    ``roots``; the last state has no moves.
+    """
 
     languages: list[str]
     letter: np.ndarray
-    width: int
-    moves: np.ndarray
+    base: np.ndarray
+    owner: np.ndarray
+    to: np.ndarray
     roots: np.ndarray
     usual: np.ndarray  # phrases a byte of the language's own text
 
@@ -72,6 +79,42 @@ def suffix_automaton(text: bytes) -> list[dict[int, int]]:
     return moves
 
 
+def interleaved(moves: list[dict[int, int]], letter: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``base, owner, to`` of an automaton (see :class:`Automata`), with -1 as the owner of free places.
+
+    States with many moves are placed first, each where all of its places are free; those with one
+    move then take any place left.
+    """
+    base = np.zeros(len(moves), np.int32)
+    taken, at, before = bytearray(width), 0, 0
+    for state in sorted(range(len(moves)), key=lambda s: -len(moves[s])):
+        places = sorted(int(letter[c]) for c in moves[state])
+        if not places:
+            break
+        if len(places) != before:
+            at, before = 0, len(places)
+        first = places[0]
+        at = max(at, first)
+        while True:
+            at = taken.find(0, at)
+            if at < 0 or at - first + width > len(taken):
+                at = len(taken) if at < 0 else at
+                taken.extend(bytes(len(taken) + width))
+            if not any(taken[at - first + k] for k in places):
+                break
+            at += 1
+        base[state] = at - first
+        for k in places:
+            taken[at - first + k] = 1
+    size = int(base.max()) + width
+    owner, to = np.full(size, -1, np.int32), np.zeros(size, np.int32)
+    for state, out in enumerate(moves):
+        for c, target in out.items():
+            place = base[state] + letter[c]
+            owner[place], to[place] = state, target
+    return base, owner, to
+
+
 def build(samples: dict[str, list[str]]) -> Automata:
     """Automata from texts of each language; every fourth text only measures the usual count.
 
@@ -117,18 +160,18 @@ def joined(texts: dict[str, list[bytes]]) -> Automata:
     letter = np.zeros(256, np.int64)  # 0 stands for bytes that no language has
     letter[used] = np.arange(1, len(used) + 1)
     width = len(used) + 1
-    tables, roots, total = [], [], 0
+    bases, owners, targets, roots, states, size = [], [], [], [], 0, 0
     for name in languages:
-        moves = suffix_automaton(learned[name])
-        table = np.full((len(moves), width), -1, np.int32)
-        for state, out in enumerate(moves):
-            for c, to in out.items():
-                table[state, letter[c]] = to + total
-        tables.append(table.ravel())
-        roots.append(total)
-        total += len(moves)
-    tables.append(np.full(width, -1, np.int32))  # the state between two phrases
-    return Automata(languages, letter, width, np.concatenate(tables), np.array(roots), np.ones(len(languages)))
+        base, owner, to = interleaved(suffix_automaton(learned[name]), letter, width)
+        roots.append(states)
+        bases.append(base + size)
+        owners.append(np.where(owner < 0, -1, owner + states))
+        targets.append(to + states)
+        states += len(base)
+        size += len(owner)
+    bases.append([0])  # the state between two phrases
+    base, owner, to = (np.concatenate(parts).astype(np.int32) for parts in (bases, owners, targets))
+    return Automata(languages, letter, base, owner, to, np.array(roots), np.ones(len(languages)))
 
 
 def phrases(automata: Automata, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -143,19 +186,20 @@ def phrases(automata: Automata, data: np.ndarray, offsets: np.ndarray) -> np.nda
     text, start, length = text[order], start[order], length[order]
     open_rows = np.searchsorted(-length, -np.arange(PIECE), "left")  # rows longer than each place
     roots = automata.roots[:, None]
-    between = len(automata.moves) // automata.width - 1
-    state = np.full((len(roots), len(text)), between)
+    between = len(automata.base) - 1
+    state = np.full((len(roots), len(text)), between, np.int32)
     count = np.zeros(state.shape, np.int64)
+    starts = automata.base[roots] + np.arange(automata.letter.max() + 1)
+    begun = np.where(automata.owner[starts] == roots, automata.to[starts], between)  # after a phrase's first byte
     for k in range(PIECE):
         n = open_rows[k]
         if not n:
             break
         c = letters[start[:n] + k]
-        to = automata.moves[state[:, :n] * automata.width + c]
-        stuck = to < 0
+        place = automata.base[state[:, :n]] + c
+        stuck = automata.owner[place] != state[:, :n]
         # The phrase ends here and the next begins with this byte.
-        again = automata.moves[roots * automata.width + c]
-        state[:, :n] = np.where(stuck, np.where(again < 0, between, again), to)
+        state[:, :n] = np.where(stuck, begun[:, c], automata.to[place])
         count[:, :n] += stuck
     return np.array([np.bincount(text, row, len(size)) for row in count])
 
@@ -173,8 +217,13 @@ def excerpt(text: Column, seed: Column) -> Column:
 
 
 def learn(docs: DataFrame, usable: Column) -> Automata | None:
-    """Automata from excerpts of ``SAMPLE_TEXTS`` texts for each ``lang``; None without any."""
+    """Automata from excerpts of ``SAMPLE_TEXTS`` texts for each ``lang``; None without any.
+
+    Of more than ``LANGUAGES`` values of ``lang``, those with the most texts are learned.
+    """
     known = docs.where("lang is not null and text is not null and doc_id is not null").where(usable)
+    common = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES)
+    known = known.join(F.broadcast(common.select("lang")), "lang", "left_semi")
     nth = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
     some = known.select("doc_id", "lang").withColumn("_n", nth).where(F.col("_n") <= SAMPLE_TEXTS).select("doc_id")
     chosen = known.join(bounded_broadcast(some.distinct()), "doc_id", "left_semi")
@@ -188,7 +237,8 @@ def identify(docs: DataFrame, automata: Automata | None) -> DataFrame:
     """``doc_id, lang_pred, score`` for every text of ``docs``.
 
     ``score`` is the second-best language's share of the phrases of the best two, from 0.5 (a tie)
-    on.  Texts that are NULL or have no letter are ``und`` with score 0.
+    on; of languages that tie, the first by name wins.  Texts that are NULL or have no letter are
+    ``und`` with score 0.
     """
     texts = docs.select(
         F.col("doc_id").cast("bigint").alias("doc_id"),

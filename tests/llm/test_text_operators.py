@@ -40,6 +40,12 @@ def empty(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
+def test_a_language_takes_little_memory():
+    letters = np.random.default_rng(0).integers(97, 123, (12, 60, 500), np.uint8)
+    model = language_id.build({str(k): [t.tobytes().decode() for t in texts] for k, texts in enumerate(letters)})
+    assert sum(part.nbytes for part in (model.base, model.owner, model.to)) < 12 * 1_000_000
+
+
 def test_fingerprint_is_a_sum_over_paragraphs(spark):
     rows = [("a b c\nd e f", "d e f\na b c", "a b c", "d e f", "a b c\nd e g")]
     df = spark.createDataFrame(rows, "x string, swapped string, a string, b string, other string")
