@@ -6,6 +6,7 @@ strings.  These helpers work on the bytes of a whole Arrow batch instead.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -29,7 +30,7 @@ class Words(NamedTuple):
     first: np.ndarray
 
 
-def parts(texts: pa.Array, rows: int = 2_000, size: int = 4 << 20) -> Iterator[tuple[int, int]]:
+def parts(texts: pa.Array, size: int, rows: int = 2_000) -> Iterator[tuple[int, int]]:
     """Start and length of parts of ``texts`` with at most ``rows`` rows and about ``size`` bytes.
 
     So a task takes little more memory for long texts than for short ones; one text is never cut.
@@ -43,11 +44,23 @@ def parts(texts: pa.Array, rows: int = 2_000, size: int = 4 << 20) -> Iterator[t
         at = to
 
 
-def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def small_batches(batches: Iterable[pa.RecordBatch], size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The batches in the :func:`parts` of their column ``text``, none of them empty."""
     for batch in batches:
-        for at, length in parts(batch.column("text")):
+        for at, length in parts(batch.column("text"), size):
             yield batch.slice(at, length)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system, where the C library can.
+
+    Python workers live on after a task, and would otherwise keep the most that any task has taken.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

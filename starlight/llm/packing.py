@@ -31,7 +31,7 @@ from starlight.session import read_table, work_root
 SEQUENCE = 2048
 SEPARATOR = 0  # the id that ends every document
 GROUP_TOKENS = 60_000_000  # of a group, on average
-KNOWN_WORDS = 1_000_000  # whose ids a task keeps at hand
+KNOWN_WORDS = 1_000_000  # whose ids a worker keeps at hand, in about 25 MB
 
 
 class Room:
@@ -110,15 +110,22 @@ class WordIds:
     """Ids of texts by a tokenizer that ignores case and never joins words or punctuation marks.
 
     Then a text's ids are those of its words, of which most are among a few hundred thousand.
-    New ones are tokenized together, in lower case and apart from the marks behind them.
+    New ones are tokenized together, in lower case and apart from the marks behind them.  They are
+    kept in arrays, as a worker holds them for all its tasks: sorted ``hashes`` of words, and where in
+    ``ids`` those of each ``begin`` and how many they are.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        # Special tokens count as written only; texts in lower case must not turn into them.
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[int, bytes] = {}  # by the word's hash
+        added = self.tokenizer.get_added_tokens_decoder().items()
+        self.special = {token.content.encode(): np.array([i], "<u4").tobytes() for i, token in added if token.special}
+        self.cuts = re.compile(b"(" + b"|".join(map(re.escape, self.special)) + b")" if self.special else b"(?!)")
+        self.hashes, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
+        self.begin, self.length = np.zeros(0, np.int64), np.zeros(0, np.int32)
 
     def _tokenize(self, words: list[bytes]) -> list[bytes]:
         """The ids of each of ``words``, which hold no blanks."""
@@ -129,39 +136,58 @@ class WordIds:
         cuts = (4 * np.searchsorted(begins, starts)).tolist()
         return [ids[a:b] for a, b in zip(cuts, cuts[1:])]
 
-    def _learn(self, hashes: list[int], words: list[bytes]) -> None:
-        parts = []
-        for w in words:
-            plain = w.lower()
+    def _word_ids(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each of ``words``, which may hold special tokens."""
+
+        def split(word: bytes) -> tuple[bytes, ...]:
+            plain = word.lower()
             mark = MARKS.search(plain)
-            parts.append((plain[: mark.start()], mark[0]) if mark else (plain,))
-        new = list({p for part in parts for p in part})
+            return (plain[: mark.start()], mark[0]) if mark else (plain,)
+
+        parts = [split(w) for w in words]
+        whole = {w: [p for p in self.cuts.split(w) if p] for w in words if self.cuts.search(w)}
+        between = [q for pieces in whole.values() for p in pieces if p not in self.special for q in split(p)]
+        new = list({p for part in parts for p in part}.union(between))
         ids = dict(zip(new, self._tokenize(new)))
-        if len(self.known) > KNOWN_WORDS:
-            self.known = dict(list(self.known.items())[: KNOWN_WORDS // 2])
-        self.known.update((h, b"".join([ids[p] for p in part])) for h, part in zip(hashes, parts))
+        return [
+            b"".join([self.special.get(p) or b"".join([ids[q] for q in split(p)]) for p in whole[w]])
+            if w in whole
+            else b"".join([ids[p] for p in part])
+            for w, part in zip(words, parts)
+        ]
+
+    def _forget(self) -> None:
+        """Keep only the words learned first, half of ``KNOWN_WORDS``, which are the more frequent ones."""
+        end = np.sort(self.begin)[KNOWN_WORDS // 2]
+        old = self.begin < end
+        self.hashes, self.begin, self.length = self.hashes[old], self.begin[old], self.length[old]
+        self.ids = self.ids[:end].copy()
+
+    def _learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
+        """Add new words, by their sorted ``hashes``."""
+        found = self._word_ids(words)
+        length = np.array([len(x) // 4 for x in found], np.int32)
+        place = np.searchsorted(self.hashes, hashes)
+        self.begin = np.insert(self.begin, place, len(self.ids) + np.cumsum(length, dtype=np.int64) - length)
+        self.hashes, self.length = np.insert(self.hashes, place, hashes), np.insert(self.length, place, length)
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(found), "<u4")])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after the other, and where each text's begin; NULL is empty."""
         words = buffers.blank_words(*buffers.text_bytes(texts))
         hashes, at, word = np.unique(buffers.word_hashes(words), return_index=True, return_inverse=True)
-        keys = hashes.tolist()
-        missing = [i for i, h in enumerate(keys) if h not in self.known]
-        if missing:
+        if len(self.hashes) > KNOWN_WORDS:
+            self._forget()
+        missing = np.flatnonzero(~np.isin(hashes, self.hashes))
+        if len(missing):
             data, first = words.data.tobytes(), at[missing]
             spans = zip(words.start[first].tolist(), words.end[first].tolist())
-            before = [self.known.get(h) for h in keys]
-            self._learn([keys[i] for i in missing], [data[a:b] for a, b in spans])
-            found = [self.known[h] if x is None else x for h, x in zip(keys, before)]
-        else:
-            found = [self.known[h] for h in keys]
-        ids = np.frombuffer(b"".join(found), "<u4")
-        length = np.array([len(x) // 4 for x in found], np.int64)
-        begin = np.cumsum(length) - length
-        count = length[word]
-        ends = np.concatenate([[0], np.cumsum(count)]).astype(np.int64)
-        # Each word's ids, from its place among the distinct words to its places in the texts.
-        flat = ids[np.repeat(begin[word] - ends[:-1], count) + np.arange(ends[-1])]
+            self._learn(hashes[missing], [data[a:b] for a, b in spans])
+        place = np.searchsorted(self.hashes, hashes)[word]
+        count = self.length[place]
+        ends = np.concatenate([[0], np.cumsum(count, dtype=np.int64)])
+        # Each word's ids, from where they are kept to its places in the texts.
+        flat = self.ids[np.repeat(self.begin[place] - ends[:-1], count) + np.arange(ends[-1])]
         return flat, ends[words.first]
 
 
@@ -183,7 +209,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE, with
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = word_ids(tokenizer)
         end = np.array([SEPARATOR], "<u4").tobytes()
-        for batch in buffers.small_batches(batches):
+        for batch in buffers.small_batches(batches, 4 << 20):  # the more texts, the fewer lookups of each word
             ids, first = words.encode(batch.column("text"))
             rows = [
                 (doc, at // capacity, at, piece)

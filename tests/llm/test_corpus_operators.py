@@ -190,10 +190,10 @@ def test_pieces_hold_all_ids(spark, made_up):
 
     path = packing.word_tokenizer()
     odd = [(9000, "It's 'S a\x1cb\x85c ΟΔΟΣ. İ 漢字 <|endoftext|> don't!! 12ab,"), (9001, "long words " * 3000)]
+    odd.append((9002, "Some<|endoftext|>Thing. <|ENDOFTEXT|> <|startoftext|><|endoftext|>'s"))
     docs = documents(spark, [*made_up, *odd])
     rows = packing.pack_documents(docs, path, with_ids=True).collect()
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     used: dict[int, list] = {}
     ids: dict[int, bytes] = {}
     for r in sorted(rows, key=lambda r: r["piece"]):
@@ -236,6 +236,6 @@ def test_texts_that_share_an_id_are_documents_of_their_own(spark):
 
 def test_parts_of_long_texts_are_small():
     texts = pa.array(["x" * 5_000_000, None, "a", "b" * 4_000_000, "", "c" * 3_000_000] + ["d"] * 3_000)
-    cut = list(buffers.parts(texts))
+    cut = list(buffers.parts(texts, 4 << 20))
     # A text beyond the limit comes alone; 2,000 short ones come together.
     assert cut == [(0, 1), (1, 4), (5, 2_000), (2_005, 1_001)]
