@@ -2,9 +2,9 @@
 
 Write order matters: the visa dimension is written before the fact, and the
 fact takes its keys from the visa table as written, so ids in the fact always
-match ids on storage.  Cleaned arrivals are computed once and stored beside the
-star (``staged_arrivals``, replaced by every load), since four tables derive from
-them and each reads only the columns it needs.
+match ids on storage.  The dimensions hold distinct values, which repeated records
+do not change, so each reads its column of the source; only the fact is cleaned of
+repeats, in the one exchange that also brings the rows of a file month together.
 
 Tables written under ``warehouse_uri``:
 
@@ -21,11 +21,12 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starlight.functions.dates import EPOCH
+from starlight.operators.cleaning import dedup_rows
 from starlight.operators.lookups import bounded_broadcast
 from starlight.operators.quality import (
     absent_keys,
@@ -34,9 +35,11 @@ from starlight.operators.quality import (
     union_all,
 )
 from starlight.plans.cleaning import (
-    clean_arrivals_df,
+    TEMPERATURE_KEY,
+    TEMPERATURE_MEASURES,
     clean_demographics_df,
     clean_temperatures_df,
+    filled_arrivals_df,
 )
 from starlight.plans.star import (
     FACT_RENAMES,
@@ -167,26 +170,27 @@ def load_arrivals_star(
     Returns ``(table_name, row_count)`` of the tables as written, and the
     number of cleaned arrival rows.
     """
-    clean = staged_clean(spark, clean_arrivals_df(arrivals), warehouse_uri)
-    clean_rows = clean.count()
-    write_load_columns(spark, warehouse_uri, clean.columns)
+    filled = filled_arrivals_df(arrivals)
+    write_load_columns(spark, warehouse_uri, filled.columns)
+    # A country's mean needs no positions, which only decide between readings of equal measures.
+    readings = clean_temperatures_df(temperatures.select(*TEMPERATURE_KEY, *TEMPERATURE_MEASURES))
     # The three dimensions are independent: write them as concurrent jobs.
     run_concurrently(
-        lambda: write_table(build_dim_visa(clean), f"{warehouse_uri}/visa"),
-        lambda: write_table(
-            build_dim_arrival_date(clean), f"{warehouse_uri}/immigration_arrdate", partition_by=DATE_LAYOUT
-        ),
+        lambda: write_table(build_dim_visa(filled), f"{warehouse_uri}/visa"),
         lambda: write_table(
-            build_dim_country(clean, clean_temperatures_df(temperatures), country_codes),
-            f"{warehouse_uri}/country",
+            build_dim_arrival_date(filled), f"{warehouse_uri}/immigration_arrdate", partition_by=DATE_LAYOUT
         ),
+        lambda: write_table(build_dim_country(filled, readings, country_codes), f"{warehouse_uri}/country"),
     )
     # The fact comes last, keyed from the visa table as written.
     visa_written = spark.read.parquet(f"{warehouse_uri}/visa")
+    cleaned = Observation()
+    clean = dedup_rows(filled, near=[F.col(c).try_cast("int").alias(c) for c in ("i94mon", "i94yr")])
+    clean = clean.observe(cleaned, F.count(F.lit(1)).alias("rows"))
     fact = with_file_layout(build_fact_arrivals(clean, visa_written))
-    write_table(fact, f"{warehouse_uri}/immigration_fact", partition_by=FACT_LAYOUT)
+    write_table(fact, f"{warehouse_uri}/immigration_fact", partition_by=FACT_LAYOUT, rebalance=False)
     report = union_all(_written_rows(spark, f"{warehouse_uri}/{t}", t) for t in STAR_TABLES)
-    return report, clean_rows
+    return report, cleaned.get["rows"]
 
 
 def load_demographics_dimension(

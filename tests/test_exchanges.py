@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from starlight.operators.cleaning import dedup_rows
+from starlight.plans.warehouse import load_arrivals_star
+from starlight.session import fresh_folder
+from starlight.sources.files import read_table_or_none
 from tests.test_warehouse import arrivals
 
 # Records made up for the tests.
@@ -38,3 +41,14 @@ def test_rows_near_each_other_share_tasks(spark):
         assert placed.agg(F.max("n")).first()[0] <= 2
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
+
+
+def test_star_load_stores_the_records_once(spark):
+    uri = fresh_folder(spark, "star")
+    temperatures = spark.createDataFrame(
+        [], "dt date, AverageTemperature double, AverageTemperatureUncertainty double, City string, Country string"
+    )
+    codes = spark.createDataFrame([(101, "ALAND")], "Code int, Name string")
+    report, cleaned = load_arrivals_star(spark, arrivals(spark, RECORDS), temperatures, codes, uri)
+    assert cleaned == 3 and {r.table_name: r.row_count for r in report.collect()}["immigration_fact"] == 3
+    assert read_table_or_none(spark, f"{uri}/staged_arrivals") is None
