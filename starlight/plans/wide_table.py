@@ -44,15 +44,15 @@ def _size(rows: DataFrame) -> tuple:
 def write_wide_table(spark: SparkSession, warehouse_uri: str) -> DataFrame:
     """Write ``arrivals_wide`` beside the star, replacing an earlier one, and return it as read back.
 
-    It is laid out like the fact, so its rows stay in the tasks that read them.  Raises when the
-    joins have added or lost a row.
+    Rows are written as the fact's files are read, month by month, and neither moved nor sorted; the
+    file month is in ``i94yr`` and ``i94mon``.  Raises when the joins have added or lost a row.
     """
     uri = f"{warehouse_uri}/arrivals_wide"
-    write_table(wide_rows(spark, warehouse_uri), uri, partition_by=FACT_LAYOUT, rebalance=False)
+    write_table(wide_rows(spark, warehouse_uri).drop(*FACT_LAYOUT), uri)
     written, fact = spark.read.parquet(uri), spark.read.parquet(f"{warehouse_uri}/immigration_fact")
     if _size(written) != _size(fact):
         raise RuntimeError(f"the wide table has {_size(written)} rows and arrivals, the fact {_size(fact)}")
-    return written.drop(*FACT_LAYOUT)
+    return written
 
 
 def arrivals_wide_table(spark: SparkSession, source_dir: str) -> DataFrame:

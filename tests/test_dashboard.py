@@ -92,3 +92,8 @@ def test_wide_table_has_every_fact_row_once(spark, star):
     assert seen == [
         (None, None, None, None, None), ("B1", None, None, None, None), ("B1", 1, "ALAND", 20, 0.3), (None, None, None, 20, 0.3)
     ]
+
+
+def test_wide_table_is_written_without_sorting_by_month(spark, star):
+    write_wide_table(spark, star)
+    assert not set(FACT_LAYOUT) & set(spark.read.parquet(f"{star}/arrivals_wide").columns)
