@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starlight.functions.dates import text_date
-from starlight.operators.cleaning import dedup_by_key
+from starlight.operators.cleaning import PLACE, bring_together, dedup_by_key
 from starlight.session import fresh_folder, read_table
 from starlight.sources.files import write_table
 
@@ -27,8 +27,10 @@ def record_versions(records: DataFrame) -> DataFrame:
     before: NULL equals NULL and NaN equals NaN, and the first version has NULL.  Rows without a
     ``cicid`` are left out.
     """
-    kept = dedup_by_key(records.where(F.col(RECORD).isNotNull()), [RECORD, FILED])
-    order = Window.partitionBy(RECORD).orderBy(F.col(FILED).asc_nulls_first())
+    # Versions are found and compared where one exchange has brought the rows of a record together.
+    rows = bring_together(records.where(F.col(RECORD).isNotNull()), [RECORD])
+    kept = dedup_by_key(rows, [PLACE, RECORD, FILED])
+    order = Window.partitionBy(PLACE, RECORD).orderBy(F.col(FILED).asc_nulls_first())
     compared = [c for c in records.columns if c not in (RECORD, FILED)]
     before = F.lag(F.struct(*compared)).over(order)
     filed = text_date(FILED, "yyyyMMdd")
@@ -44,7 +46,7 @@ def record_versions(records: DataFrame) -> DataFrame:
     changed = [F.when(~F.col(c).eqNullSafe(F.col(f"_before.{c}")), F.lit(c)) for c in compared]
     return rows.withColumn(
         "changed_columns", F.when(F.col("version") > 1, F.array_compact(F.array(*changed)))
-    ).drop("_before")
+    ).drop("_before", PLACE)
 
 
 def with_new_versions(history: DataFrame, batch: DataFrame) -> DataFrame:
@@ -59,8 +61,11 @@ def with_new_versions(history: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def write_history(history: DataFrame, uri: str) -> None:
-    """Write a history so that readers of the current versions skip the others."""
-    write_table(history, uri, partition_by=["is_current"])
+    """Write a history so that readers of the current versions skip the others.
+
+    Each task writes its own rows, into two files at most.
+    """
+    write_table(history, uri, partition_by=["is_current"], rebalance=False)
 
 
 def read_history(spark: SparkSession, uri: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from starlight.operators.cleaning import dedup_rows
+from starlight.plans.versions import record_versions
 from starlight.plans.warehouse import load_arrivals_star
 from starlight.session import fresh_folder
 from starlight.sources.files import read_table_or_none
@@ -43,6 +44,11 @@ def test_rows_near_each_other_share_tasks(spark):
         spark.conf.unset("spark.sql.adaptive.enabled")
 
 
+def test_versions_of_a_record_meet_in_one_exchange(spark):
+    rows = arrivals(spark, RECORDS)
+    assert moved_once(record_versions(rows)) and record_versions(rows).count() == 3
+
+
 def test_star_load_stores_the_records_once(spark):
     uri = fresh_folder(spark, "star")
     temperatures = spark.createDataFrame(
