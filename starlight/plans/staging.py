@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starlight.operators.cleaning import latest_per_key
+from starlight.operators.cleaning import PLACE, bring_together, latest_per_key
 from starlight.session import fresh_folder, read_table
 from starlight.sources import schemas
 from starlight.sources.files import read_delimited, read_table_or_none, write_table
@@ -141,10 +141,18 @@ def arrivals_raw_stage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- latest version of re-sent records -----------------------------------------------
 
+def latest_versions(records: DataFrame, key: str = "cicid", newest: str = "dtadfile") -> DataFrame:
+    """Per ``key`` the row with the greatest ``newest`` (NULL lowest), ties to the smallest row.
+
+    A record has few versions, so nothing is gained by sorting the rows before those of a record
+    are together.
+    """
+    return latest_per_key(bring_together(records, [key]), [PLACE, key], newest).drop(PLACE)
+
+
 def latest_records(spark: SparkSession, table_uri: str, key: str = "cicid", newest: str = "dtadfile") -> DataFrame:
-    """Per ``key`` the row of a record table with the greatest ``newest`` (NULL lowest), ties to the
-    smallest row."""
-    return latest_per_key(spark.read.parquet(table_uri), [key], newest)
+    """:func:`latest_versions` of a record table."""
+    return latest_versions(spark.read.parquet(table_uri), key, newest)
 
 
 def upsert_latest_records(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from starlight.operators.cleaning import dedup_rows
+from starlight.plans.staging import latest_versions
 from starlight.plans.versions import record_versions
 from starlight.plans.warehouse import load_arrivals_star
 from starlight.session import fresh_folder
@@ -46,6 +47,7 @@ def test_rows_near_each_other_share_tasks(spark):
 
 def test_versions_of_a_record_meet_in_one_exchange(spark):
     rows = arrivals(spark, RECORDS)
+    assert moved_once(latest_versions(rows)) and latest_versions(rows).count() == 2
     assert moved_once(record_versions(rows)) and record_versions(rows).count() == 3
 
 
