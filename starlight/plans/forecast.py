@@ -176,4 +176,7 @@ def recent_arrivals_nowcast(spark: SparkSession, source_dir: str) -> DataFrame:
     first_day = months.agg(F.min("month")).first()[0]
     first = record_versions(raw).where("version = 1")
     days = first.select(sas_date("arrdate").alias("arrdate"), F.col("valid_from").alias("filed")).dropna()
-    return nowcast(days.groupBy("arrdate", "filed").agg(F.count("*").alias("records")), as_of, first_day)
+    work_root(spark)  # the checkpoint goes to the shared folder
+    # One row for each pair of days, kept because the estimate and the final totals both read them.
+    filings = days.groupBy("arrdate", "filed").agg(F.count("*").alias("records")).checkpoint()
+    return nowcast(filings, as_of, first_day)

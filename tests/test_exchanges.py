@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from starlight.operators.cleaning import dedup_rows
+from starlight.plans.forecast import recent_arrivals_nowcast
 from starlight.plans.staging import latest_versions
 from starlight.plans.versions import record_versions
 from starlight.plans.warehouse import load_arrivals_star
@@ -51,6 +52,12 @@ def test_versions_of_a_record_meet_in_one_exchange(spark):
     assert moved_once(record_versions(rows)) and record_versions(rows).count() == 3
 
 
+def test_estimates_read_the_records_once(spark):
+    folder = fresh_folder(spark, "source")
+    arrivals(spark, RECORDS).write.parquet(f"{folder}/arrivals.parquet")
+    assert "cicid" not in plan(recent_arrivals_nowcast(spark, folder))
+
+
 def test_star_load_stores_the_records_once(spark):
     uri = fresh_folder(spark, "star")
     temperatures = spark.createDataFrame(
