@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starlight.functions.missing import is_missing
+from starlight.operators.cleaning import PLACE, bring_together
 from starlight.operators.profiling import sparse_column_names
 from starlight.operators.quality import union_all
 from starlight.plans.cleaning import (
@@ -42,9 +43,9 @@ def row_outcomes(raw: DataFrame, complete: Column, key: Sequence[Column], order:
     Of the ``complete`` rows with an equal ``key`` the smallest by ``order``, NULLs last, is kept, once.
     Repeated rows are counted before the keys are compared, so a row with very many copies is one.
     """
-    rows = raw.groupBy(*raw.columns).agg(F.count("*").alias("_n"))
+    rows = bring_together(raw, key).groupBy(PLACE, *raw.columns).agg(F.count("*").alias("_n"))
     rows = rows.withColumn("_complete", complete)
-    smallest = Window.partitionBy("_complete", *key).orderBy(*[F.col(c).asc_nulls_last() for c in order])
+    smallest = Window.partitionBy(PLACE, "_complete", *key).orderBy(*[F.col(c).asc_nulls_last() for c in order])
     kept = F.col("_complete") & (F.row_number().over(smallest) == 1)
     rows = rows.withColumn("_kept", kept)
     one = F.struct(F.lit("kept").alias("outcome"), F.lit(1).cast("bigint").alias("copies"))

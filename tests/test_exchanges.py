@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from starlight.operators.cleaning import dedup_rows
+from starlight.plans import audit
 from starlight.plans.forecast import recent_arrivals_nowcast
 from starlight.plans.staging import latest_versions
 from starlight.plans.versions import record_versions
@@ -52,6 +53,12 @@ def test_versions_of_a_record_meet_in_one_exchange(spark):
     assert moved_once(record_versions(rows)) and record_versions(rows).count() == 3
 
 
+def test_outcomes_of_source_rows_take_one_exchange(spark):
+    met = audit.arrival_outcomes(arrivals(spark, RECORDS))
+    assert moved_once(met)
+    assert {r.outcome: r.n for r in met.groupBy("outcome").agg(F.sum("copies").alias("n")).collect()} == {"kept": 3, "repeated": 1}
+
+
 def test_estimates_read_the_records_once(spark):
     folder = fresh_folder(spark, "source")
     arrivals(spark, RECORDS).write.parquet(f"{folder}/arrivals.parquet")
