@@ -120,8 +120,8 @@ def file_drift(arrivals: DataFrame) -> DataFrame:
     to change to turn one file's values into those of the file before: 0 for equal shares, 1 when no
     value is in both.  Missing counts as one value.
 
-    Every value's share goes to its own file and, negative, to the next one, so that both meet in a
-    sum over the value and no table of values is joined with another.
+    The shares of both files add up to 1, so it is what the file's values have gained.  A value's files
+    are looked at in order, so that no table of values is joined with another.
     """
     rows = arrivals.where(is_staged()).withColumns({c: F.col(c).cast("int") for c in FILE})
     columns = [c for c in arrivals.columns if c not in FILE]
@@ -133,32 +133,24 @@ def file_drift(arrivals: DataFrame) -> DataFrame:
         F.count("*").alias("n")
     )
     # One row for each file.
-    in_time = Window.orderBy(*FILE)
-    files = rows.groupBy(*FILE).agg(F.count("*").alias("rows")).withColumns(
-        {"next": F.lead(F.struct(*FILE)).over(in_time), "first": F.row_number().over(in_time) == 1}
+    files = rows.groupBy(*FILE).agg(F.count("*").alias("rows"))
+    files = files.withColumn("file", F.row_number().over(Window.orderBy(*FILE)))
+    in_time = Window.partitionBy("column_name", "value").orderBy("file")
+    shares = counts.join(F.broadcast(files), list(FILE)).withColumn("share", F.col("n") / F.col("rows"))
+    last = F.lag(F.struct("file", "share")).over(in_time)
+    before = F.when(last["file"] == F.col("file") - 1, last["share"]).otherwise(0.0)
+    gained = F.greatest(F.col("share") - before, F.lit(0.0))
+    drift = shares.withColumn("gained", gained).groupBy(*FILE, "file", "column_name").agg(
+        F.sum(F.when(F.col("value").isNull(), F.col("share")).otherwise(0.0)).alias("missing_share"),
+        F.sum("gained").alias("value_shift"),
     )
-    share = F.col("n") / F.col("rows")
-    own = F.struct(*FILE, share.alias("own"), F.lit(0.0).alias("before"))
-    following = F.struct(*[F.col(f"next.{c}").alias(c) for c in FILE], F.lit(0.0).alias("own"), share.alias("before"))
-    sides = F.array_compact(F.array(own, F.when(F.col("next").isNotNull(), following)))
-    met = counts.join(F.broadcast(files), list(FILE)).select("column_name", "value", F.explode(sides).alias("s"))
-    met = met.groupBy("s.i94yr", "s.i94mon", "column_name", "value").agg(
-        F.sum("s.own").alias("own"), F.sum("s.before").alias("before")
-    )
-    missing = F.col("value").isNull()
-    drift = met.groupBy(*FILE, "column_name").agg(
-        F.sum(F.when(missing, F.col("own")).otherwise(0.0)).alias("missing_share"),
-        F.sum(F.when(missing, F.col("before")).otherwise(0.0)).alias("previous_missing_share"),
-        (F.sum(F.abs(F.col("own") - F.col("before"))) / 2).alias("value_shift"),
-    )
-    later = ~F.col("first")
-    return drift.join(F.broadcast(files.select(*FILE, "first")), list(FILE)).select(
+    return drift.select(
         *FILE,
         "column_name",
         "missing_share",
         (F.col("missing_share") > SPARSE_THRESHOLD).alias("sparse"),
-        F.when(later, F.col("previous_missing_share")).alias("previous_missing_share"),
-        F.when(later, F.col("value_shift")).alias("value_shift"),
+        F.lag("missing_share").over(Window.partitionBy("column_name").orderBy("file")).alias("previous_missing_share"),
+        F.when(F.col("file") > 1, F.col("value_shift")).alias("value_shift"),
     )
 
 

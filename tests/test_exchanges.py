@@ -59,6 +59,10 @@ def test_outcomes_of_source_rows_take_one_exchange(spark):
     assert {r.outcome: r.n for r in met.groupBy("outcome").agg(F.sum("copies").alias("n")).collect()} == {"kept": 3, "repeated": 1}
 
 
+def test_drift_takes_one_row_for_each_value(spark):
+    assert plan(audit.file_drift(arrivals(spark, RECORDS))).count("Generate ") == 1
+
+
 def test_estimates_read_the_records_once(spark):
     folder = fresh_folder(spark, "source")
     arrivals(spark, RECORDS).write.parquet(f"{folder}/arrivals.parquet")
