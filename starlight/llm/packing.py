@@ -129,10 +129,11 @@ class WordIds:
 
     def _tokenize(self, words: list[bytes]) -> list[bytes]:
         """The ids of each of ``words``, which hold no blanks."""
-        found = self.tokenizer.encode(b" ".join(words).decode(), add_special_tokens=False)
+        text = b" ".join(words).decode()
+        found = self.tokenizer.encode(text, add_special_tokens=False)
         ids = np.array(found.ids, "<u4").tobytes()
         begins = np.array([a for a, _ in found.offsets], np.int64)
-        starts = np.cumsum([0, *(len(w.decode()) + 1 for w in words)])
+        starts = np.cumsum([0, *map(len, text.split(" "))]) + np.arange(len(words) + 1)
         cuts = (4 * np.searchsorted(begins, starts)).tolist()
         return [ids[a:b] for a, b in zip(cuts, cuts[1:])]
 
@@ -141,18 +142,19 @@ class WordIds:
 
         def split(word: bytes) -> tuple[bytes, ...]:
             plain = word.lower()
-            mark = MARKS.search(plain)
+            mark = None if plain[-1:].isalnum() else MARKS.search(plain)
             return (plain[: mark.start()], mark[0]) if mark else (plain,)
 
         parts = [split(w) for w in words]
-        whole = {w: [p for p in self.cuts.split(w) if p] for w in words if self.cuts.search(w)}
+        special = [w for w in words if self.cuts.search(w)] if self.cuts.search(b" ".join(words)) else []
+        whole = {w: [p for p in self.cuts.split(w) if p] for w in special}
         between = [q for pieces in whole.values() for p in pieces if p not in self.special for q in split(p)]
         new = list({p for part in parts for p in part}.union(between))
         ids = dict(zip(new, self._tokenize(new)))
         return [
             b"".join([self.special.get(p) or b"".join([ids[q] for q in split(p)]) for p in whole[w]])
             if w in whole
-            else b"".join([ids[p] for p in part])
+            else ids[part[0]] if len(part) == 1 else ids[part[0]] + ids[part[1]]
             for w, part in zip(words, parts)
         ]
 
@@ -163,6 +165,13 @@ class WordIds:
         self.hashes, self.begin, self.length = self.hashes[old], self.begin[old], self.length[old]
         self.ids = self.ids[:end].copy()
 
+    def _unknown(self, hashes: np.ndarray) -> np.ndarray:
+        """Which of the sorted ``hashes`` are not of known words; both are in order, so a search finds them."""
+        if not len(self.hashes):
+            return np.arange(len(hashes))
+        place = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return np.flatnonzero(self.hashes[place] != hashes)
+
     def _learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
         """Add new words, by their sorted ``hashes``."""
         found = self._word_ids(words)
@@ -178,7 +187,7 @@ class WordIds:
         hashes, at, word = np.unique(buffers.word_hashes(words), return_index=True, return_inverse=True)
         if len(self.hashes) > KNOWN_WORDS:
             self._forget()
-        missing = np.flatnonzero(~np.isin(hashes, self.hashes))
+        missing = self._unknown(hashes)
         if len(missing):
             data, first = words.data.tobytes(), at[missing]
             spans = zip(words.start[first].tolist(), words.end[first].tolist())

@@ -214,6 +214,13 @@ def test_pieces_hold_all_ids(spark, made_up):
         assert end <= packing.SEQUENCE
 
 
+def test_only_unknown_words_are_learned():
+    words = packing.WordIds(packing.word_tokenizer())
+    words.encode(pa.array(["one two, three"]))
+    more = np.sort(np.append(words.hashes, np.array([0, 2**64 - 1], np.uint64)))
+    assert words._unknown(more).tolist() == [0, 4] and words._unknown(words.hashes).tolist() == []
+
+
 def test_pipeline_runs_through(spark):
     import corpus_pipeline
 
