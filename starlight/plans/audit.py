@@ -57,7 +57,7 @@ def row_outcomes(raw: DataFrame, complete: Column, key: Sequence[Column], order:
 
 def arrival_outcomes(raw: DataFrame) -> DataFrame:
     """:func:`row_outcomes` of arrival records, as their cleaning treats them."""
-    dropped = arrival_columns_to_drop(raw)
+    dropped, _ = arrival_columns_to_drop(raw)
     left = [c for c in raw.columns if c not in dropped]
     return row_outcomes(raw, _any([~is_missing(raw, c) for c in left]), [F.col(c) for c in left], dropped or left[:1])
 

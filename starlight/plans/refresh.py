@@ -45,7 +45,7 @@ def pinned_columns(spark: SparkSession, batch: DataFrame, warehouse_uri: str) ->
     """The arrival columns chosen at the first load (chosen now if this is it)."""
     uri = f"{warehouse_uri}/load_columns"
     if read_table_or_none(spark, uri) is None:
-        dropped = set(arrival_columns_to_drop(batch))
+        dropped = set(arrival_columns_to_drop(batch)[0])
         write_load_columns(spark, warehouse_uri, [c for c in batch.columns if c not in dropped])
     stored = spark.read.parquet(uri)
     return [r["column_name"] for r in stored.orderBy("position").collect()]

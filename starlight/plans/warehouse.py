@@ -170,7 +170,7 @@ def load_arrivals_star(
     Returns ``(table_name, row_count)`` of the tables as written, and the
     number of cleaned arrival rows.
     """
-    filled = filled_arrivals_df(arrivals)
+    filled, rows = filled_arrivals_df(arrivals)
     write_load_columns(spark, warehouse_uri, filled.columns)
     # A country's mean needs no positions, which only decide between readings of equal measures.
     readings = clean_temperatures_df(temperatures.select(*TEMPERATURE_KEY, *TEMPERATURE_MEASURES))
@@ -185,7 +185,7 @@ def load_arrivals_star(
     # The fact comes last, keyed from the visa table as written.
     visa_written = spark.read.parquet(f"{warehouse_uri}/visa")
     cleaned = Observation()
-    clean = dedup_rows(filled, near=[F.col(c).try_cast("int").alias(c) for c in ("i94mon", "i94yr")])
+    clean = dedup_rows(filled, near=[F.col(c).try_cast("int").alias(c) for c in ("i94mon", "i94yr")], rows=rows)
     clean = clean.observe(cleaned, F.count(F.lit(1)).alias("rows"))
     fact = with_file_layout(build_fact_arrivals(clean, visa_written))
     write_table(fact, f"{warehouse_uri}/immigration_fact", partition_by=FACT_LAYOUT, rebalance=False)

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from starlight.operators import cleaning
 from starlight.operators.cleaning import dedup_rows
 from starlight.plans import audit
+from starlight.plans.cleaning import clean_arrivals_df
 from starlight.plans.forecast import recent_arrivals_nowcast
 from starlight.plans.staging import latest_versions
 from starlight.plans.versions import record_versions
@@ -47,6 +49,13 @@ def test_rows_near_each_other_share_tasks(spark):
         spark.conf.unset("spark.sql.adaptive.enabled")
 
 
+def test_more_records_are_cleaned_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "TASK_ROWS", 2)
+    raw = arrivals(spark, [dict(RECORD, cicid=float(i)) for i in range(40)])
+    clean = clean_arrivals_df(raw)
+    assert clean.rdd.getNumPartitions() == 21 and clean.count() == 40  # the session has 8 shuffle partitions
+
+
 def test_versions_of_a_record_meet_in_one_exchange(spark):
     rows = arrivals(spark, RECORDS)
     assert moved_once(latest_versions(rows)) and latest_versions(rows).count() == 2
