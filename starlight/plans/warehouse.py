@@ -4,7 +4,7 @@ Write order matters: the visa dimension is written before the fact, and the
 fact takes its keys from the visa table as written, so ids in the fact always
 match ids on storage.  The dimensions hold distinct values, which repeated records
 do not change, so each reads its column of the source; only the fact is cleaned of
-repeats, in the one exchange that also brings the rows of a file month together.
+repeats, and only records that may have a copy move between tasks for that.
 
 Tables written under ``warehouse_uri``:
 
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starlight.functions.dates import EPOCH
-from starlight.operators.cleaning import dedup_rows
+from starlight.operators.cleaning import dedup_in_place
 from starlight.operators.lookups import bounded_broadcast
 from starlight.operators.quality import (
     absent_keys,
@@ -185,8 +185,7 @@ def load_arrivals_star(
     # The fact comes last, keyed from the visa table as written.
     visa_written = spark.read.parquet(f"{warehouse_uri}/visa")
     cleaned = Observation()
-    clean = dedup_rows(filled, near=[F.col(c).try_cast("int").alias(c) for c in ("i94mon", "i94yr")], rows=rows)
-    clean = clean.observe(cleaned, F.count(F.lit(1)).alias("rows"))
+    clean = dedup_in_place(filled, rows).observe(cleaned, F.count(F.lit(1)).alias("rows"))
     fact = with_file_layout(build_fact_arrivals(clean, visa_written))
     write_table(fact, f"{warehouse_uri}/immigration_fact", partition_by=FACT_LAYOUT, rebalance=False)
     report = union_all(_written_rows(spark, f"{warehouse_uri}/{t}", t) for t in STAR_TABLES)

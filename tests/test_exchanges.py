@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from starlight.operators import cleaning
-from starlight.operators.cleaning import dedup_rows
+from starlight.operators.cleaning import dedup_in_place, dedup_rows
 from starlight.plans import audit
 from starlight.plans.cleaning import clean_arrivals_df
 from starlight.plans.forecast import recent_arrivals_nowcast
@@ -13,7 +13,7 @@ from starlight.plans.staging import latest_versions
 from starlight.plans.versions import record_versions
 from starlight.plans.warehouse import load_arrivals_star
 from starlight.session import fresh_folder
-from starlight.sources.files import read_table_or_none
+from starlight.sources.files import OPEN_FILES, read_table_or_none, write_table
 from tests.test_warehouse import arrivals
 
 # Records made up for the tests.
@@ -87,3 +87,25 @@ def test_star_load_stores_the_records_once(spark):
     report, cleaned = load_arrivals_star(spark, arrivals(spark, RECORDS), temperatures, codes, uri)
     assert cleaned == 3 and {r.table_name: r.row_count for r in report.collect()}["immigration_fact"] == 3
     assert read_table_or_none(spark, f"{uri}/staged_arrivals") is None
+
+
+def test_star_load_moves_only_records_that_may_have_a_copy(spark):
+    rows = arrivals(spark, [dict(RECORD, cicid=float(i)) for i in range(2000)] + [RECORD, dict(RECORD, cicid=float("nan"))] * 2)
+    marked, repeats = cleaning._marked(rows, 2004)
+    assert repeats == 5  # three copies of one record and two of the other
+    assert 5 <= marked.where("_repeats").count() < 50
+    assert dedup_in_place(rows, 2004).count() == 2001
+    assert sorted(map(str, dedup_in_place(rows, 2004).collect())) == sorted(map(str, dedup_rows(rows).collect()))
+
+
+def test_rows_without_any_copy_or_at_all_stay(spark):
+    rows = arrivals(spark, [RECORD, dict(RECORD, cicid=2.0)])
+    assert dedup_in_place(rows, 2).count() == 2
+    assert dedup_in_place(rows.where("false"), 0).count() == 0
+
+
+def test_files_of_partitions_are_written_without_sorting_the_rows(spark):
+    uri = f"{fresh_folder(spark, 'table')}/months"
+    write_table(spark.range(60).selectExpr("id", "id % 12 as month"), uri, partition_by=["month"], rebalance=False)
+    assert int(spark.conf.get(OPEN_FILES)) > 0
+    assert {r["month"]: r["count"] for r in spark.read.parquet(uri).groupBy("month").count().collect()} == dict.fromkeys(range(12), 5)
