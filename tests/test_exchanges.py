@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from starlight.operators import cleaning
 from starlight.operators.cleaning import dedup_in_place, dedup_rows
 from starlight.plans import audit
-from starlight.plans.cleaning import clean_arrivals_df
+from starlight.plans.cleaning import clean_arrivals_df, clean_temperatures_df
 from starlight.plans.forecast import recent_arrivals_nowcast
 from starlight.plans.staging import latest_versions
 from starlight.plans.versions import record_versions
@@ -56,6 +56,14 @@ def test_more_records_are_cleaned_by_more_tasks(spark, monkeypatch):
     assert clean.rdd.getNumPartitions() == 21 and clean.count() == 40  # the session has 8 shuffle partitions
 
 
+def test_readings_meet_before_they_are_sorted(spark):
+    reading = "date'2000-01-01' as dt, {} as AverageTemperature, 0.5 as AverageTemperatureUncertainty, 'A' as City, 'b' as Country"
+    rows = spark.sql(" union all ".join(f"select {reading.format(t)}" for t in ("2.0", "1.0", "cast(null as double)")))
+    clean = clean_temperatures_df(rows)
+    assert moved_once(clean)
+    assert [tuple(r) for r in clean.collect()] == [("2000-01-01", 1.0, 0.5, "A", "B")]
+
+
 def test_versions_of_a_record_meet_in_one_exchange(spark):
     rows = arrivals(spark, RECORDS)
     assert moved_once(latest_versions(rows)) and latest_versions(rows).count() == 2
