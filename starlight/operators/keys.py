@@ -60,3 +60,14 @@ def keys_after(
     """Dense keys for ``new_members`` continuing after ``start`` (the current maximum)."""
     ranked = dense_ids(new_members, keys, id_col)
     return ranked.withColumn(id_col, F.col(id_col) + F.lit(start))
+
+
+def distinct_by_column(df: DataFrame, columns: Sequence[str]) -> list[DataFrame]:
+    """For each of ``columns`` a table of its distinct values, NULL included, from one reading of ``df``.
+
+    Values are grouped column by column, never in combinations, so tasks hold and move few of them.
+    """
+    work_root(df.sparkSession)  # checkpoints need the shared folder registered
+    left_out = [F.grouping(c).alias(f"_without_{c}") for c in columns]
+    found = df.groupingSets([[c] for c in columns], *columns).agg(*left_out).checkpoint()
+    return [found.where(F.col(f"_without_{c}") == 0).select(c) for c in columns]

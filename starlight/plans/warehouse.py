@@ -3,8 +3,8 @@
 Write order matters: the visa dimension is written before the fact, and the
 fact takes its keys from the visa table as written, so ids in the fact always
 match ids on storage.  The dimensions hold distinct values, which repeated records
-do not change, so each reads its column of the source; only the fact is cleaned of
-repeats, and only records that may have a copy move between tasks for that.
+do not change, so one reading of the source finds those of all three; only the fact is
+cleaned of repeats, and only records that may have a copy move between tasks for that.
 
 Tables written under ``warehouse_uri``:
 
@@ -25,8 +25,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starlight.functions.dates import EPOCH
+from starlight.functions.dates import EPOCH, sas_date
 from starlight.operators.cleaning import dedup_in_place
+from starlight.operators.keys import distinct_by_column
 from starlight.operators.lookups import bounded_broadcast
 from starlight.operators.quality import (
     absent_keys,
@@ -174,13 +175,18 @@ def load_arrivals_star(
     write_load_columns(spark, warehouse_uri, filled.columns)
     # A country's mean needs no positions, which only decide between readings of equal measures.
     readings = clean_temperatures_df(temperatures.select(*TEMPERATURE_KEY, *TEMPERATURE_MEASURES))
+    # The middle of an arrival day stands for every count within it; a count of exactly 0 is no day.
+    day = F.datediff(sas_date("arrdate"), F.lit(EPOCH)) + 0.5
+    classes, days, residences = distinct_by_column(
+        filled.withColumn("arrdate", day), ["visatype", "arrdate", "i94res"]
+    )
     # The three dimensions are independent: write them as concurrent jobs.
     run_concurrently(
-        lambda: write_table(build_dim_visa(filled), f"{warehouse_uri}/visa"),
+        lambda: write_table(build_dim_visa(classes), f"{warehouse_uri}/visa"),
         lambda: write_table(
-            build_dim_arrival_date(filled), f"{warehouse_uri}/immigration_arrdate", partition_by=DATE_LAYOUT
+            build_dim_arrival_date(days), f"{warehouse_uri}/immigration_arrdate", partition_by=DATE_LAYOUT
         ),
-        lambda: write_table(build_dim_country(filled, readings, country_codes), f"{warehouse_uri}/country"),
+        lambda: write_table(build_dim_country(residences, readings, country_codes), f"{warehouse_uri}/country"),
     )
     # The fact comes last, keyed from the visa table as written.
     visa_written = spark.read.parquet(f"{warehouse_uri}/visa")

@@ -14,6 +14,7 @@ from starlight.plans.versions import record_versions
 from starlight.plans.warehouse import load_arrivals_star
 from starlight.session import fresh_folder
 from starlight.sources.files import OPEN_FILES, read_table_or_none, write_table
+from starlight.sources.schemas import ARRIVALS
 from tests.test_warehouse import arrivals
 
 # Records made up for the tests.
@@ -97,6 +98,32 @@ def test_star_load_stores_the_records_once(spark):
     assert read_table_or_none(spark, f"{uri}/staged_arrivals") is None
 
 
+def test_star_load_reads_the_records_once_for_all_dimensions(spark):
+    # Day counts within day 0, none, and not a number; a missing class and residence; a row of nothing.
+    odd = [dict(RECORD, arrdate=0.5), dict(RECORD, arrdate=0.0), dict(RECORD, arrdate=float("nan")), dict(RECORD, arrdate=20545.7)]
+    rows = [*RECORDS, *odd, dict(RECORD, visatype=None, i94res=None), {}]
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(row):
+        read.add(1)
+        return row
+
+    counted = spark.createDataFrame(arrivals(spark, rows).rdd.map(seen), ARRIVALS)
+    uri = fresh_folder(spark, "star")
+    temperatures = spark.createDataFrame(
+        [], "dt date, AverageTemperature double, AverageTemperatureUncertainty double, City string, Country string"
+    )
+    codes = spark.createDataFrame([(101, "ALAND")], "Code int, Name string")
+    load_arrivals_star(spark, counted, temperatures, codes, uri)
+    # For the missing-value profile, the dimensions, the search for repeats, and the fact's two kinds of records.
+    assert read.value == 5 * len(rows)
+    dims = {t: spark.read.parquet(f"{uri}/{t}") for t in ("visa", "immigration_arrdate", "country")}
+    assert {tuple(r) for r in dims["visa"].select("visatype", "visa_type_key").collect()} == {("WT", 1), (None, 2)}
+    dates = {r["id"]: str(r["arrdate"]) for r in dims["immigration_arrdate"].collect()}
+    assert dates == {1: "1960-01-01", 2: "2016-04-01", 3: "None"}
+    assert {tuple(r) for r in dims["country"].collect()} == {(101, "ALAND", None), (None, None, None)}
+
+
 def test_star_load_moves_only_records_that_may_have_a_copy(spark):
     rows = arrivals(spark, [dict(RECORD, cicid=float(i)) for i in range(2000)] + [RECORD, dict(RECORD, cicid=float("nan"))] * 2)
     marked, repeats = cleaning._marked(rows, 2004)
