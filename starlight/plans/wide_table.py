@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starlight.operators.cleaning import dedup_by_key
@@ -22,11 +22,17 @@ def _attach(rows: DataFrame, key: str, dimension: DataFrame, dimension_key: str,
     return rows.join(side, rows[key] == side["_key"], "left").drop("_key")
 
 
-def wide_rows(spark: SparkSession, warehouse_uri: str) -> DataFrame:
+def _sized(rows: DataFrame, size: Observation) -> DataFrame:
+    """``rows``, whose number and arrivals are in ``size`` once they have been written."""
+    return rows.observe(size, F.count(F.lit(1)).alias("rows"), F.sum("count").alias("arrivals"))
+
+
+def wide_rows(spark: SparkSession, warehouse_uri: str, fact_size: Observation) -> DataFrame:
     """Every fact row with its dimensions' columns, from the five stored tables."""
     tables = {name: spark.read.parquet(f"{warehouse_uri}/{name}") for name in ("visa", "country", "demographics")}
     dates = spark.read.parquet(f"{warehouse_uri}/immigration_arrdate")
     rows = spark.read.parquet(f"{warehouse_uri}/immigration_fact")
+    rows = _sized(rows, fact_size)
     rows = _attach(rows, "visa_type_key", tables["visa"], "visa_type_key", {"visatype": "visatype"})
     parts = ("arrival_year", "arrival_month", "arrival_week", "arrival_weekday")
     rows = _attach(rows, "arrdate", dates, "arrdate", {p: p for p in parts})
@@ -37,22 +43,19 @@ def wide_rows(spark: SparkSession, warehouse_uri: str) -> DataFrame:
     return rows.drop("visa_type_key")
 
 
-def _size(rows: DataFrame) -> tuple:
-    return tuple(rows.agg(F.count(F.lit(1)), F.sum("count")).first())
-
-
 def write_wide_table(spark: SparkSession, warehouse_uri: str) -> DataFrame:
     """Write ``arrivals_wide`` beside the star, replacing an earlier one, and return it as read back.
 
     Rows are written as the fact's files are read, month by month, and neither moved nor sorted; the
-    file month is in ``i94yr`` and ``i94mon``.  Raises when the joins have added or lost a row.
+    file month is in ``i94yr`` and ``i94mon``.  They are counted before and after the joins as they
+    pass.  Raises when the joins have added or lost a row.
     """
     uri = f"{warehouse_uri}/arrivals_wide"
-    write_table(wide_rows(spark, warehouse_uri).drop(*FACT_LAYOUT), uri)
-    written, fact = spark.read.parquet(uri), spark.read.parquet(f"{warehouse_uri}/immigration_fact")
-    if _size(written) != _size(fact):
-        raise RuntimeError(f"the wide table has {_size(written)} rows and arrivals, the fact {_size(fact)}")
-    return written
+    fact, wide = Observation(), Observation()
+    write_table(_sized(wide_rows(spark, warehouse_uri, fact), wide).drop(*FACT_LAYOUT), uri)
+    if wide.get != fact.get:
+        raise RuntimeError(f"the wide table has {wide.get}, the fact {fact.get}")
+    return spark.read.parquet(uri)
 
 
 def arrivals_wide_table(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameReader
 
-from starlight.plans import dashboard
+from starlight.plans import dashboard, wide_table
 from starlight.plans.warehouse import FACT_LAYOUT, register_views
 from starlight.plans.wide_table import write_wide_table
 from starlight.session import fresh_folder
@@ -97,3 +98,14 @@ def test_wide_table_has_every_fact_row_once(spark, star):
 def test_wide_table_is_written_without_sorting_by_month(spark, star):
     write_wide_table(spark, star)
     assert not set(FACT_LAYOUT) & set(spark.read.parquet(f"{star}/arrivals_wide").columns)
+
+
+def test_wide_table_is_checked_while_it_is_written(spark, star, monkeypatch):
+    read, parquet = [], DataFrameReader.parquet
+    monkeypatch.setattr(DataFrameReader, "parquet", lambda self, *paths, **options: read.extend(paths) or parquet(self, *paths, **options))
+    write_wide_table(spark, star)
+    assert read.count(f"{star}/immigration_fact") == 1
+    # A dimension that has its keys twice would add rows.
+    monkeypatch.setattr(wide_table, "dedup_by_key", lambda rows, keys: rows.union(rows))
+    with pytest.raises(RuntimeError, match="the fact"):
+        write_wide_table(spark, star)
