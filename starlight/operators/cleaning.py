warehouse_publish: hash each record once when looking for repeats

Symptom: both passes that write the fact, one for single records and one for possible repeats, hashed all columns of every record four times.
Evidence: the plan repeats the hash in a NULL filter, in the join key and twice in the join condition; over 3.2 million arrivals the query took 2,043 CPU seconds a GB.
Fix: the hash is a column of its own that cannot be NULL, so the filter goes away and the join reuses the value.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2052 -> 1565 s, shuffle 1.91 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 9.85 -> 6.97 GB, longest task 39 -> 31 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 9642 -> 6938 s, shuffle 11.61 -> 14.66 GB, spill 0.00 -> 0.00 GB, read 59.15 -> 41.86 GB, longest task 48 -> 38 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 2098 -> 1729 s, shuffle 1.83 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 9.83 -> 6.96 GB, longest task 38 -> 46 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -74,6 +74,7 @@ def dedup_rows(df: DataFrame, near: Sequence[Column] = (), rows: int | None = No
 
 NUMBERS = 1 << 40  # rows get a number below this from their values; few different rows share one
 WORD, BLOCK = 64, 512  # marks in a whole number, and whole numbers in a row of marks
+BLOCK_BITS = (WORD * BLOCK).bit_length() - 1
 MOST_MARKS = 1 << 27  # 16 MB
 
 
@@ -86,7 +87,7 @@ def _marked(df: DataFrame, rows: int) -> tuple[DataFrame, int]:
     spark = df.sparkSession
     work_root(spark)  # checkpoints need the shared folder registered
     marks = min(MOST_MARKS, max(WORD * BLOCK, 1 << rows.bit_length()))
-    number = F.pmod(F.xxhash64(*df.columns), F.lit(NUMBERS))
+    number = F.xxhash64(*df.columns).bitwiseAND(NUMBERS - 1)
     mark = F.col("number") % marks
     found = Observation()
     twice = (
@@ -102,9 +103,11 @@ def _marked(df: DataFrame, rows: int) -> tuple[DataFrame, int]:
         .agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"].alias("_words"))
         .checkpoint()
     )
-    place = number % marks
+    # Rows are hashed once: as neither column can be NULL, the join adds no filter that would hash them again.
+    place = F.col(PLACE)
+    placed = df.withColumn(PLACE, number.bitwiseAND(marks - 1)).withColumn("_block", F.shiftright(place, BLOCK_BITS))
+    marked = placed.join(F.broadcast(blocks), "_block")
     word = F.get("_words", (F.floor(place / WORD) % BLOCK).cast("int"))
-    marked = df.withColumn("_block", F.floor(place / (WORD * BLOCK))).join(F.broadcast(blocks), "_block")
     return marked.select(*df.columns, (F.getbit(word, (place % WORD).cast("int")) == 1).alias("_repeats")), found.get["rows"] or 0
 
 

@@ -133,6 +133,13 @@ def test_star_load_moves_only_records_that_may_have_a_copy(spark):
     assert sorted(map(str, dedup_in_place(rows, 2004).collect())) == sorted(map(str, dedup_rows(rows).collect()))
 
 
+def test_records_are_hashed_once_to_see_whether_they_may_have_a_copy(spark):
+    rows = arrivals(spark, RECORDS).select("cicid", "i94mon", "dtadfile").repartition(2)
+    marked, _ = cleaning._marked(rows, len(RECORDS))
+    for found in (True, False):
+        assert plan(marked.where(F.col("_repeats") == found).drop("_repeats")).count("xxhash64(") == 1
+
+
 def test_rows_without_any_copy_or_at_all_stay(spark):
     rows = arrivals(spark, [RECORD, dict(RECORD, cicid=2.0)])
     assert dedup_in_place(rows, 2).count() == 2
