@@ -56,7 +56,8 @@ def new_rows(spark: SparkSession, batch: DataFrame, staged_uri: str, batch_id: i
     if staged is None:
         return rows
     month = F.col("file_year").cast("bigint") * 12 + F.col("file_month")
-    first, last = rows.agg(F.min(month), F.max(month)).first()
+    # Neither repeats nor empty rows change the span of months, so the batch need not be cleaned to find it.
+    first, last = _layout(batch, batch_id).agg(F.min(month), F.max(month)).first()
     earlier = staged.where((F.col("batch") < F.lit(batch_id)) & (month.isNull() | month.between(first, last)))
     return rows.join(earlier.select(*ROW_HASH), ROW_HASH, "left_anti")
 

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from starlight.operators.cleaning import dedup_rows
 from starlight.session import fresh_folder
 from starlight.sources import schemas
+from starlight.streaming import ingest
 from starlight.streaming.ingest import (
     ingest_arrivals_stream,
     port_day_totals,
@@ -62,3 +64,19 @@ def test_replayed_batch_is_not_written_twice(spark):
     write_batch(rows(spark, [B, C]), 1, staged, rollup)
     assert not diff(staged_arrivals(spark, staged).collect(), rows(spark, [A, B, C]).collect())
     assert port_day_totals(spark, rollup).agg(F.sum("arrivals")).first()[0] == 3
+
+
+def test_batch_is_cleaned_once(spark, monkeypatch):
+    staged = f"{fresh_folder(spark, 'test-stream')}/staged"
+    no_month = {"cicid": 5.0, "i94mon": NAN, "count": 1.0}
+    write_batch(rows(spark, [A, B, no_month]), 0, staged)
+    cleaned = spark.sparkContext.accumulator(0)
+
+    def seen(row):
+        cleaned.add(1)
+        return row
+
+    monkeypatch.setattr(ingest, "dedup_rows", lambda df: spark.createDataFrame(dedup_rows(df).rdd.map(seen), df.schema))
+    write_batch(rows(spark, [B, C, C, no_month, EMPTY]), 1, staged)
+    assert cleaned.value == 3
+    assert not diff(staged_arrivals(spark, staged).collect(), rows(spark, [A, B, no_month, C]).collect())
